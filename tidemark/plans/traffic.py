@@ -166,3 +166,17 @@ SELECT window_end,
        || chr(10) || '================' AS report
 FROM r GROUP BY window_end
 """
+
+
+def rolling_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Live per-item view counter: each distinct page view with its item's
+    views so far in seq order (skew-safe for a hot item)."""
+    rows = raw_views(spark, folder, "item_id").select("seq", "item_id")
+    out = running(rows, ["item_id"], ["seq"], {"views_so_far": ("count", None)}, dedup_on=["seq"])
+    return out.select("seq", "item_id", "views_so_far")
+
+
+ROLLING_SUM_SQL = """
+SELECT seq, item_id, count(*) OVER (PARTITION BY item_id ORDER BY seq) AS views_so_far
+FROM (SELECT DISTINCT seq, item_id FROM behavior_log WHERE behavior = 'pv')
+"""
