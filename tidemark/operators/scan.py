@@ -63,8 +63,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Running aggregates per key in ``order``.
 
     ``aggs`` maps an output name to ``("count", None)`` (rows),
-    ``("count", col)`` (non-null values), ``("sum", col)``, ``("max", col)``
-    or ``("min", col)``. With ``include_current=False`` a row sees only the
+    ``("count", col)`` (non-null values), ``("sum", col)``, ``("max", col)``,
+    ``("min", col)`` or ``("first", col)`` (the value of the key's first row). With ``include_current=False`` a row sees only the
     rows before it. ``order`` must be unique within a key.
     """
     bucket_on = F.col(order[0]) if bucket_on is None else bucket_on
@@ -73,18 +73,27 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     w_in = (Window.partitionBy(KEY, BUCKET).orderBy(*_ordered(order, False))
             .rowsBetween(Window.unboundedPreceding, frame_end))
 
+    position = F.struct(*[F.col(c) for c in order])
+
     def local(kind: str, c: Column | None) -> Column:
         if kind == "count":
             return F.count(F.lit(1) if c is None else c)
+        if kind == "first":
+            return F.first(c)
         return {"sum": F.sum, "max": F.max, "min": F.min}[kind](c)
 
+    def total(kind: str, c: Column | None) -> Column:
+        return F.min_by(c, position) if kind == "first" else local(kind, c)
+
     def carry(kind: str, c: Column) -> Column:
+        if kind == "first":
+            return F.first(c)
         return {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}[kind](c)
 
     for name, (kind, c) in aggs.items():
         rows = rows.withColumn(f"_in_{name}", local(kind, c).over(w_in))
     totals = rows.groupBy(KEY, BUCKET).agg(
-        *[local(kind, c).alias(f"_tot_{name}") for name, (kind, c) in aggs.items()])
+        *[total(kind, c).alias(f"_tot_{name}") for name, (kind, c) in aggs.items()])
     w_pre = (Window.partitionBy(KEY).orderBy(BUCKET)
              .rowsBetween(Window.unboundedPreceding, -1))
     prefix = totals.select(KEY, BUCKET, *[
@@ -100,6 +109,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                 F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
         elif kind == "max":
             v = F.greatest(a, b)
+        elif kind == "first":
+            v = F.when(b.isNotNull(), b).otherwise(a) if include_current else F.coalesce(b, a)
         else:
             v = F.least(a, b)
         joined = joined.withColumn(name, v)

@@ -70,3 +70,8 @@ SINK_KAFKA_SQL = f"""
 SELECT concat_ws(',', user_id, seq, epoch(ts)::BIGINT, prev_seq, epoch(prev_ts)::BIGINT) AS value
 FROM ({LOGIN_FAIL_REPEAT_SQL})
 """
+
+
+def failed_login_messages(spark: SparkSession, folder: str, *, within: float = 2) -> DataFrame:
+    """The message-bus payloads of the arrival-order failed-login alerts."""
+    return alert_messages(login_fail_repeat(spark, folder, within=within))
