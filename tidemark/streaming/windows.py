@@ -11,6 +11,7 @@ from tidemark.functions.time import millis_to_ts, seconds_to_ts
 from tidemark.operators.ranking import top_k
 from tidemark.sources.access_log import parse_access_lines, requests
 from tidemark.streaming.io import start_batches, start_files, write_batch
+from tidemark.streaming.sliding import sliding_counts
 
 ASCENDING = "1 millisecond"
 
@@ -73,12 +74,12 @@ def start_hot_items(stream: DataFrame, out: str, checkpoint: str) -> StreamingQu
     return start_ranked(item_window_counts(stream), "item_id", "views", out, checkpoint)
 
 
-def url_window_counts(lines: DataFrame, *, delay: str = "1 minute", size: str = "10 minutes",
-                      slide: str = "5 seconds") -> DataFrame:
-    reqs = requests(parse_access_lines(lines)).withWatermark("ts", delay)
-    counts = reqs.groupBy(F.window("ts", size, slide).alias("w"), "url").agg(F.count(F.lit(1)).alias("requests"))
-    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "url", "requests")
+def url_window_counts(lines: DataFrame, *, delay_s: int = 60, size_s: int = 600, slide_s: int = 5) -> DataFrame:
+    """Requests per URL in ten-minute windows sliding by five seconds, emitted
+    once the one-minute disorder delay has passed (pane-ring operator)."""
+    reqs = requests(parse_access_lines(lines)).select("seq", "url", "ts")
+    out = sliding_counts(reqs, ["url"], size_s=size_s, slide_s=slide_s, delay_s=delay_s, name="requests")
+    return out.select("window_start", "window_end", "url", "requests")
 
 
 def start_hot_urls(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
@@ -86,18 +87,13 @@ def start_hot_urls(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuer
     return start_ranked(url_window_counts(lines), "url", "requests", out, checkpoint)
 
 
-def ad_clicks(stream: DataFrame, *, delay: str = "1 minute", size: str = "1 hour",
-              slide: str = "5 seconds") -> DataFrame:
-    """Clicks per province and ad in sliding windows. Clicks are first counted
-    in tumbling panes of the slide, and the panes are then windowed: the
-    sliding stage expands pane counts, not individual clicks."""
-    clicks = stream.select("seq", "province", "ad_id", seconds_to_ts("ts").alias("ts")).withWatermark("ts", delay)
-    distinct = distinct_in_panes(clicks, slide, ["seq"], ["province", "ad_id"])
-    panes = distinct.groupBy("p", "province", "ad_id").agg(F.count(F.lit(1)).alias("_c"))
-    wins = panes.groupBy(F.window(F.window_time("p"), size, slide).alias("w"), "province", "ad_id").agg(
-        F.sum("_c").alias("clicks"))
-    return wins.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                       "province", "ad_id", "clicks")
+def ad_clicks(stream: DataFrame, *, delay_s: int = 60, size_s: int = 3600, slide_s: int = 5) -> DataFrame:
+    """Clicks per province and ad in one-hour windows sliding by five seconds,
+    each window emitted once the delay has passed (pane-ring operator)."""
+    clicks = stream.select("seq", "province", "ad_id", seconds_to_ts("ts").alias("ts"))
+    out = sliding_counts(clicks, ["province", "ad_id"], size_s=size_s, slide_s=slide_s, delay_s=delay_s,
+                         name="clicks")
+    return out.select("window_start", "window_end", "province", "ad_id", "clicks")
 
 
 def marketing_events(stream: DataFrame, *, delay: str = "5 seconds") -> DataFrame:
