@@ -83,7 +83,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         return {"sum": F.sum, "max": F.max, "min": F.min}[kind](c)
 
     def total(kind: str, c: Column | None) -> Column:
-        return F.min_by(c, position) if kind == "first" else local(kind, c)
+        # a struct keeps a null first value apart from "no earlier bucket"
+        return F.min_by(F.struct(c.alias("v")), position) if kind == "first" else local(kind, c)
 
     def carry(kind: str, c: Column) -> Column:
         if kind == "first":
@@ -110,7 +111,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         elif kind == "max":
             v = F.greatest(a, b)
         elif kind == "first":
-            v = F.when(b.isNotNull(), b).otherwise(a) if include_current else F.coalesce(b, a)
+            v = F.when(b.isNotNull(), b["v"]).otherwise(a)
         else:
             v = F.least(a, b)
         joined = joined.withColumn(name, v)
