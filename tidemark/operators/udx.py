@@ -58,23 +58,39 @@ def map_with_resource(df: DataFrame, open_fn: Callable[[int], Any],
 
 
 class Aggregator(Protocol):
+    """create, add, merge, result; an optional ``add_many(acc, values)`` folds a
+    whole pandas Series at once."""
+
     def create(self) -> Any: ...
     def add(self, acc: Any, value: Any) -> Any: ...
     def merge(self, a: Any, b: Any) -> Any: ...
     def result(self, acc: Any) -> Any: ...
 
 
+def _fold(agg: Aggregator, acc: Any, values: pd.Series) -> Any:
+    many = getattr(agg, "add_many", None)
+    if many is not None:
+        return many(acc, values)
+    for v in values:
+        acc = agg.add(acc, v)
+    return acc
+
+
 def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: Duration, value: str,
                      agg: Aggregator, result_type: str, result: str = "result") -> DataFrame:
     """``agg`` over ``value`` per key and tumbling event-time window of ``size``;
-    returns keys, window_start, window_end and ``result``."""
+    returns keys, window_start, window_end and ``result``.
+
+    Each task folds its rows into one accumulator per group (map-side
+    combine); only the serialized accumulators are shuffled, hash-partitioned
+    by group, and every partition merges its groups in one pass.
+    """
     size_us = micros(size)
     keys = list(keys)
     rows = df.select(*keys, floor_to(F.unix_micros(F.col(ts)), size_us).alias("_ws"), F.col(value).alias("_v"))
-    partial_schema = T.StructType(
-        [f for f in rows.schema.fields if f.name in keys]
-        + [T.StructField("_ws", T.LongType()), T.StructField("_acc", T.BinaryType())])
     group_cols = [*keys, "_ws"]
+    key_fields = [f for f in rows.schema.fields if f.name in group_cols]
+    partial_schema = T.StructType(key_fields + [T.StructField("_acc", T.BinaryType())])
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
@@ -82,42 +98,50 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: Duration
             for k, vals in b.groupby(group_cols, dropna=False, sort=False)["_v"]:
                 k = k if isinstance(k, tuple) else (k,)
                 acc = accs.get(k)
-                if acc is None:
-                    acc = agg.create()
-                for v in vals:
-                    acc = agg.add(acc, v)
-                accs[k] = acc
+                accs[k] = _fold(agg, agg.create() if acc is None else acc, vals)
+        if accs:
+            yield pd.DataFrame([(*k, pickle.dumps(a)) for k, a in accs.items()], columns=[*group_cols, "_acc"])
+
+    out_schema = T.StructType(key_fields + [T.StructField(result, T._parse_datatype_string(result_type))])
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        accs: dict[tuple, Any] = {}
+        for b in batches:
+            for row in b.itertuples(index=False):
+                k = tuple(row[:-1])
+                a = pickle.loads(row[-1])
+                accs[k] = a if k not in accs else agg.merge(accs[k], a)
         if accs:
-            out = pd.DataFrame([(*k, pickle.dumps(a)) for k, a in accs.items()], columns=[*group_cols, "_acc"])
-            yield out
+            yield pd.DataFrame([(*k, agg.result(a)) for k, a in accs.items()], columns=[*group_cols, result])
 
     partials = rows.mapInPandas(fold, partial_schema)
-    out_schema = T.StructType(
-        [f for f in partial_schema.fields if f.name in group_cols]
-        + [T.StructField(result, T._parse_datatype_string(result_type))])
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.create()
-        for blob in pdf["_acc"]:
-            acc = agg.merge(acc, pickle.loads(blob))
-        row = {c: pdf[c].iloc[0] for c in group_cols}
-        row[result] = agg.result(acc)
-        return pd.DataFrame([row])
-
-    merged = partials.groupBy(*group_cols).applyInPandas(merge, out_schema)
+    merged = partials.repartition(*group_cols).mapInPandas(merge, out_schema)
     return merged.select(*keys, F.timestamp_micros("_ws").alias("window_start"),
                          F.timestamp_micros(F.col("_ws") + F.lit(size_us)).alias("window_end"), result)
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: Duration,
-                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str) -> DataFrame:
+                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str,
+                 windows_per_call: int = 720) -> DataFrame:
     """``fn`` over each key's rows of each tumbling window; the rows carry
-    ``window_start`` and ``window_end`` columns."""
+    ``window_start`` and ``window_end`` columns.
+
+    Spark groups rows by key and a run of ``windows_per_call`` consecutive
+    windows, so one Python call serves many small windows (a busy key is
+    still split over time); inside, ``fn`` sees one window at a time.
+    """
     size_us = micros(size)
     ws = floor_to(F.unix_micros(F.col(ts)), size_us)
     framed = (df.withColumn("window_start", F.timestamp_micros(ws))
-              .withColumn("window_end", F.timestamp_micros(ws + F.lit(size_us))))
-    return framed.groupBy(*keys, "window_start").applyInPandas(fn, schema)
+              .withColumn("window_end", F.timestamp_micros(ws + F.lit(size_us)))
+              .withColumn("_run", F.floor(ws / F.lit(size_us * windows_per_call)).cast("long")))
+    cols = [c for c in framed.columns if c != "_run"]
+
+    def per_run(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [fn(g[cols].reset_index(drop=True)) for _, g in pdf.groupby(["window_start"], sort=True)]
+        return pd.concat(parts, ignore_index=True) if parts else pdf.iloc[0:0]
+
+    return framed.groupBy(*keys, "_run").applyInPandas(per_run, schema)
 
 
 def explode_rows(df: DataFrame, handler: type, args: Sequence[Column | str]) -> DataFrame:

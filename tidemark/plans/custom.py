@@ -66,6 +66,10 @@ class DistinctViewers:
         acc.add(int(value))
         return acc
 
+    def add_many(self, acc, values):
+        acc.update(int(v) for v in values.unique())
+        return acc
+
     def merge(self, a, b):
         a |= b
         return a
