@@ -114,3 +114,15 @@ SELECT partition, "offset", name,
        CASE substring(name, 2, 1) WHEN 'c' THEN 'c' WHEN 'g' THEN 'g' ELSE 'default' END AS branch
 FROM ({SOURCE_KAFKA_SQL})
 """
+
+FEED_QUARANTINE_SQL = f"""
+WITH p AS (SELECT partition, "offset", value, string_split(value, ' ') AS f FROM ({_REC}))
+SELECT partition, "offset", value,
+       CASE WHEN value IS NULL THEN 'null value' WHEN len(f) <> 3 THEN 'not three fields'
+            WHEN f[1] = '' THEN 'empty name'
+            WHEN NOT regexp_full_match(f[2], '[0-9]+') OR TRY_CAST(f[2] AS INTEGER) IS NULL THEN 'bad age'
+            ELSE 'bad sex' END AS reason
+FROM p
+WHERE value IS NULL OR len(f) <> 3 OR f[1] = '' OR NOT regexp_full_match(f[2], '[0-9]+')
+   OR TRY_CAST(f[2] AS INTEGER) IS NULL OR NOT regexp_full_match(f[3], '[0-9]+') OR TRY_CAST(f[3] AS INTEGER) IS NULL
+"""

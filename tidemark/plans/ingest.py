@@ -104,3 +104,12 @@ UNION ALL
 SELECT seq, 'receipt', NULL, NULL, tx_id, pay_channel, epoch_ms(ts * 1000)
 FROM (SELECT DISTINCT * FROM receipt_log) WHERE tx_id <> ''
 """
+
+BEHAVIOR_QUARANTINE_SQL = """
+SELECT *, CASE WHEN behavior IS NULL OR behavior NOT IN ('pv', 'cart', 'fav', 'buy') THEN 'unknown behavior'
+               WHEN user_id IS NULL THEN 'missing user_id' WHEN item_id IS NULL THEN 'missing item_id'
+               ELSE 'missing ts' END AS reason
+FROM (SELECT DISTINCT * FROM behavior_log)
+WHERE behavior IS NULL OR behavior NOT IN ('pv', 'cart', 'fav', 'buy') OR user_id IS NULL OR item_id IS NULL
+   OR ts IS NULL
+"""
