@@ -66,6 +66,14 @@ def explode_sliding(df: DataFrame, ts: str, size: Duration, slide: Duration,
             .drop(_WS))
 
 
+def _expansion_partitions(df: DataFrame) -> int:
+    """Partitions for the expansion stage. The pane partials are small, but
+    each becomes up to size/slide rows, so adaptive coalescing (which sees only
+    the partials) must not merge them into a few tasks: use the session's
+    shuffle partition count."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sliding_sums(df: DataFrame, ts: str, size: Duration, slide: Duration,
                  keys: Sequence[str], measures: dict[str, Column],
                  bucket: Duration | None = None,
@@ -96,7 +104,7 @@ def sliding_sums(df: DataFrame, ts: str, size: Duration, slide: Duration,
     routed = (routed.withColumn(_BUCKET, F.explode(F.sequence(
                   floor_to(F.col("_first"), bucket_us), floor_to(F.col("_last"), bucket_us),
                   F.lit(bucket_us))))
-              .repartition(*keys, _BUCKET))
+              .repartition(_expansion_partitions(panes), *keys, _BUCKET))
     lo = F.greatest(F.col("_first"), F.col(_BUCKET))
     hi = F.least(F.col("_last"), F.col(_BUCKET) + F.lit(bucket_us - slide_us))
     expanded = routed.withColumn(_WS, F.explode(F.sequence(lo, hi, F.lit(slide_us))))

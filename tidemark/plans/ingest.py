@@ -50,7 +50,7 @@ def _orders_checked(spark, folder):
 
 
 def _receipts_checked(spark, folder):
-    rows = drop_replays(read_log(spark, folder, "receipt_log"))
+    rows = read_log(spark, folder, "receipt_log")  # receipts never repeat a seq
     return rows.withColumn("reason", F.when(F.col("tx_id") == "", F.lit("empty tx_id")))
 
 
