@@ -24,11 +24,12 @@ def _frame(spark, rows):
 
 
 @settings(max_examples=12, deadline=None)
-@given(rows=ROWS, width=st.sampled_from([1, 3, 7, 1000]))
-def test_running_matches_model(spark, rows, width):
+@given(rows=ROWS, width=st.sampled_from([1, 3, 7, 1000]), heavy=st.sampled_from([None, 2, 5]))
+def test_running_matches_model(spark, rows, width, heavy):
     df, base = _frame(spark, rows)
     got = running(df, ["k"], ["seq"], {"n": ("count", None), "s": ("sum", F.col("v")),
-                                        "m": ("max", F.col("v")), "f": ("first", F.col("v"))}, width=width)
+                                        "m": ("max", F.col("v")), "f": ("first", F.col("v"))}, width=width,
+                  rows_per_bucket=heavy)
     got = {r.seq: (r.n, r.s, r.m, r.f) for r in got.collect()}
     pdf = pd.DataFrame(base, columns=["k", "seq", "v"]).sort_values("seq")
     for k, g in pdf.groupby("k", dropna=False):
@@ -44,10 +45,12 @@ def test_running_matches_model(spark, rows, width):
 
 
 @settings(max_examples=12, deadline=None)
-@given(rows=ROWS, width=st.sampled_from([1, 4, 1000]), direction=st.sampled_from(["prev", "next"]))
-def test_nearest_matches_model(spark, rows, width, direction):
+@given(rows=ROWS, width=st.sampled_from([1, 4, 1000]), direction=st.sampled_from(["prev", "next"]),
+       heavy=st.sampled_from([None, 3]))
+def test_nearest_matches_model(spark, rows, width, direction, heavy):
     df, base = _frame(spark, rows)
-    got = nearest(df, ["k"], ["seq"], F.col("v"), "near", direction=direction, width=width)
+    got = nearest(df, ["k"], ["seq"], F.col("v"), "near", direction=direction, width=width,
+                  rows_per_bucket=heavy)
     got = {r.seq: r.near for r in got.collect()}
     pdf = pd.DataFrame(base, columns=["k", "seq", "v"]).sort_values("seq")
     for _, g in pdf.groupby("k", dropna=False):
@@ -73,3 +76,13 @@ def test_global_running_max_is_exclusive(spark):
     got = {r.seq: r.m for r in got.collect()}
     for i in range(30):
         assert got[i] == (max(ts[:i]) if i else None)
+
+
+def test_heavy_keys_get_narrow_buckets(spark):
+    from tidemark.operators.scan import BUCKET, bucketed
+
+    rows = [("hot", i) for i in range(0, 1000, 10)] + [("cold", 5)]
+    df = spark.createDataFrame(rows, "k string, t long")
+    out = bucketed(df, ["k"], F.col("t"), 1 << 30, rows_per_bucket=10)
+    per = {r.k: r.n for r in out.groupBy("k").agg(F.countDistinct(BUCKET).alias("n")).collect()}
+    assert per["cold"] == 1 and per["hot"] >= 9

@@ -102,7 +102,7 @@ def _runs_model(readings, dur):
 def test_rising_alarms_match_model(spark, levels):
     data = [("s", i, _ts(t), lvl) for i, (t, lvl) in enumerate(levels)]
     df = spark.createDataFrame(data, "sensor_id string, seq long, ts timestamp, level int")
-    got = rising_alarms(df, "sensor_id", duration=5)
+    got = rising_alarms(df, "sensor_id", duration=5, rows_per_bucket=3)
     got = sorted((r.run_start_seq, r.run_length, r.readings_to_deadline) for r in got.collect())
     assert got == _runs_model([(i, t, lvl) for i, (t, lvl) in enumerate(levels)], 5)
 

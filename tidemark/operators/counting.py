@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import Duration, micros
-from tidemark.operators.scan import TIME_BUCKET_US, nearest, running
+from tidemark.operators.scan import TIME_BUCKET_ROWS, TIME_BUCKET_US, nearest, running
 
 
 def numbered(df: DataFrame, keys: Sequence[str], order: str = "seq", name: str = "n",
@@ -49,7 +49,8 @@ def count_sliding(df: DataFrame, keys: Sequence[str], size: int, slide: int, mea
 
 
 def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: Duration, measures: dict[str, Column], *,
-             seq: str = "seq", dedup_on: Sequence[str] | None = ("seq",)) -> DataFrame:
+             seq: str = "seq", dedup_on: Sequence[str] | None = ("seq",),
+             rows_per_bucket: int | None = TIME_BUCKET_ROWS) -> DataFrame:
     """Activity sessions per key: a new session starts where a row's time
     exceeds the previous row's by more than ``gap``. Returns keys,
     session_start (first time), session_end (last time plus gap), readings
@@ -57,11 +58,11 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: Duration, measure
     g = micros(gap)
     t_us = F.unix_micros(F.col(ts))
     prev = nearest(df, keys, [ts, seq], F.col(ts), "_prev_ts", bucket_on=t_us, width=TIME_BUCKET_US,
-                   dedup_on=list(dedup_on) if dedup_on else None)
+                   dedup_on=list(dedup_on) if dedup_on else None, rows_per_bucket=rows_per_bucket)
     starts = prev.withColumn("_start", F.when(
         F.col("_prev_ts").isNull() | (F.unix_micros(ts) - F.unix_micros("_prev_ts") > g), F.col(ts)))
     tagged = nearest(starts, keys, [ts, seq], F.col("_start"), "_prev_start", bucket_on=t_us,
-                     width=TIME_BUCKET_US)
+                     width=TIME_BUCKET_US, rows_per_bucket=rows_per_bucket)
     tagged = tagged.withColumn("session_start", F.coalesce("_start", "_prev_start"))
     return tagged.groupBy(*keys, "session_start").agg(
         F.timestamp_micros(F.max(F.unix_micros(ts)) + F.lit(g)).alias("session_end"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import micros
-from tidemark.operators.scan import SEQ_BUCKET, TIME_BUCKET_US, nearest
+from tidemark.operators.scan import SEQ_BUCKET, TIME_BUCKET_ROWS, TIME_BUCKET_US, nearest
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
@@ -27,7 +27,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
     bucket_on = F.unix_micros(first) if by_time else first
     width = TIME_BUCKET_US if by_time else SEQ_BUCKET
     value = F.struct(*[F.col(c) for c in carry])
-    return nearest(df, keys, order, value, name, bucket_on=bucket_on, width=width, dedup_on=dedup_on)
+    return nearest(df, keys, order, value, name, bucket_on=bucket_on, width=width, dedup_on=dedup_on,
+                   rows_per_bucket=TIME_BUCKET_ROWS if by_time else None)
 
 
 def consecutive_pairs(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
@@ -48,7 +49,7 @@ def next_matching(df: DataFrame, keys: Sequence[str], order: Sequence[str], matc
     width = TIME_BUCKET_US if by_time else SEQ_BUCKET
     value = F.when(match, F.struct(*[F.col(c) for c in carry]))
     return nearest(df, keys, order, value, name, direction="next", bucket_on=bucket_on, width=width,
-                   dedup_on=dedup_on)
+                   dedup_on=dedup_on, rows_per_bucket=TIME_BUCKET_ROWS if by_time else None)
 
 
 def gap_below(later: Column, earlier: Column, limit) -> Column:

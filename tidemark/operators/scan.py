@@ -30,22 +30,49 @@ from tidemark.functions.time import floor_to
 KEY = "_scan_key"
 BUCKET = "_scan_bucket"
 
-# Default bucket widths: a million arrival offsets, or one day of event time.
+# Default bucket widths: a million arrival offsets, or one day of event time;
+# by time, keys with more than TIME_BUCKET_ROWS rows get narrower buckets.
 SEQ_BUCKET = 1 << 20
 TIME_BUCKET_US = 86_400 * 1_000_000
+TIME_BUCKET_ROWS = 1 << 20
 
 
 def _key_col(keys: Sequence[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
 
 
+def heavy_key_widths(df: DataFrame, bucket_on: Column, width: int, rows_per_bucket: int) -> DataFrame:
+    """Narrower bucket widths for keys with more than ``rows_per_bucket`` rows.
+
+    A count per key (combined map-side) finds the heavy keys; each gets the
+    width that spreads its rows over buckets of about ``rows_per_bucket``
+    rows, assuming they are spread over its range of ``bucket_on``. At most
+    ``rows / rows_per_bucket`` keys qualify, which bounds the table's size."""
+    stats = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"), F.min(bucket_on).alias("_lo"),
+                                F.max(bucket_on).alias("_hi"))
+    span = F.col("_hi") - F.col("_lo") + 1
+    narrow = F.greatest(F.lit(1), F.least(F.lit(width), F.ceil(span * rows_per_bucket / F.col("_n")).cast("long")))
+    return stats.where(F.col("_n") > rows_per_bucket).select(KEY, narrow.alias("_width"))
+
+
 def bucketed(df: DataFrame, keys: Sequence[str], bucket_on: Column, width: int,
-             dedup_on: Sequence[str] | None = None) -> DataFrame:
+             dedup_on: Sequence[str] | None = None, rows_per_bucket: int | None = None) -> DataFrame:
     """Add the scan key and bucket, hash-partition by them, and optionally drop
-    replays (rows equal in ``dedup_on``, which always share key and bucket)."""
-    out = (df.withColumn(KEY, _key_col(keys))
-           .withColumn(BUCKET, floor_to(bucket_on.cast("long"), width))
-           .repartition(KEY, BUCKET))
+    replays (rows equal in ``dedup_on``, which always share key and bucket).
+
+    With ``rows_per_bucket``, heavy keys get narrower buckets (see
+    ``heavy_key_widths``); use it when the bucket value is a time, where a
+    fixed width does not bound the rows of a busy key. A range of ``seq``
+    needs none: ``width`` distinct offsets hold at most ``width`` rows."""
+    out = df.withColumn(KEY, _key_col(keys)).withColumn("_bv", bucket_on.cast("long"))
+    if rows_per_bucket:
+        widths = heavy_key_widths(out, F.col("_bv"), width, rows_per_bucket)
+        out = out.join(F.broadcast(widths), KEY, "left")
+        w = F.coalesce(F.col("_width"), F.lit(width))
+        out = out.withColumn(BUCKET, F.col("_bv") - F.pmod(F.col("_bv"), w)).drop("_width")
+    else:
+        out = out.withColumn(BUCKET, floor_to(F.col("_bv"), width))
+    out = out.drop("_bv").repartition(KEY, BUCKET)
     if dedup_on:
         w = Window.partitionBy(KEY, BUCKET, *dedup_on).orderBy(*dedup_on)
         out = out.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
@@ -59,7 +86,8 @@ def _ordered(order: Sequence[str], reverse: bool) -> list[Column]:
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             aggs: dict[str, tuple[str, Column | None]], *,
             bucket_on: Column | None = None, width: int = SEQ_BUCKET,
-            include_current: bool = True, dedup_on: Sequence[str] | None = None) -> DataFrame:
+            include_current: bool = True, dedup_on: Sequence[str] | None = None,
+            rows_per_bucket: int | None = None) -> DataFrame:
     """Running aggregates per key in ``order``.
 
     ``aggs`` maps an output name to ``("count", None)`` (rows),
@@ -68,7 +96,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     rows before it. ``order`` must be unique within a key.
     """
     bucket_on = F.col(order[0]) if bucket_on is None else bucket_on
-    rows = bucketed(df, keys, bucket_on, width, dedup_on)
+    rows = bucketed(df, keys, bucket_on, width, dedup_on, rows_per_bucket)
     frame_end = Window.currentRow if include_current else -1
     w_in = (Window.partitionBy(KEY, BUCKET).orderBy(*_ordered(order, False))
             .rowsBetween(Window.unboundedPreceding, frame_end))
@@ -120,7 +148,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def nearest(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
             name: str, *, direction: str = "prev", bucket_on: Column | None = None,
-            width: int = SEQ_BUCKET, dedup_on: Sequence[str] | None = None) -> DataFrame:
+            width: int = SEQ_BUCKET, dedup_on: Sequence[str] | None = None,
+            rows_per_bucket: int | None = None) -> DataFrame:
     """For each row, ``value`` of the closest other row of its key before
     (``direction="prev"``) or after (``"next"``) it in ``order``, skipping rows
     where ``value`` is null. A struct ``value`` that is never null gives
@@ -130,7 +159,7 @@ def nearest(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Col
         raise ValueError("direction must be 'prev' or 'next'")
     rev = direction == "next"
     bucket_on = F.col(order[0]) if bucket_on is None else bucket_on
-    rows = bucketed(df, keys, bucket_on, width, dedup_on).withColumn("_val", value)
+    rows = bucketed(df, keys, bucket_on, width, dedup_on, rows_per_bucket).withColumn("_val", value)
     w_in = (Window.partitionBy(KEY, BUCKET).orderBy(*_ordered(order, rev))
             .rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("_in", F.last("_val", ignorenulls=True).over(w_in))

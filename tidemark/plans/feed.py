@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import char_at, space_tokens
 from tidemark.operators.dedup import drop_replays
-from tidemark.operators.scan import TIME_BUCKET_US, running
+from tidemark.operators.scan import TIME_BUCKET_ROWS, TIME_BUCKET_US, running
 from tidemark.sources.bus import parse_person_values
 from tidemark.sources.tables import read_log
 
@@ -48,7 +48,8 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "ts", F.posexplode(space_tokens(F.col("value"))).alias("_pos", "token"))
     occ = occ.withColumn("position", (F.col("_pos") + 1).cast("int")).drop("_pos")
     out = running(occ, ["token"], ["ts", "partition", "offset", "position"],
-                  {"count_so_far": ("count", None)}, bucket_on=F.unix_micros("ts"), width=TIME_BUCKET_US)
+                  {"count_so_far": ("count", None)}, bucket_on=F.unix_micros("ts"), width=TIME_BUCKET_US,
+                  rows_per_bucket=TIME_BUCKET_ROWS)
     return out.select("partition", "offset", "position", "token", "count_so_far")
 
 
@@ -59,7 +60,8 @@ def rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
     out = running(people, ["name"], ["ts", "partition", "offset"],
                   {"_n": ("count", None), "age_sum": ("sum", F.col("age").cast("long")),
                    "first_age": ("first", F.col("age"))},
-                  bucket_on=F.unix_micros("ts"), width=TIME_BUCKET_US)
+                  bucket_on=F.unix_micros("ts"), width=TIME_BUCKET_US,
+                  rows_per_bucket=TIME_BUCKET_ROWS)
     return out.select("partition", "offset", "name", F.col("first_age").cast("int").alias("first_age"),
                       "age_sum", F.repeat(F.col("name"), F.col("_n").cast("int")).alias("name_concat"))
 
