@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import Duration, micros
 from tidemark.operators.scan import TIME_BUCKET_ROWS, TIME_BUCKET_US, nearest, running
+from tidemark.session import materialize
 
 
 def numbered(df: DataFrame, keys: Sequence[str], order: str = "seq", name: str = "n",
@@ -59,7 +60,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: Duration, measure
     t_us = F.unix_micros(F.col(ts))
     prev = nearest(df, keys, [ts, seq], F.col(ts), "_prev_ts", bucket_on=t_us, width=TIME_BUCKET_US,
                    dedup_on=list(dedup_on) if dedup_on else None, rows_per_bucket=rows_per_bucket)
-    starts = prev.withColumn("_start", F.when(
+    starts = materialize(prev).withColumn("_start", F.when(
         F.col("_prev_ts").isNull() | (F.unix_micros(ts) - F.unix_micros("_prev_ts") > g), F.col(ts)))
     tagged = nearest(starts, keys, [ts, seq], F.col("_start"), "_prev_start", bucket_on=t_us,
                      width=TIME_BUCKET_US, rows_per_bucket=rows_per_bucket)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import Duration, micros
 from tidemark.operators.scan import nearest
+from tidemark.session import materialize
 
 _B = "_ij_bucket"
 
@@ -66,7 +67,7 @@ def reconcile(rows: DataFrame, key: str, side: str, order: str, carry: Sequence[
     cols = list(dict.fromkeys([side, order, *carry]))
     prev = nearest(rows, [key], [order], F.struct(*[F.col(c) for c in cols]), "prev",
                    dedup_on=dedup_on)
-    starts = prev.withColumn("_start_side", F.when(
+    starts = materialize(prev).withColumn("_start_side", F.when(
         F.col("prev").isNull() | (F.col(f"prev.{side}") == F.col(side)), F.col(side)))
     piece = nearest(starts, [key], [order], F.col("_start_side"), "_piece_side")
     piece = piece.withColumn("_piece_side", F.coalesce(F.col("_start_side"), F.col("_piece_side")))

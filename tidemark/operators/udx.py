@@ -122,7 +122,7 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: Duration
 
 def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: Duration,
                  fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str,
-                 windows_per_call: int = 720) -> DataFrame:
+                 windows_per_call: int = 60) -> DataFrame:
     """``fn`` over each key's rows of each tumbling window; the rows carry
     ``window_start`` and ``window_end`` columns.
 

@@ -57,3 +57,15 @@ def is_local(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Multi-pass scans use it between passes: each pass reads its input in two
+    branches, so without a cut every earlier pass would be evaluated again
+    for every branch of every later one. The copy is reliable (it survives
+    the loss of executors), unlike a local checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
