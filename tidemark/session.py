@@ -69,3 +69,17 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Zip this package and add it to the context's Python files, so
+    executors that do not have it installed can run the pandas functions.
+    Returns the archive path; the archive is written once per call into a
+    new temporary folder of the driver."""
+    import shutil
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="tidemark-pkg-"), "tidemark")
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
+    spark.sparkContext.addPyFile(archive)
+    return archive
