@@ -10,7 +10,7 @@ from tidemark.operators.dedup import drop_replays
 from tidemark.sources.tables import read_log
 
 
-def page_views(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+def distinct_page_views(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     """Distinct page views: behavior exactly ``pv``, one row per ``seq``,
     ``ts`` as a UTC timestamp. Only ``cols`` (plus ``seq`` and ``ts``) are read."""
     keep = list(dict.fromkeys(["seq", *cols, "ts"]))

@@ -11,7 +11,7 @@ from tidemark.functions.time import seconds_to_ts, utc_text
 from tidemark.operators.ranking import top_k
 from tidemark.operators.scan import running
 from tidemark.operators.windows import sliding_counts, with_tumbling_window
-from tidemark.plans.common import page_views as page_views_rows
+from tidemark.plans.common import distinct_page_views
 from tidemark.sources.tables import read_log
 
 HOUR = 3600
@@ -24,7 +24,7 @@ def hot_items(spark: SparkSession, folder: str, *, size: int = HOUR, slide: int
     Views are counted per item and window from five-minute panes, then ranked
     by views descending and item id ascending.
     """
-    views = page_views_rows(spark, folder, "item_id")
+    views = distinct_page_views(spark, folder, "item_id")
     counts = sliding_counts(views, "ts", size, slide, ["item_id"], name="views")
     ranked = top_k(counts, ["window_end"], [F.col("views").desc(), F.col("item_id").asc()], k)
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "item_id", "views")
@@ -116,7 +116,7 @@ def unique_visitors_running(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def views_of(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    return page_views_rows(spark, folder, *cols)
+    return distinct_page_views(spark, folder, *cols)
 
 
 def raw_views(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
