@@ -301,3 +301,44 @@ def order_deadlines(stream: DataFrame, *, timeout_s: int = 900, retention_s: int
 
 
 TIMEOUT_COLS = ["order_id", "status", "create_ts", "pay_ts", "latency_s", "reported_at"]
+
+
+# --- running aggregates in arrival order ---------------------------------------
+
+RUNNING_STATE = "n long, total long, top long, last_seq long"
+
+
+def running_totals(stream: DataFrame, key: str, value: str | None, *, seq: str = "seq",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every row with its key's running count, sum and maximum of ``value``
+    (nulls skipped) in seq order. State per key: those three and the last
+    seq, so replays count once."""
+    cols = list(dict.fromkeys([seq, key, *keep] + ([value] if value else [])))
+    rows = stream.select(*cols)
+    fields = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
+    out_schema = ", ".join([f"{c} {fields[c]}" for c in cols]
+                           + ["count_so_far long", "sum_so_far long", "max_so_far long"])
+
+    def fn(k, batches, state: GroupState):
+        n, total, top, last = state.get if state.exists else (0, None, None, -1)
+        pdf = _concat(batches).sort_values(seq).drop_duplicates(seq)
+        pdf = pdf[pdf[seq] > last]
+        if pdf.empty:
+            return
+        vals = pdf[value].astype("float64") if value else pd.Series(0.0, index=pdf.index)
+        counts = n + pd.Series(range(1, len(pdf) + 1), index=pdf.index, dtype="int64")
+        sums = vals.fillna(0).cumsum() + (total or 0)
+        seen = vals.notna().cumsum() + (0 if total is None else 1)
+        sums = sums.where(seen > 0)
+        tops = vals.cummax().ffill()
+        if top is not None:
+            tops = tops.fillna(float(top)).clip(lower=float(top))
+        out = pdf.assign(count_so_far=counts, sum_so_far=sums.astype("Int64"), max_so_far=tops.astype("Int64"))
+        last_sum = out["sum_so_far"].iloc[-1]
+        last_top = out["max_so_far"].iloc[-1]
+        state.update((int(counts.iloc[-1]), None if pd.isna(last_sum) else int(last_sum),
+                      None if pd.isna(last_top) else int(last_top), int(pdf[seq].iloc[-1])))
+        yield out[cols + ["count_so_far", "sum_so_far", "max_so_far"]]
+
+    return rows.groupBy(key).applyInPandasWithState(fn, out_schema, RUNNING_STATE, "append",
+                                                     GroupStateTimeout.NoTimeout)
