@@ -133,3 +133,27 @@ def serving_visitor_counts(spark, table: str) -> DataFrame:
     latest = rows.groupBy("window_start", "window_end", "bucket").agg(F.max_by("bits", "batch_id").alias("bits"))
     return latest.groupBy("window_start", "window_end").agg(
         F.sum(F.bitmap_count("bits")).cast("long").alias("visitors"))
+
+
+def channel_counts(stream: DataFrame, *, delay: str = "5 seconds", size: str = "1 minute",
+                   slide: str = "5 seconds") -> DataFrame:
+    """Marketing events per channel and behaviour in sliding windows, closed by
+    the watermark. Identical rows collapse within their pane first (they share
+    every column, time included)."""
+    ev = marketing_events(stream.withColumn("ts_ms", F.col("ts")), delay=delay).where(F.col("channel").isNotNull())
+    distinct = ev.groupBy(F.window("ts", slide).alias("p"), "user_id", "behavior", "channel", "ts_ms").agg(
+        F.count(F.lit(1)).alias("_copies"))
+    counts = distinct.groupBy(F.window(F.window_time("p"), size, slide).alias("w"), "channel", "behavior").agg(
+        F.count(F.lit(1)).alias("events"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "channel", "behavior", "events")
+
+
+def sensor_sessions(stream: DataFrame, *, gap: str = "5 seconds", delay: str = "1 minute") -> DataFrame:
+    """Per sensor activity sessions closed by the watermark: bounds, readings
+    (distinct seq, so replays count once), highest level and member seqs."""
+    rows = stream.select("seq", "sensor_id", "level", seconds_to_ts("ts").alias("ts")).withWatermark("ts", delay)
+    s = rows.groupBy(F.session_window("ts", gap).alias("s"), "sensor_id").agg(
+        F.sort_array(F.collect_set("seq")).alias("members"), F.max("level").alias("max_level"))
+    return s.select("sensor_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+                    F.size("members").cast("long").alias("readings"), "max_level", "members")
