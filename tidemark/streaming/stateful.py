@@ -342,3 +342,26 @@ def running_totals(stream: DataFrame, key: str, value: str | None, *, seq: str =
 
     return rows.groupBy(key).applyInPandasWithState(fn, out_schema, RUNNING_STATE, "append",
                                                      GroupStateTimeout.NoTimeout)
+
+
+# --- message-bus records, once per (partition, offset) -----------------------
+
+
+def once_per_offset(stream: DataFrame, *, partition: str = "partition", offset: str = "offset") -> DataFrame:
+    """Records of a bus that delivers each partition in offset order, each
+    (partition, offset) passed on once: per partition the state is the highest
+    offset handed on, so re-deliveries, also after a restart, are dropped."""
+    fields = {f.name: f.dataType.simpleString() for f in stream.schema.fields}
+    schema = ", ".join(f"{c} {t}" for c, t in fields.items())
+
+    def fn(key, batches, state: GroupState):
+        (last,) = state.get if state.exists else (-1,)
+        pdf = _concat(batches).sort_values(offset).drop_duplicates(offset)
+        pdf = pdf[pdf[offset] > last]
+        if pdf.empty:
+            return
+        state.update((int(pdf[offset].iloc[-1]),))
+        yield pdf
+
+    return stream.groupBy(partition).applyInPandasWithState(fn, schema, "last_offset long", "append",
+                                                            GroupStateTimeout.NoTimeout)
