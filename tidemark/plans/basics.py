@@ -22,10 +22,10 @@ def project(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Cart additions by shoppers with an even user id: a stable half of the
-    shoppers for a split test."""
+    """Cart additions (behaviour exactly 'cart'), one per seq, with a known
+    category: the input of basket analyses."""
     rows = read_log(spark, folder, "behavior_log").where(
-        (F.col("behavior") == "cart") & (F.pmod("user_id", F.lit(2)) == 0))
+        (F.col("behavior") == "cart") & F.col("category_id").isNotNull())
     return drop_replays(rows).select("seq", "user_id", "item_id", seconds_to_ts("ts").alias("ts"))
 
 
@@ -104,7 +104,7 @@ FROM (SELECT DISTINCT * FROM sensor_log)
 
 FILTER_ROWS_SQL = """
 SELECT DISTINCT seq, user_id, item_id, epoch_ms(ts * 1000) AS ts FROM behavior_log
-WHERE behavior = 'cart' AND user_id % 2 = 0
+WHERE behavior = 'cart' AND category_id IS NOT NULL
 """
 
 FLATTEN_SQL = f"""
