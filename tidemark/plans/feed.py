@@ -73,9 +73,9 @@ def split_select(spark: SparkSession, folder: str) -> DataFrame:
     return source_kafka(spark, folder).select("partition", "offset", "name", branch.alias("branch"))
 
 
-def write_branches(routed: DataFrame, out: str) -> None:
+def write_branches(routed: DataFrame, out: str, mode: str = "errorifexists") -> None:
     """Each branch as its own output folder."""
-    routed.write.mode("overwrite").partitionBy("branch").parquet(out)
+    routed.write.mode(mode).partitionBy("branch").parquet(out)
 
 
 _REC = "SELECT DISTINCT partition, \"offset\", ts, value FROM profile_feed"

@@ -35,10 +35,10 @@ def behavior_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _behavior_checked(spark, folder).where(F.col("reason").isNotNull())
 
 
-def write_behavior_log(spark: SparkSession, folder: str, out: str) -> None:
+def write_behavior_log(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> None:
     """Clean rows partitioned by day; invalid rows to the quarantine table."""
-    ingest_behavior_log(spark, folder).write.mode("overwrite").partitionBy("day").parquet(f"{out}/behavior")
-    behavior_quarantine(spark, folder).write.mode("overwrite").parquet(f"{out}/quarantine")
+    ingest_behavior_log(spark, folder).write.mode(mode).partitionBy("day").parquet(f"{out}/behavior")
+    behavior_quarantine(spark, folder).write.mode(mode).parquet(f"{out}/quarantine")
 
 
 def _orders_checked(spark, folder):
@@ -77,15 +77,15 @@ def ingest_order_logs(spark: SparkSession, folder: str) -> DataFrame:
     return o.unionByName(r)
 
 
-def write_order_logs(spark: SparkSession, folder: str, out: str) -> None:
+def write_order_logs(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> None:
     """Orders and receipts to their own clean tables, invalid rows to quarantine."""
-    clean_orders(spark, folder).write.mode("overwrite").parquet(f"{out}/orders")
-    clean_receipts(spark, folder).write.mode("overwrite").parquet(f"{out}/receipts")
+    clean_orders(spark, folder).write.mode(mode).parquet(f"{out}/orders")
+    clean_receipts(spark, folder).write.mode(mode).parquet(f"{out}/receipts")
     bad_orders = _orders_checked(spark, folder).where(F.col("reason").isNotNull()).select(
         F.lit("order").alias("source"), "seq", "reason")
     bad_receipts = _receipts_checked(spark, folder).where(F.col("reason").isNotNull()).select(
         F.lit("receipt").alias("source"), "seq", "reason")
-    bad_orders.unionByName(bad_receipts).write.mode("overwrite").parquet(f"{out}/quarantine")
+    bad_orders.unionByName(bad_receipts).write.mode(mode).parquet(f"{out}/quarantine")
 
 
 INGEST_BEHAVIOR_LOG_SQL = """

@@ -42,9 +42,9 @@ def marketing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _checked(spark, folder).where(F.col("reason").isNotNull())
 
 
-def write_marketing_log(spark: SparkSession, folder: str, out: str) -> None:
-    ingest_marketing_log(spark, folder).write.mode("overwrite").partitionBy("day").parquet(f"{out}/events")
-    marketing_quarantine(spark, folder).write.mode("overwrite").parquet(f"{out}/quarantine")
+def write_marketing_log(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> None:
+    ingest_marketing_log(spark, folder).write.mode(mode).partitionBy("day").parquet(f"{out}/events")
+    marketing_quarantine(spark, folder).write.mode(mode).parquet(f"{out}/quarantine")
 
 
 CHANNEL_BEHAVIOR_COUNTS_SQL = """

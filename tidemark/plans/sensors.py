@@ -90,10 +90,10 @@ def threshold_side_output(spark: SparkSession, folder: str, *, threshold: int =
                        F.when(F.col("level") > threshold, F.lit("side")).otherwise(F.lit("main")).alias("branch"))
 
 
-def write_branches(routed: DataFrame, out: str) -> None:
+def write_branches(routed: DataFrame, out: str, mode: str = "errorifexists") -> None:
     """Each branch to its own table (one pass over the input per branch)."""
     for branch in ("main", "side"):
-        routed.where(F.col("branch") == branch).drop("branch").write.mode("overwrite").parquet(f"{out}/{branch}")
+        routed.where(F.col("branch") == branch).drop("branch").write.mode(mode).parquet(f"{out}/{branch}")
 
 
 def map_with_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,9 +52,9 @@ def hot_items_report(spark: SparkSession, folder: str, **kw) -> DataFrame:
                     F.col("_body"), F.lit(RULE)).alias("report"))
 
 
-def write_hot_items_report(report: DataFrame, out: str) -> None:
+def write_hot_items_report(report: DataFrame, out: str, mode: str = "errorifexists") -> None:
     """Each report is one multi-line text record in the output folder."""
-    report.select("report").write.mode("overwrite").text(out)
+    report.select("report").write.mode(mode).text(out)
 
 
 def page_views(spark: SparkSession, folder: str, *, hours: int = 1) -> DataFrame:

@@ -24,14 +24,14 @@ def access_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return malformed_lines(parsed_access_log(spark, folder))
 
 
-def write_access_log(spark: SparkSession, folder: str, out: str) -> None:
+def write_access_log(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> None:
     """Parse once, write requests and quarantined lines; fail on an empty log."""
     parsed = parsed_access_log(spark, folder).persist()
     try:
         if parsed.isEmpty():
             raise ValueError("access log has no lines")
-        requests(parsed).write.mode("overwrite").parquet(f"{out}/requests")
-        malformed_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+        requests(parsed).write.mode(mode).parquet(f"{out}/requests")
+        malformed_lines(parsed).write.mode(mode).parquet(f"{out}/quarantine")
     finally:
         parsed.unpersist()
 

@@ -11,6 +11,6 @@ def labelled(body: Column, label: str) -> Column:
     return F.concat(F.lit(f"{label}> "), body) if label else body
 
 
-def write_lines(df: DataFrame, line: str, folder: str) -> None:
+def write_lines(df: DataFrame, line: str, folder: str, mode: str = "errorifexists") -> None:
     """One text line per row, files written in parallel into ``folder``."""
-    df.select(line).write.mode("overwrite").text(folder)
+    df.select(line).write.mode(mode).text(folder)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.time import millis_to_ts, seconds_to_ts
 from tidemark.sources.access_log import malformed_lines, parse_access_lines, requests
-from tidemark.streaming.io import start_batches, start_files, write_batch
+from tidemark.streaming.io import committed_attempts, start_batches, start_files, write_batch
 
 
 def sensor_readings(stream: DataFrame, *, replay_horizon: str = "10 minutes") -> DataFrame:
@@ -90,35 +90,24 @@ def order_table(state: DataFrame) -> DataFrame:
 
 def start_order_upsert(spark: SparkSession, events: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Merge every micro-batch of order events into the order table at
-    ``table``. Each batch writes a new version ``v=<batch id>`` from the
-    previous committed version, so a re-run batch rewrites the same version
-    and a restart resumes from the last committed batch."""
+    ``table``. Each batch writes a new version (its batch id) from the newest
+    committed earlier version, so a re-run batch yields the same version and
+    a restart resumes from the last committed batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = latest_version(spark, table, below=batch_id)
         state = spark.read.parquet(prev) if prev else None
-        merged = merge_orders(state, batch)
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id:012d}")
+        write_batch(merge_orders(state, batch), table, batch_id)
 
     return start_batches(events, handle, checkpoint)
 
 
 def latest_version(spark: SparkSession, table: str, below: int | None = None) -> str | None:
-    """Path of the newest committed version of a versioned table."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        v = int(name[2:])
-        if (below is None or v < below) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            best = v if best is None or v > best else best
-    return None if best is None else f"{table}/v={best:012d}"
+    """Path of the newest committed version of the versioned order table
+    (each batch id is a version; a re-run batch adds an attempt that readers
+    ignore once one is committed)."""
+    versions = committed_attempts(spark, table, below=below)
+    return versions[max(versions)] if versions else None
 
 
 def read_order_table(spark: SparkSession, table: str) -> DataFrame:

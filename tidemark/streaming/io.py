@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import schemas
@@ -37,9 +39,41 @@ def batch_folder(out: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to the folder of its batch id; a replay of
-    the same batch overwrites it."""
-    df.write.mode("overwrite").parquet(batch_folder(out, batch_id))
+    """Write one micro-batch's rows to a new attempt folder under its batch id.
+
+    A micro-batch re-run after a failure writes another attempt instead of
+    deleting the first; readers take exactly one committed attempt per batch
+    id (``committed_attempts``), so every batch counts once and nothing is
+    ever removed."""
+    df.write.mode("errorifexists").parquet(f"{batch_folder(out, batch_id)}/attempt={uuid.uuid4().hex}")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_attempts(spark: SparkSession, out: str, below: int | None = None) -> dict[int, str]:
+    """Per batch id under ``out`` (optionally only ids below ``below``), the
+    path of its first committed attempt (one with a ``_SUCCESS`` marker)."""
+    jvm, root, fs = _fs(spark, out)
+    found: dict[int, str] = {}
+    if not fs.exists(root):
+        return found
+    for b in fs.listStatus(root):
+        name = b.getPath().getName()
+        if not name.startswith("batch="):
+            continue
+        bid = int(name[len("batch="):])
+        if below is not None and bid >= below:
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(b.getPath())
+                          if a.getPath().getName().startswith("attempt=")
+                          and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if attempts:
+            found[bid] = attempts[0]
+    return found
 
 
 def start_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, *,
@@ -50,7 +84,14 @@ def start_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], check
     return w.start()
 
 
-def read_batches(spark: SparkSession, out: str, schema=None) -> DataFrame:
-    """All rows written by ``write_batch`` under ``out``."""
+def read_batches(spark: SparkSession, out: str, schema=None, *, with_batch_id: bool = False) -> DataFrame:
+    """All rows written by ``write_batch`` under ``out``, one committed attempt
+    per batch id; ``with_batch_id`` adds the id as ``batch_id``."""
+    paths = [p for _, p in sorted(committed_attempts(spark, out).items())]
+    if not paths:
+        raise FileNotFoundError(f"no committed batches under {out}")
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.option("basePath", out).parquet(f"{out}/batch=*").drop("batch")
+    df = reader.parquet(*paths)
+    if with_batch_id and "batch_id" not in df.columns:
+        df = df.withColumn("batch_id", F.regexp_extract(F.input_file_name(), r"batch=([0-9]+)", 1).cast("long"))
+    return df
