@@ -22,6 +22,7 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any, Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,7 +125,8 @@ def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: Duration,
                  fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str,
                  windows_per_call: int = 60) -> DataFrame:
     """``fn`` over each key's rows of each tumbling window; the rows carry
-    ``window_start`` and ``window_end`` columns.
+    ``window_start`` and ``window_end`` columns. ``fn`` returns a pandas
+    DataFrame, or any number of rows as tuples in the order of ``schema``.
 
     Spark groups rows by key and a run of ``windows_per_call`` consecutive
     windows, so one Python call serves many small windows (a busy key is
@@ -137,9 +139,22 @@ def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size: Duration,
               .withColumn("_run", F.floor(ws / F.lit(size_us * windows_per_call)).cast("long")))
     cols = [c for c in framed.columns if c != "_run"]
 
+    names = (schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)).names
+
     def per_run(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [fn(g[cols].reset_index(drop=True)) for _, g in pdf.groupby(["window_start"], sort=True)]
-        return pd.concat(parts, ignore_index=True) if parts else pdf.iloc[0:0]
+        frames, rows = [], []
+        pdf = pdf.sort_values("window_start", kind="stable")[cols].reset_index(drop=True)
+        starts = pdf["window_start"].to_numpy()
+        cuts = [0, *(np.flatnonzero(starts[1:] != starts[:-1]) + 1).tolist(), len(pdf)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            res = fn(pdf.iloc[a:b])
+            if isinstance(res, pd.DataFrame):
+                frames.append(res)
+            else:
+                rows.extend(res)
+        if rows:
+            frames.append(pd.DataFrame(rows, columns=names))
+        return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=names)
 
     return framed.groupBy(*keys, "_run").applyInPandas(per_run, schema)
 

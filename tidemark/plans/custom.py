@@ -86,12 +86,11 @@ def udaf_window(spark: SparkSession, folder: str) -> DataFrame:
     return window_aggregate(views, ["item_id"], "ts", 3600, "user_id", DistinctViewers(), "long", "viewers")
 
 
-def _window_summary(pdf: pd.DataFrame) -> pd.DataFrame:
+def _window_summary(pdf: pd.DataFrame) -> list[tuple]:
     lv = pdf["level"].dropna()
-    return pd.DataFrame({
-        "sensor_id": [pdf["sensor_id"].iloc[0]], "window_start": [pdf["window_start"].iloc[0]],
-        "window_end": [pdf["window_end"].iloc[0]], "readings": [len(pdf)],
-        "spread": [int(lv.max() - lv.min()) if len(lv) else None]})
+    first = pdf.iloc[0]
+    return [(first["sensor_id"], first["window_start"], first["window_end"], len(pdf),
+             int(lv.max() - lv.min()) if len(lv) else None)]
 
 
 def udf_window_apply(spark: SparkSession, folder: str) -> DataFrame:
