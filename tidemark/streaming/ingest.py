@@ -112,3 +112,23 @@ def latest_version(spark: SparkSession, table: str, below: int | None = None) ->
 
 def read_order_table(spark: SparkSession, table: str) -> DataFrame:
     return order_table(spark.read.parquet(latest_version(spark, table)))
+
+
+def start_threshold_branches(stream: DataFrame, out: str, checkpoint: str, *, threshold: int = 5,
+                             replay_horizon: str = "10 minutes") -> StreamingQuery:
+    """Route each reading once: above ``threshold`` to ``out/side``, the rest
+    (null levels included) to ``out/main``; one pass per micro-batch over the
+    persisted batch, two writes."""
+    rows = (stream.withColumn("ingest_ts", millis_to_ts("ingest_ms")).withWatermark("ingest_ts", replay_horizon)
+            .dropDuplicatesWithinWatermark(["seq"])
+            .select("seq", "sensor_id", seconds_to_ts("ts").alias("ts"), "level"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_batch(batch.where(F.col("level") > threshold), f"{out}/side", batch_id)
+            write_batch(batch.where(~(F.col("level") > threshold) | F.col("level").isNull()), f"{out}/main", batch_id)
+        finally:
+            batch.unpersist()
+
+    return start_batches(rows, handle, checkpoint)
