@@ -57,3 +57,25 @@ def test_reconcile_stream_keeps_waiting_row_across_restart(spark):
     got = [(r.tx_id, r.order_seq, r.receipt_seq, r.pay_channel) for r in spark.read.parquet(out).collect()]
     assert got == [("tx", 10, 12, "card")]
     assert spark.read.parquet(out).first().receipt_ts == dt.datetime.fromtimestamp(t + 5, dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_order_deadlines_report_unpaid_then_correct(spark):
+    base = tempfile.mkdtemp(prefix="tidemark-stream-")
+    src, out, ck = (os.path.join(base, x) for x in ("in", "out", "ck"))
+    t = 1_740_000_000
+    first = [(1, 10, "create", "", t), (2, 11, "create", "", t), (3, 11, "pay", "x", t + 100),
+             (4, 12, "pay", "y", t + 50)]
+    # another order's event moves the watermark past order 10's deadline (t + 900);
+    # then order 10's pay (time t + 1000, still ahead of the watermark) arrives
+    second = [(5, 13, "create", "", t + 1030)]
+    third = [(6, 10, "pay", "z", t + 1000), (7, 99, "create", "", t + 100_000)]
+    for batch in (first, second, third):
+        _deliver(spark, batch, src, "order_log")
+        q = start_files(stateful.order_deadlines(stream_log(spark, src, "order_log"), retention_s=3600), out, ck)
+        q.awaitTermination()
+        q.stop()
+    got = sorted((r.order_id, r.status) for r in spark.read.parquet(out).collect())
+    assert (11, "paid") in got
+    assert (10, "unpaid") in got and (10, "paid_late") in got
+    assert (12, "orphan_pay") in got
+    assert all(oid != 99 for oid, _ in got)

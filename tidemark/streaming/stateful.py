@@ -246,7 +246,12 @@ def order_deadlines(stream: DataFrame, *, timeout_s: int = 900, retention_s: int
     """Per order: report 'paid' as soon as a pay follows its create within the
     timeout, 'unpaid' when the watermark passes the deadline, a 'paid_late'
     correction when the pay arrives within ``retention_s`` after that, and
-    'orphan_pay' when a pay has no create by the end of the retention."""
+    'orphan_pay' when a pay has no create by the end of the retention.
+
+    Rows behind the watermark (``delay``) are discarded before they reach the
+    state, so a correction needs a pay whose time is still ahead of the
+    watermark; a larger ``delay`` accepts later pays but reports 'unpaid'
+    correspondingly later."""
     ev = stream.where(F.col("event_type").isin("create", "pay")).select(
         "order_id", "event_type", seconds_to_ts("ts").alias("ts")).withWatermark("ts", delay)
     t_ms, r_ms = timeout_s * 1000, retention_s * 1000
