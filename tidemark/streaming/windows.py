@@ -100,10 +100,6 @@ def marketing_events(stream: DataFrame, *, delay: str = "5 seconds") -> DataFram
     return stream.withColumn("ts", millis_to_ts("ts")).withWatermark("ts", delay)
 
 
-def start_append(df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    return start_files(df, out, checkpoint)
-
-
 def visitor_bitmaps(stream: DataFrame) -> DataFrame:
     """Per hour and user-id bucket, the bitmap of users seen so far (exact for
     non-negative ids). Bitmaps merge map-side and the aggregate runs in update
