@@ -70,8 +70,10 @@ def _expansion_partitions(df: DataFrame) -> int:
     """Partitions for the expansion stage. The pane partials are small, but
     each becomes up to size/slide rows, so adaptive coalescing (which sees only
     the partials) must not merge them into a few tasks: use the session's
-    shuffle partition count."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shuffle partition count, bounded by four tasks per available core."""
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
 
 
 def sliding_sums(df: DataFrame, ts: str, size: Duration, slide: Duration,
