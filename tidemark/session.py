@@ -83,3 +83,17 @@ def ship_package(spark: SparkSession) -> str:
     archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
     spark.sparkContext.addPyFile(archive)
     return archive
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> str | None:
+    """Keep the state of streaming queries started from now on in RocksDB
+    (off-heap, spills to local disk, checkpointed incrementally), for state
+    larger than executor memory. The provider is recorded in each query's
+    checkpoint, so a restarted query keeps it. Returns the previous setting."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    return previous
