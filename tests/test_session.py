@@ -1,6 +1,6 @@
 """Session helpers: checkpoint folder from the session, reliable cuts, UTC."""
 
-from tidemark.session import checkpoint_root, materialize, use_utc, work_dir
+from tidemark.session import ROCKSDB_PROVIDER, checkpoint_root, materialize, use_rocksdb_state, use_utc, work_dir
 
 
 def test_checkpoint_root_comes_from_the_session(spark):
@@ -20,3 +20,16 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark):
 def test_use_utc(spark):
     use_utc(spark)
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_use_rocksdb_state_returns_the_previous_provider(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    try:
+        assert use_rocksdb_state(spark) == before
+        assert spark.conf.get(key) == ROCKSDB_PROVIDER
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
