@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.benchmark_overlap import benchmark_overlap
 from tidemark.llm.mixing import mixed_sources
+from tidemark.llm.near_text import near_duplicates
+from tidemark.llm.near_vectors import near_vectors
 from tidemark.llm.repeated_bytes import without_repeated_bytes
 from tidemark.llm.repeated_words import without_repeated_words
 from tidemark.sources.tables import table_path
@@ -44,3 +46,13 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once all strings of 400 bytes that occur twice are gone."""
     out = without_repeated_bytes(read(spark, folder, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and which one stays."""
+    return near_duplicates(read(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The links of each embedding to others of its label, and which one of a group stays."""
+    return near_vectors(read(spark, folder, "embeddings"))
