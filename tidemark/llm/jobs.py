@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.benchmark_overlap import benchmark_overlap
+from tidemark.llm.language import languages
 from tidemark.llm.mixing import mixed_sources
 from tidemark.llm.near_text import near_duplicates
 from tidemark.llm.near_vectors import near_vectors
+from tidemark.llm.quality import quality_scores
 from tidemark.llm.repeated_bytes import without_repeated_bytes
 from tidemark.llm.repeated_words import without_repeated_words
+from tidemark.llm.token_counts import token_counts
+from tidemark.llm.warc import read_archives, write_archives
+from tidemark.session import work_dir
 from tidemark.sources.tables import table_path
 
 
@@ -56,3 +61,34 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The links of each embedding to others of its label, and which one of a group stays."""
     return near_vectors(read(spark, folder, "embeddings"))
+
+
+def _hash_class(classes: int):
+    """A number from 0 that splits documents into ``classes`` lasting parts."""
+    return F.crc32(F.col("doc_id").cast("string")) % classes
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document; a third of the labels is held out."""
+    held_out = _hash_class(3) == 1
+    scores = quality_scores(read(spark, folder, "documents"), read(spark, folder, "labels").filter(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a fifth of them is held out from learning."""
+    held_out = _hash_class(5) == 0
+    docs = read(spark, folder, "documents")
+    return languages(docs, docs.filter(~held_out)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens in every document."""
+    return token_counts(read(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page in new WARC files in the work folder, and list their records."""
+    archive = work_dir(spark, "warc")
+    write_archives(read(spark, folder, "pages"), archive)
+    return read_archives(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
