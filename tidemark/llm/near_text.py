@@ -17,7 +17,7 @@ BANDS, ROWS = 10, 3
 #: How much more a shingle of one document weighs than one of all. With an
 #: undamped inverse frequency, the text that a large group of copies shares
 #: would weigh so little that a few changed words outweigh it.
-DAMPING = 0.25
+DAMPING = 0.1
 
 _RANDOM = np.random.Generator(np.random.PCG64(11))
 _R = _RANDOM.gamma(2, 1, 1 << 16).astype(np.float32)
@@ -83,8 +83,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
     near copy at all: those that share shingles worth ``similarity`` of their
     weight with any other. Only these are sampled. Documents with equal sets
     of shingles stand as one. In each bucket of a band, every member is
-    compared with the one that has most company in all its buckets: among
-    copies of one original, that is the original or what is closest to it.
+    compared with a centre, the one that has most company in all its buckets:
+    among copies of one original, that is the original or what is closest to
+    it. Where members stay apart from the centre, the next centre comes from
+    among them and is compared with all others, until no new link appears.
+    So a bucket costs a few comparisons for each member, never all pairs.
     """
     docs, ranges = exchange.chunked(docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")), "doc_id")
     log_n = np.log2(max(2, docs.count()))
@@ -140,13 +143,30 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
 
     members = distinct.select("doc_id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
-    members = materialize(members.join(shared, "band"))
+    members = members.join(shared, "band")
     company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
-    centres = members.join(company, "doc_id").groupBy("band").agg(F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("centre"))
-    pairs = members.join(centres, "band").filter("doc_id <> centre").select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct()
+    members = materialize(members.join(company, "doc_id").select("band", "doc_id", "company"))
     sets = distinct.select("doc_id", "shingles")
-    pairs = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    groups = components(pairs.mapInArrow(similar, "a long, b long"))
+    links = groups = done = None
+    while True:
+        state = members.withColumn("group", F.col("doc_id"))
+        if groups is not None:
+            state = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
+            settled = done.join(groups, F.col("centre") == F.col("id"), "left").select("band", F.coalesce("component", "centre").alias("group")).distinct()
+            state = materialize(state.select("band", "doc_id", "company", "group"))
+            waiting = state.join(settled, ["band", "group"], "left_anti")
+        else:
+            waiting = state
+        centres = materialize(waiting.groupBy("band").agg(F.max_by(F.struct(F.col("doc_id").alias("centre"), F.col("group").alias("own")), F.struct("company", -F.col("doc_id"))).alias("c")).select("band", "c.*"))
+        pairs = state.join(centres, "band").filter("group <> own").select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct()
+        pairs = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+        new = materialize(pairs.mapInArrow(similar, "a long, b long"))
+        links = new if links is None else links.union(new)
+        if groups is not None and new.isEmpty():
+            break
+        groups = components(links)
+        centres = centres.select("band", "centre")
+        done = centres if done is None else done.union(centres)
 
     grouped = same.join(groups.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("group_id"))
     out = docs.select("doc_id").join(grouped, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))

@@ -106,7 +106,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
             yield out.done()
 
     rows = pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits.withColumns({"url": F.lit(None).cast("string"), "html": F.lit(None).cast("string")}))
-    rows = rows.withColumn("shard", shard("page_id")).repartition(max(1, len(cuts) + 1), "shard")
+    rows = rows.withColumn("shard", shard("page_id")).repartitionById(len(cuts) + 1, F.col("shard"))
     written = rows.sortWithinPartitions("shard", "page_id", F.col("refers_to").asc_nulls_last()).mapInArrow(write, MANIFEST)
     written.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
