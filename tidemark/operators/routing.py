@@ -19,11 +19,3 @@ def tagged_union(sides: dict[str, DataFrame], tag: str = "side") -> DataFrame:
     the input and columns an input lacks are null."""
     frames = [df.select(F.lit(name).alias(tag), *df.columns) for name, df in sides.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def route(df: DataFrame, branch: str, rules: Sequence[tuple[Column, str]], default: str) -> DataFrame:
-    """Add a ``branch`` column: the first rule whose condition holds, else ``default``."""
-    expr = None
-    for cond, name in rules:
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return df.withColumn(branch, F.lit(default) if expr is None else expr.otherwise(F.lit(default)))

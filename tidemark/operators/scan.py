@@ -67,7 +67,7 @@ def bucketed(df: DataFrame, keys: Sequence[str], bucket_on: Column, width: int,
     out = df.withColumn(KEY, _key_col(keys)).withColumn("_bv", bucket_on.cast("long"))
     if rows_per_bucket:
         widths = heavy_key_widths(out, F.col("_bv"), width, rows_per_bucket)
-        out = out.join(F.broadcast(widths), KEY, "left")
+        out = out.join(widths, KEY, "left")
         w = F.coalesce(F.col("_width"), F.lit(width))
         out = out.withColumn(BUCKET, F.col("_bv") - F.pmod(F.col("_bv"), w)).drop("_width")
     else:

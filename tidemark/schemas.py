@@ -87,16 +87,3 @@ TABLES = {
     "sensor_log": SENSOR_LOG,
     "profile_feed": PROFILE_FEED,
 }
-
-# The columns that identify one delivered record; replays repeat them with
-# identical values, so these are the de-duplication keys.
-RECORD_KEYS = {
-    "behavior_log": ["seq"],
-    "access_lines": ["seq"],
-    "ad_click_log": ["seq"],
-    "login_log": ["seq"],
-    "order_log": ["seq"],
-    "receipt_log": ["seq"],
-    "sensor_log": ["seq"],
-    "profile_feed": ["partition", "offset"],
-}

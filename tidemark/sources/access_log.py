@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
-_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_ZONE_SHAPE = r"^[+-][0-9]{4}$"
+_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ZONE_SHAPE = r"^[+-][0-9]{4}\z"
 
 
 def _field(parts: Column, i: int) -> Column:

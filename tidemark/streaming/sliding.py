@@ -73,7 +73,10 @@ def sliding_counts(stream: DataFrame, keys: Sequence[str], *, ts: str = "ts", se
             p, c, last, emitted = state.get
             panes = dict(zip(p, c))
         else:
-            panes, last, emitted = {}, -1, None
+            # windows up to the current bound are closed: a late row of a new
+            # or idle key must not emit them again
+            closed = state.getCurrentWatermarkMs() + size
+            panes, last, emitted = {}, -1, closed - closed % slide
         if not state.hasTimedOut:
             pdf = pd.concat(list(batches), ignore_index=True)
             pdf = pdf[pdf[seq] > last].drop_duplicates(seq)

@@ -38,7 +38,7 @@ FLAG_SCHEMA = ("seq long, user_id long, province string, ad_id long, ts timestam
                "click_no long, status string")
 
 
-def click_flags(stream: DataFrame, *, threshold: int = 100, retention: str = "48 hours") -> DataFrame:
+def click_flags(stream: DataFrame, *, threshold: int = 100, retention: str = "30 days") -> DataFrame:
     """Per province, ad and UTC day: number clicks in seq order and flag them
     pass / alert / drop. A key's count is cleared by an event-time timeout
     once the watermark (max time minus ``retention``) passes the day's end."""
@@ -242,19 +242,19 @@ ORDER_STATE = "create_ms long, pay_ms long, reported string"
 
 
 def order_deadlines(stream: DataFrame, *, timeout_s: int = 900, retention_s: int = 3600,
-                    delay: str = "1 minute") -> DataFrame:
+                    delay_s: int = 60, accept_s: int = 900) -> DataFrame:
     """Per order: report 'paid' as soon as a pay follows its create within the
-    timeout, 'unpaid' when the watermark passes the deadline, a 'paid_late'
-    correction when the pay arrives within ``retention_s`` after that, and
+    timeout, 'unpaid' when the watermark passes the deadline, a 'paid' or
+    'paid_late' correction when the pay arrives within ``retention_s`` after that, and
     'orphan_pay' when a pay has no create by the end of the retention.
 
-    Rows behind the watermark (``delay``) are discarded before they reach the
-    state, so a correction needs a pay whose time is still ahead of the
-    watermark; a larger ``delay`` accepts later pays but reports 'unpaid'
-    correspondingly later."""
+    The deadline counts as passed once the highest time seen is ``delay_s``
+    beyond it. Events up to ``accept_s`` behind that time still reach the state
+    and correct what was reported; older ones are discarded."""
     ev = stream.where(F.col("event_type").isin("create", "pay")).select(
-        "order_id", "event_type", seconds_to_ts("ts").alias("ts")).withWatermark("ts", delay)
+        "order_id", "event_type", seconds_to_ts("ts").alias("ts")).withWatermark("ts", f"{accept_s} seconds")
     t_ms, r_ms = timeout_s * 1000, retention_s * 1000
+    ahead = (accept_s - delay_s) * 1000
 
     def row(oid, status, c, p, at):
         lat = None if c is None or p is None else (p - c) // 1000
@@ -263,7 +263,7 @@ def order_deadlines(stream: DataFrame, *, timeout_s: int = 900, retention_s: int
 
     def fn(key, batches, state: GroupState):
         c, p, reported = state.get if state.exists else (None, None, None)
-        wm = state.getCurrentWatermarkMs()
+        wm = state.getCurrentWatermarkMs() + ahead
         out = []
         if state.hasTimedOut:
             if c is not None and p is None and reported is None:
@@ -289,15 +289,14 @@ def order_deadlines(stream: DataFrame, *, timeout_s: int = 900, retention_s: int
                 p = int(pays.min()) if p is None else min(p, int(pays.min()))
             if c is not None and p is not None and reported in (None, "unpaid"):
                 status = "paid" if p - c < t_ms else "paid_late"
-                if reported is None or status == "paid_late":
-                    out.append(row(key[0], status, c, p, max(p, c)))
-                    reported = status
+                out.append(row(key[0], status, c, p, max(p, c)))
+                reported = status
         state.update((c, p, reported))
         if c is not None:
             due = c + t_ms if reported is None else c + t_ms + r_ms
         else:
             due = p + r_ms
-        state.setTimeoutTimestamp(int(max(due, wm + 1)))
+        state.setTimeoutTimestamp(int(max(due, wm + 1)) - ahead)
         if out:
             yield pd.DataFrame(out, columns=TIMEOUT_COLS)
 

@@ -100,34 +100,34 @@ def marketing_events(stream: DataFrame, *, delay: str = "5 seconds") -> DataFram
     return stream.withColumn("ts", millis_to_ts("ts")).withWatermark("ts", delay)
 
 
-def visitor_bitmaps(stream: DataFrame) -> DataFrame:
-    """Per hour and user-id bucket, the bitmap of users seen so far (exact for
-    non-negative ids). Bitmaps merge map-side and the aggregate runs in update
-    mode, so every micro-batch emits the changed buckets only."""
-    views = _views(stream, "user_id")
-    return views.groupBy(F.window("ts", "1 hour").alias("w"), F.bitmap_bucket_number("user_id").alias("bucket")).agg(
+def visitor_bitmaps(views: DataFrame) -> DataFrame:
+    """Per hour and user-id bucket, the bitmap of the users in ``views`` (exact
+    for non-negative ids). Bitmaps merge map-side and can be joined later."""
+    rows = views.where(F.col("behavior") == "pv").select("user_id", seconds_to_ts("ts").alias("ts"))
+    return rows.groupBy(F.window("ts", "1 hour").alias("w"), F.bitmap_bucket_number("user_id").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("bits")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "bucket", "bits")
 
 
 def start_visitor_serving(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Upsert each hour's changed visitor buckets into a serving table as rows
-    arrive; ``serving_visitor_counts`` reads the current count per hour."""
+    """Add the visitors of every micro-batch to a serving table as rows arrive.
+
+    A batch writes the bitmaps of its own views only; ``serving_visitor_counts``
+    merges them. So the job keeps no state, and a view counts however late it is."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), table, batch_id)
+        write_batch(visitor_bitmaps(batch), table, batch_id)
 
-    return start_batches(visitor_bitmaps(stream), handle, checkpoint, mode="update")
+    return start_batches(stream.select("behavior", "user_id", "ts"), handle, checkpoint)
 
 
 def serving_visitor_counts(spark, table: str) -> DataFrame:
-    """Current hourly visitors of the serving table: the latest bitmap of each
+    """Current hourly visitors of the serving table: the merged bitmap of each
     hour and bucket, counted and summed."""
     from tidemark.streaming.io import read_batches
 
-    rows = read_batches(spark, table)
-    latest = rows.groupBy("window_start", "window_end", "bucket").agg(F.max_by("bits", "batch_id").alias("bits"))
-    return latest.groupBy("window_start", "window_end").agg(
+    merged = read_batches(spark, table).groupBy("window_start", "window_end", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+    return merged.groupBy("window_start", "window_end").agg(
         F.sum(F.bitmap_count("bits")).cast("long").alias("visitors"))
 
 
