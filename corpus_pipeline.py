@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, sf_dir)``, works on all documents that the one
 before it kept, and returns documents with the same columns; the last returns
 the mix. ``run`` writes the result of each stage as Parquet and reads it again,
 so a failed stage repeats none of the work before it.
+
+Rows with the same id are one document, and so are those without an id: they
+stay or go together. Other columns pass through, except that the mix replaces
+``copies`` and ``taken``.
 """
 
 from __future__ import annotations
@@ -20,26 +24,33 @@ from tidemark.llm.repeated_bytes import without_repeated_bytes
 from tidemark.session import work_dir
 
 
+def _among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose ids are in ``chosen``."""
+    return docs.join(chosen.select(F.col("doc_id").alias("_chosen_id")), F.col("doc_id").eqNullSafe(F.col("_chosen_id")), "left_semi")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scores = quality_scores(docs, read(spark, sf_dir, "labels")).filter("score >= 0.5")
-    return docs.join(scores.select("doc_id"), "doc_id", "left_semi")
+    return _among(docs, quality_scores(docs, read(spark, sf_dir, "labels")).filter("score >= 0.5"))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return _among(docs, near_duplicates(docs).filter("kept"))
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that occur more than once; drop documents of which nothing is left.
 
-    A character that a cut splits is dropped.
+    A character that a cut splits is dropped. A null text becomes an empty one.
     """
-    cut = without_repeated_bytes(docs).select("doc_id", "n_removed", F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"))
-    changed = docs.join(cut, "doc_id").withColumn("text", F.when(F.col("n_removed") > 0, F.regexp_replace("rest", "�", "")).otherwise(F.col("text")))
-    changed = changed.filter((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    return changed.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    cut, changed = without_repeated_bytes(docs, carried=others), F.col("n_removed") > 0
+    rest = F.make_valid_utf8(F.col("kept").cast("string"))
+    cut = cut.withColumn("text", F.when(changed, F.regexp_replace(rest, "�", "")).otherwise(rest)).filter(~changed | (F.trim("text") != ""))
+    values = {c: F.col("carried")[c] for c in others} | {"text": F.col("text")}
+    values["n_chars"] = F.when(changed, F.length("text")).otherwise(values["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return cut.select([values[c].alias(c) for c in docs.columns])
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +60,8 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, with the number of ``copies`` to train on."""
-    chosen = mixed_sources(docs).filter("copies > 0").select("doc_id", "copies", "taken")
-    return docs.join(chosen, "doc_id")
+    chosen = mixed_sources(docs).filter("copies > 0").groupBy(F.col("doc_id").alias("_chosen_id")).agg(F.max("copies").alias("copies"), F.max("taken").alias("taken"))
+    return docs.drop("copies", "taken").join(chosen, F.col("doc_id").eqNullSafe(F.col("_chosen_id"))).drop("_chosen_id")
 
 
 STAGES = [

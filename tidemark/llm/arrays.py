@@ -32,7 +32,7 @@ LOWER_CASE = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.u
 
 def powers(n: int, base: int = _BASE) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64, kept for the next call."""
-    if len(_kept.get(base, ())) < n:
+    if base not in _kept or len(_kept[base]) < n:
         grown = np.full(max(n, 1 << 16, 2 * len(_kept.get(base, ()))), base, np.uint64)
         grown[0] = 1
         _kept[base] = np.multiply.accumulate(grown)

@@ -146,7 +146,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
     ``hit_words``, the ``item_ids`` (as text) with windows that occur, and
     ``matches``, the longest verbatim matches with their place in document and
     item. Null and empty texts have no words and match nothing; items without
-    an id are searched but not listed.
+    an id are searched but not listed. Every row is a document of its own; only
+    if the items take several passes, rows with the same id, or with none, merge.
 
     Documents are never shuffled. The items go to all tasks in blocks of a
     fixed size, one pass over the documents for each, so the memory of a task
@@ -171,6 +172,6 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
 
 
 def without_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without those that repeat a benchmark passage."""
-    hit = benchmark_overlap(docs, items, window).filter(F.size("hit_words") > 0).select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    """``docs`` without those that repeat a benchmark passage. Rows with the same id, or with none, go together."""
+    hit = benchmark_overlap(docs, items, window).filter(F.size("hit_words") > 0).select(F.col("doc_id").alias("_hit_id"))
+    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit_id")), "left_anti")

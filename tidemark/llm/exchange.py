@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Documents in a chunk, on average: a few MB of text. Raise both on executors with much memory.
@@ -30,10 +30,21 @@ CHUNKS_PER_RANGE = 5
 SENT = "chunk long, range int, high binary, low binary, known binary, which binary"
 
 
-def chunked(docs: DataFrame, id_column: str, rows: int = CHUNK_ROWS) -> tuple[DataFrame, int]:
-    """``docs`` with a column ``chunk`` that follows from the id, and the number of ranges to use."""
-    chunks = max(1, math.ceil(docs.count() / rows))
-    return docs.withColumn("chunk", F.pmod(F.xxhash64(id_column), F.lit(chunks))), max(1, math.ceil(chunks / CHUNKS_PER_RANGE))
+def lasting_key(id_column: str, *content: str) -> Column:
+    """The id as a number; for a row without one, a number from 2**62 up that follows from its content."""
+    return F.coalesce(F.col(id_column).cast("long"), F.shiftrightunsigned(F.xxhash64(*content), 2) + F.lit(1 << 62))
+
+
+def chunked(docs: DataFrame, id_column: str, text_column: str, *carried: Column) -> tuple[DataFrame, int]:
+    """``doc_id``, ``key`` (see ``lasting_key``), ``text``, ``carried`` and ``chunk``, which follows from the key; the number of ranges to use."""
+    chunks = max(1, math.ceil(docs.count() / CHUNK_ROWS))
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), lasting_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"), *carried)
+    return docs.withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(chunks))), max(1, math.ceil(chunks / CHUNKS_PER_RANGE))
+
+
+def in_order(table: pa.Table) -> pa.Table:
+    """The documents of a chunk in an order that does not depend on their arrival."""
+    return table.sort_by([("key", "ascending"), ("text", "ascending")])
 
 
 def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:

@@ -65,7 +65,7 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def _hash_class(classes: int):
     """A number from 0 that splits documents into ``classes`` lasting parts."""
-    return F.crc32(F.col("doc_id").cast("string")) % classes
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % classes
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,24 +10,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import NOT_SPACE, Words, pieces
+from tidemark.llm.exchange import lasting_key
 from tidemark.session import materialize
 
 #: Documents of one source whose copies are settled in one task, and parts that meet in a node of the tree.
 PART_ROWS = 50_000
 FAN_IN = 64
 
-_STATE = "source string, part long, doc_id long, size long, copies long, chance double"
+_STATE = "source string, part long, doc_id long, key long, size long, copies long, chance double"
 
 
 def with_word_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words between white space (null: 0)."""
+    """``doc_id``, ``key`` (the id, or what stands for it), ``source`` and ``size``, the number of words between white space (null: 0)."""
     def count(batches):
         for batch in batches:
             for piece in pieces(batch, "text"):
                 sizes = pa.array(Words(piece.column("text"), NOT_SPACE).counts)
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("source"), sizes], ["doc_id", "source", "size"])
+                yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in ("doc_id", "key", "source")), sizes], ["doc_id", "key", "source", "size"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text").mapInArrow(count, "doc_id long, source string, size long")
+    return docs.select(F.col("doc_id").cast("long"), lasting_key("doc_id", "text").alias("key"), F.col("source").cast("string"), "text").mapInArrow(count, "doc_id long, key long, source string, size long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_copies: float = 3) -> DataFrame:
@@ -61,8 +62,8 @@ def settled(table: pa.Table, seed: int, last: bool) -> pa.Table:
     chance changes on average. The open one goes on to the next. The draws
     follow from the ids, so a task that runs again decides alike.
     """
-    table = table.sort_by([("size", "descending"), ("doc_id", "ascending")])
-    ids, size, chance = (table.column(c).to_numpy().copy() for c in ("doc_id", "size", "chance"))
+    table = table.sort_by([("size", "descending"), ("key", "ascending")])
+    ids, size, chance = (table.column(c).to_numpy().copy() for c in ("key", "size", "chance"))
     draws = np.random.Generator(np.random.PCG64([seed, *np.frombuffer(np.sort(ids)[:1].astype("<i8").tobytes(), "<u4").tolist()])).random(len(ids) + 1).tolist()
     out, sizes, held = chance.tolist(), size.tolist(), -1
     for i, (p, s) in enumerate(zip(chance.tolist(), sizes, strict=True)):
@@ -104,14 +105,15 @@ def mixed_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_
     copies on average, at most ``most_copies``; a source misses its target by
     less than the words of one document. Null is a source of its own. A null
     or empty text has size 0 and whole copies only. The same documents give the
-    same mix, however they are partitioned.
+    same mix, however they are partitioned. Every row is a document of its own,
+    also where ids are null or repeat.
     """
     sizes = materialize(with_word_counts(docs))
     targets = source_targets(sizes, weights, most_copies)
     share = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most_copies)))).otherwise(0.0)
     parts = F.ceil(F.col("rows") / PART_ROWS)
     joined = sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    state = joined.select("source", F.pmod(F.xxhash64("doc_id"), parts).alias("part"), "doc_id", "size",
+    state = joined.select("source", F.pmod(F.xxhash64("key"), parts).alias("part"), "doc_id", "key", "size",
                           F.floor(share).alias("copies"), (share - F.floor(share)).alias("chance"))
     most_parts = math.ceil((targets.agg(F.max("rows")).first()[0] or 1) / PART_ROWS)
     done, level = [], 0
@@ -127,6 +129,6 @@ def mixed_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_
     decided = done[0]
     for more in done[1:]:
         decided = decided.union(more)
-    out = decided.withColumn("copies", F.col("copies") + F.col("chance").cast("long")).drop("part", "chance")
+    out = decided.withColumn("copies", F.col("copies") + F.col("chance").cast("long")).drop("part", "key", "chance")
     return (out.join(targets.select(F.col("source").alias("of"), "source_size", "target"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
             .withColumn("taken", F.col("copies") * F.col("size")))

@@ -77,7 +77,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
 
     Returns ``doc_id``, ``group_id`` (the smallest id in the group) and ``kept``
     (true for that one). A text with fewer words is one shingle; a null text
-    or one without words is alone in its group. Ids are distinct and not null.
+    or one without words is alone in its group. Rows with the same id are one
+    document, in the smallest group of any of them. A row without an id takes
+    part under a number from 2**62 up that follows from its text.
 
     The document frequencies come first. They show which documents can have a
     near copy at all: those that share shingles worth ``similarity`` of their
@@ -89,12 +91,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
     among them and is compared with all others, until no new link appears.
     So a bucket costs a few comparisons for each member, never all pairs.
     """
-    docs, ranges = exchange.chunked(docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")), "doc_id")
+    docs, ranges = exchange.chunked(docs, id_column, text_column)
     log_n = np.log2(max(2, docs.count()))
 
     def shingles(table: pa.Table):
         """The sorted table; text number and hash of each distinct shingle, with its count; the distinct hashes."""
-        table = table.sort_by("doc_id")
+        table = exchange.in_order(table)
         hashes, text, _ = Words(table.column("text"), ALPHANUMERIC, lower=True).windows(shingle, short=True)
         keys, times = np.unique((text.astype(np.uint64) << _HASH_BITS) | (hashes >> (np.uint64(64) - _HASH_BITS)), return_counts=True)
         own = keys & ((np.uint64(1) << _HASH_BITS) - np.uint64(1))
@@ -119,7 +121,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
         keep = shared[text]
         text, own, weights = text[keep], own[keep], weights[keep]
         starts = np.flatnonzero(np.diff(text, prepend=-1))
-        rows = {"doc_id": table.column("doc_id").to_numpy()[text[starts]], "content": [], "bands": [], "shingles": []}
+        rows = {"doc_id": table.column("key").to_numpy()[text[starts]], "content": [], "bands": [], "shingles": []}
         if len(starts):
             ends = np.append(starts[1:], len(text))
             bands = mixed((samples(own, weights, starts).reshape(len(starts), BANDS, ROWS) * _SALT[:ROWS]).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
@@ -168,6 +170,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
         centres = centres.select("band", "centre")
         done = centres if done is None else done.union(centres)
 
-    grouped = same.join(groups.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("group_id"))
-    out = docs.select("doc_id").join(grouped, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
-    return out.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+    grouped = same.join(groups.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("group"))
+    grouped = grouped.groupBy(F.col("doc_id").alias("key")).agg(F.min("group").alias("group"))
+    out = docs.select("doc_id", "key").join(grouped, "key", "left").withColumn("group_id", F.coalesce("group", "key"))
+    return out.select("doc_id", "group_id", (F.col("key") == F.col("group_id")).alias("kept"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components, roots
+from tidemark.llm.exchange import lasting_key
 from tidemark.session import materialize
 
 #: Bytes of random hash bits of a vector, and of those that lead in each pass.
@@ -60,7 +61,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, passes: int = SKETCH_
     ``n_links`` (other vectors linked to it), ``component_id`` (the smallest
     id that links reach) and ``kept`` (true for that one). A vector without a
     label, or one that is null, empty, zero or holds a null or non-finite
-    number, has no links. Only vectors of equal length are compared.
+    number, has no links. Only vectors of equal length are compared. Rows with the
+    same id are not linked to each other, and their links add up. A row without
+    an id takes part under a number from 2**62 up that follows from its content.
 
     Each vector gets a string of random-hyperplane bits. In each pass the
     vectors are sorted by these strings, led by other bits than before, and
@@ -68,7 +71,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, passes: int = SKETCH_
     groups found in this way are then compared in full, in blocks, with exact
     cosines, which gives the number of links without writing pairs.
     """
-    vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", F.col("label").cast("string"))
+    given = vectors.select(F.col("vec_id").cast("long").alias("given"), lasting_key("vec_id", "embedding", "label").alias("vec_id"), "embedding", F.col("label").cast("string"))
+    vectors = given.drop("given")
     most = _most_bits(cosine)
     sketches = vectors.filter("label IS NOT NULL AND embedding IS NOT NULL").mapInArrow(_sketched, "vec_id long, label string, size int, sketch binary")
 
@@ -130,6 +134,6 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, passes: int = SKETCH_
                         .applyInArrow(compared, "vec_id long, links long, root long"))
     linked = exact.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     final = components(exact.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    out = vectors.select("vec_id").join(linked, "vec_id", "left").join(final.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-    out = out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
-    return out.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    out = given.select("given", "vec_id").join(linked, "vec_id", "left").join(final.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+    group = F.coalesce("component", "vec_id")
+    return out.select(F.col("given").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), group.alias("component_id"), (F.col("vec_id") == group).alias("kept"))

@@ -12,11 +12,13 @@ shard sorts its suffixes and compares neighbours.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.llm import exchange
 from tidemark.llm.arrays import byte_values, covered, pieces, runs, span_hashes, text_bytes, window_keys
@@ -25,7 +27,7 @@ from tidemark.llm.suffixes import common_prefixes, suffix_array
 #: Text that is sorted at a time, if the runs of one anchor are not longer.
 SHARD_BYTES = 1 << 20
 
-RUNS = "chunk long, doc_id long, start int, strings int, anchor long, run long"
+RUNS = "chunk long, row int, start int, strings int, anchor long, run long"
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 SCHEMA = "doc_id long, n_bytes long, n_removed long, spans array<struct<start:int,end:int>>, kept binary"
 
@@ -86,7 +88,8 @@ def _shard_spans(contents: list[bytes], copies: np.ndarray, length: int) -> list
     return out
 
 
-def without_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text",
+                           carried: Sequence[str] = ()) -> DataFrame:
     """Drop each byte inside a string of ``length`` bytes that also starts elsewhere.
 
     Texts are compared as UTF-8; elsewhere means in another document or at
@@ -95,13 +98,14 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str =
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` (bytes,
     end exclusive) and the bytes ``kept``. A cut may split a character, so
-    ``kept`` is binary. Null counts as empty. Ids are distinct and not null.
-    Other columns of ``docs`` are ignored.
+    ``kept`` is binary. Null counts as empty. Every row is a document of its
+    own, also where ids are null or repeat. Columns named in ``carried`` come
+    back in a struct of that name; all others are ignored.
     """
-    docs, ranges = exchange.chunked(docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")), "doc_id")
+    docs, ranges = exchange.chunked(docs, id_column, text_column, *([F.struct(*carried).alias("carried")] if carried else []))
 
     def chunk_runs(table: pa.Table):
-        table = table.sort_by("doc_id").combine_chunks()
+        table = exchange.in_order(table).combine_chunks()
         done, out = 0, []
         for piece in pieces(table, "text", 1 << 18):
             text, *rest = anchored_runs(piece.column("text"), length)
@@ -122,15 +126,13 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str =
         table, (text, start, strings, anchor, run, _) = chunk_runs(table)
         distinct, back = np.unique(anchor, return_inverse=True)
         keep = exchange.answers_for(distinct, found, ranges)[back].astype(bool)
-        ids = table.column("doc_id").to_numpy()[text[keep]]
-        return pa.table({"chunk": np.full(len(ids), key[0].as_py()), "doc_id": ids, "start": start[keep].astype(np.int32),
+        row = text[keep].astype(np.int32)
+        return pa.table({"chunk": np.full(len(row), key[0].as_py()), "row": row, "start": start[keep].astype(np.int32),
                          "strings": strings[keep].astype(np.int32), "anchor": anchor[keep].view(np.int64), "run": run[keep].view(np.int64)})
 
     def contents(key, table, wanted):
-        table = table.sort_by("doc_id")
-        data, at = text_bytes(table.column("text"))
-        row = np.searchsorted(table.column("doc_id").to_numpy(), wanted.column("doc_id").to_numpy())
-        begin = at[row] + wanted.column("start").to_numpy()
+        data, at = text_bytes(exchange.in_order(table).column("text"))
+        begin = at[wanted.column("row").to_numpy()] + wanted.column("start").to_numpy()
         end = begin + wanted.column("strings").to_numpy() + length - 1
         whole = data.tobytes()
         return pa.table({**{c: wanted.column(c) for c in ("anchor", "run", "copies")},
@@ -163,23 +165,27 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str =
                                            pa.array([[{"start": int(a), "end": int(b)} for a, b in zip(*s, strict=True)] for s in spans], SPANS)], ["anchor", "run", "found"])
 
     def remove(key, table, spans):
-        table = table.sort_by("doc_id")
+        table = exchange.in_order(table)
         data, at = text_bytes(table.column("text"))
-        row = np.searchsorted(table.column("doc_id").to_numpy(), spans.column("doc_id").to_numpy())
+        row = spans.column("row").to_numpy()
         gone = covered(at[row] + spans.column("from").to_numpy(), at[row] + spans.column("upto").to_numpy(), len(data))
         gone_runs = [runs(gone[a:b]) for a, b in zip(at, at[1:])]
         total = np.concatenate([[0], np.cumsum(~gone)])[at]
         kept = data[~gone].tobytes()
         return pa.table({"doc_id": table.column("doc_id"), "n_bytes": np.diff(at), "n_removed": np.diff(at) - np.diff(total),
                          "spans": pa.array([[{"start": int(a), "end": int(b)} for a, b in zip(*r, strict=True)] for r in gone_runs], SPANS),
-                         "kept": pa.array([kept[a:b] for a, b in zip(total, total[1:])], pa.binary())})
+                         "kept": pa.array([kept[a:b] for a, b in zip(total, total[1:])], pa.binary()),
+                         **({"carried": table.column("carried")} if carried else {})})
 
     found = exchange.looked_up(docs, ranges, entries, occurs_again)
     again = docs.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(candidates, RUNS)
-    distinct = again.groupBy("anchor", "run").agg(F.min(F.struct("chunk", "doc_id", "start", "strings")).alias("one"), F.count("*").alias("copies"))
+    distinct = again.groupBy("anchor", "run").agg(F.min(F.struct("chunk", "row", "start", "strings")).alias("one"), F.count("*").alias("copies"))
     texts = docs.groupBy("chunk").cogroup(distinct.select("anchor", "run", "copies", "one.*").groupBy("chunk")).applyInArrow(
         contents, "anchor long, run long, copies long, content binary")
     shards = texts.repartition("anchor").sortWithinPartitions("anchor", "run").mapInArrow(compare, "anchor long, run long, found array<struct<start:int,end:int>>")
-    spans = again.join(shards, ["anchor", "run"]).select("chunk", "doc_id", "start", F.explode("found").alias("s"))
-    spans = spans.select("chunk", "doc_id", (F.col("start") + F.col("s.start")).alias("from"), (F.col("start") + F.col("s.end") + (length - 1)).alias("upto"))
-    return docs.groupBy("chunk").cogroup(spans.groupBy("chunk")).applyInArrow(remove, SCHEMA)
+    spans = again.join(shards, ["anchor", "run"]).select("chunk", "row", "start", F.explode("found").alias("s"))
+    spans = spans.select("chunk", "row", (F.col("start") + F.col("s.start")).alias("from"), (F.col("start") + F.col("s.end") + (length - 1)).alias("upto"))
+    schema = StructType.fromDDL(SCHEMA)
+    if carried:
+        schema = schema.add("carried", docs.schema["carried"].dataType)
+    return docs.groupBy("chunk").cogroup(spans.groupBy("chunk")).applyInArrow(remove, schema)

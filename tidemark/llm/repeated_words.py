@@ -24,13 +24,15 @@ def without_repeated_words(docs: DataFrame, window: int = 20, id_column: str = "
 
     Returns ``doc_id``, the number of words, how many were removed, the removed
     ``spans`` (numbers of words, end exclusive) and the ``kept`` words joined by
-    one blank. A null or empty text has no words and keeps an empty text. Ids
-    are distinct and not null. Other columns of ``docs`` are ignored.
+    one blank. A null or empty text has no words and keeps an empty text. Rows
+    with the same id are parts of one document, in the order of their texts; a
+    row without an id comes after those with one. Other columns of ``docs`` are
+    ignored.
     """
-    docs, ranges = exchange.chunked(docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")), "doc_id")
+    docs, ranges = exchange.chunked(docs, id_column, text_column)
 
     def windows(table: pa.Table):
-        table = table.sort_by("doc_id")
+        table = exchange.in_order(table)
         words = Words(table.column("text"))
         hashes, text, begin = words.windows(window)
         distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
@@ -38,7 +40,7 @@ def without_repeated_words(docs: DataFrame, window: int = 20, id_column: str = "
 
     def entries(table: pa.Table):
         table, _, text, _, distinct, first, _ = windows(table)
-        return distinct, table.column("doc_id").to_numpy()[text[first]]
+        return distinct, table.column("key").to_numpy()[text[first]]
 
     def is_later(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
         starts = exchange.first_of_equal(hashes)

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Payload that one task writes, and compressed size at which it begins another file.
@@ -28,11 +28,11 @@ def _urn(page_id: int) -> str:
     return f"<urn:page:{page_id}>"
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC 1.1 record as a gzip member; a revisit has the headers of the page, but not its payload."""
     digest = hashlib.sha1(payload).hexdigest()
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    headers = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_urn(page_id)}", f"WARC-Date: {date}"]
+    headers = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_urn(page_id) if page_id is not None else f'<urn:sha1:{digest}>'}", f"WARC-Date: {date}"]
     if url is not None:
         headers.append("WARC-Target-URI: " + url.replace("\r", "%0D").replace("\n", "%0A"))
     if refers_to is None:
@@ -44,32 +44,36 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
     return gzip.compress("\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 6, mtime=0)
 
 
-def _cuts(pages: DataFrame) -> tuple[int, int, list[int]]:
-    """The id range in equal steps, and the steps at which a new shard begins.
+def _cuts(pages: DataFrame) -> tuple[Column, list[int]]:
+    """The step of the id range that each page is in, and the steps at which a new shard begins.
 
-    Depends on the pages only, unlike the sampled bounds of a range partition,
+    A page without an id gets a step that follows from its content. Depends on the pages only, unlike the sampled bounds of a range partition,
     so the same pages always give the same files.
     """
     low, high, size = pages.agg(F.min("page_id"), F.max("page_id"), F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 300)).first()
     if low is None:
-        return 0, 1, []
-    shards = math.ceil(size / SHARD_BYTES)
+        low, high = 0, 1 << 20
+    shards = max(1, math.ceil((size or 0) / SHARD_BYTES))
     step = max(1, (high - low) // (shards * 50) + 1)
+    place = F.coalesce(F.col("page_id") - low, F.pmod(F.xxhash64("url", "html"), F.lit(high - low + 1)))
+    at = F.floor(place / step).cast("long")
     filled, cuts = 0, []
-    sizes = pages.groupBy(F.floor((F.col("page_id") - low) / step).cast("long").alias("at")).agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 300).alias("size"))
-    for at, size in sizes.orderBy("at").toLocalIterator():
+    sizes = pages.groupBy(at.alias("at")).agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 300).alias("size"))
+    for first, size in sizes.orderBy("at").toLocalIterator():
         if filled and filled + size > SHARD_BYTES:
-            cuts.append(at)
+            cuts.append(first)
             filled = 0
         filled += size
-    return low, step, cuts
+    return at, cuts
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Write a record for every page to ``folder``; returns the manifest.
 
-    ``pages`` has ``page_id`` (distinct, not null), ``url`` and ``html``; null
-    html is an empty payload. Records are sorted by id. Of pages with equal
+    ``pages`` has ``page_id``, ``url`` and ``html``; null html is an empty
+    payload. Records are sorted by id. A repeated row gets a record each time; a
+    page without an id is always a response, and no other page refers to it.
+    Of pages with equal
     payloads of at least ``SHARED_BYTES``, the one with the largest id is a
     response, and the others revisit it. Every record has the given ``date``.
 
@@ -81,33 +85,36 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     large = pages.filter(F.octet_length("html") >= SHARED_BYTES).select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest"))
     last = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    revisits = large.join(last, "digest").filter("page_id <> refers_to").select("page_id", "refers_to")
-    low, step, cuts = _cuts(pages)
+    revisits = large.join(last, "digest").filter("page_id <> refers_to").select("page_id", "refers_to", F.col("digest").alias("url"))
+    at, cuts = _cuts(pages)
 
     @F.pandas_udf("int")
-    def shard(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(np.array(cuts, np.int64), (ids - low) // step, "right").astype(np.int32))
+    def shard(steps: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(np.array(cuts, np.int64), steps, "right").astype(np.int32))
 
     def write(batches):
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base, recursive=True)
-        now, refers_to, out = None, {}, None
+        now, last, refers_to, out = None, None, {}, None
         for batch in batches:
             for page_id, number, url, html, target in zip(*(batch.column(c).to_pylist() for c in ("page_id", "shard", "url", "html", "refers_to")), strict=True):
                 if target is not None:
-                    refers_to = {page_id: target}  # comes just before its page
+                    refers_to = {**(refers_to if page_id == last else {}), url: target}  # by digest, just before the page
+                    last = page_id
                     continue
+                payload = (html or "").encode()
+                target = refers_to.get(hashlib.sha1(payload).hexdigest()) if page_id == last and refers_to else None
                 if out and (number != now or out.size >= FILE_BYTES):
                     yield out.done()
                     out = _File(store, base, number, out.roll + 1 if number == now else 0)
                 out, now = out or _File(store, base, number, 0), number
-                out.add(record(page_id, url, (html or "").encode(), refers_to.get(page_id), date))
+                out.add(record(page_id, url, payload, target, date))
         if out:
             yield out.done()
 
-    rows = pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits.withColumns({"url": F.lit(None).cast("string"), "html": F.lit(None).cast("string")}))
-    rows = rows.withColumn("shard", shard("page_id")).repartitionById(len(cuts) + 1, F.col("shard"))
-    written = rows.sortWithinPartitions("shard", "page_id", F.col("refers_to").asc_nulls_last()).mapInArrow(write, MANIFEST)
+    rows = pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits.withColumn("html", F.lit(None).cast("string")))
+    rows = rows.withColumn("shard", shard(at)).repartitionById(len(cuts) + 1, F.col("shard"))
+    written = rows.sortWithinPartitions("shard", "page_id", F.col("refers_to").asc_nulls_last(), "url", "html").mapInArrow(write, MANIFEST)
     written.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
@@ -154,7 +161,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``refers_to`` is the page that has it. Damaged payloads raise an error.
     """
     def number(urn: str | None) -> int | None:
-        return int(urn.removeprefix("<urn:page:").removesuffix(">")) if urn else None
+        return int(urn[len("<urn:page:") : -1]) if urn and urn.startswith("<urn:page:") else None
 
     def read(batches):
         store, base = fs.FileSystem.from_uri(folder)
