@@ -53,6 +53,15 @@ def test_jdbc_append_round_trip(spark):
     assert back == [(1, None, "unpaid"), (2, 5, "paid")]
 
 
+def test_jdbc_reads_in_ranges(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    df = spark.range(40).select(F.when(F.col("id") > 2, F.col("id")).alias("n"), "id")
+    jdbc.append_rows(df, url, "NUMBERS")
+    back = jdbc.read_rows(spark, url, "NUMBERS", split_by="n", bounds=(10, 30), connections=4)
+    assert sorted(r.id for r in back.collect()) == list(range(40))
+    assert back.select(F.spark_partition_id()).distinct().count() == 4
+
+
 def test_labelled_lines(spark):
     d = os.path.join(tempfile.mkdtemp(prefix="tidemark-txt-"), "out")
     df = spark.createDataFrame([("a",), ("b",)], "body string")
