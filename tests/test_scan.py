@@ -86,3 +86,12 @@ def test_heavy_keys_get_narrow_buckets(spark):
     out = bucketed(df, ["k"], F.col("t"), 1 << 30, rows_per_bucket=10)
     per = {r.k: r.n for r in out.groupBy("k").agg(F.countDistinct(BUCKET).alias("n")).collect()}
     assert per["cold"] == 1 and per["hot"] >= 9
+
+
+def test_a_stray_time_does_not_widen_the_buckets_of_a_busy_key(spark):
+    from tidemark.operators.scan import BUCKET, bucketed
+
+    day = 86_400
+    rows = [("hot", i) for i in range(1000)] + [("hot", day * 365 * 70)]
+    out = bucketed(spark.createDataFrame(rows, "k string, t long"), ["k"], F.col("t"), day, rows_per_bucket=10)
+    assert max(r["count"] for r in out.groupBy(BUCKET).count().collect()) <= 11

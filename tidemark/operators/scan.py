@@ -31,7 +31,7 @@ KEY = "_scan_key"
 BUCKET = "_scan_bucket"
 
 # Default bucket widths: a million arrival offsets, or one day of event time;
-# by time, keys with more than TIME_BUCKET_ROWS rows get narrower buckets.
+# by time, buckets with more than TIME_BUCKET_ROWS rows are split further.
 SEQ_BUCKET = 1 << 20
 TIME_BUCKET_US = 86_400 * 1_000_000
 TIME_BUCKET_ROWS = 1 << 20
@@ -41,18 +41,18 @@ def _key_col(keys: Sequence[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
 
 
-def heavy_key_widths(df: DataFrame, bucket_on: Column, width: int, rows_per_bucket: int) -> DataFrame:
-    """Narrower bucket widths for keys with more than ``rows_per_bucket`` rows.
+def heavy_bucket_widths(df: DataFrame, width: int, rows_per_bucket: int) -> DataFrame:
+    """Narrower widths for buckets with more than ``rows_per_bucket`` rows.
 
-    A count per key (combined map-side) finds the heavy keys; each gets the
-    width that spreads its rows over buckets of about ``rows_per_bucket``
-    rows, assuming they are spread over its range of ``bucket_on``. At most
-    ``rows / rows_per_bucket`` keys qualify, which bounds the table's size."""
-    stats = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"), F.min(bucket_on).alias("_lo"),
-                                F.max(bucket_on).alias("_hi"))
+    A count per key and bucket (combined map-side) finds them; each gets the
+    width that spreads its rows over parts of about ``rows_per_bucket`` rows,
+    going by the part of the bucket that they cover. A single value far from
+    all others has its own bucket and changes no other's width. At most
+    ``rows / rows_per_bucket`` buckets qualify."""
+    stats = df.groupBy(KEY, BUCKET).agg(F.count(F.lit(1)).alias("_n"), F.min("_bv").alias("_lo"), F.max("_bv").alias("_hi"))
     span = F.col("_hi") - F.col("_lo") + 1
     narrow = F.greatest(F.lit(1), F.least(F.lit(width), F.ceil(span * rows_per_bucket / F.col("_n")).cast("long")))
-    return stats.where(F.col("_n") > rows_per_bucket).select(KEY, narrow.alias("_width"))
+    return stats.where(F.col("_n") > rows_per_bucket).select(KEY, BUCKET, narrow.alias("_width"))
 
 
 def bucketed(df: DataFrame, keys: Sequence[str], bucket_on: Column, width: int,
@@ -60,18 +60,17 @@ def bucketed(df: DataFrame, keys: Sequence[str], bucket_on: Column, width: int,
     """Add the scan key and bucket, hash-partition by them, and optionally drop
     replays (rows equal in ``dedup_on``, which always share key and bucket).
 
-    With ``rows_per_bucket``, heavy keys get narrower buckets (see
-    ``heavy_key_widths``); use it when the bucket value is a time, where a
+    With ``rows_per_bucket``, full buckets are split further (see
+    ``heavy_bucket_widths``); use it when the bucket value is a time, where a
     fixed width does not bound the rows of a busy key. A range of ``seq``
     needs none: ``width`` distinct offsets hold at most ``width`` rows."""
     out = df.withColumn(KEY, _key_col(keys)).withColumn("_bv", bucket_on.cast("long"))
+    out = out.withColumn(BUCKET, floor_to(F.col("_bv"), width))
     if rows_per_bucket:
-        widths = heavy_key_widths(out, F.col("_bv"), width, rows_per_bucket)
-        out = out.join(widths, KEY, "left")
-        w = F.coalesce(F.col("_width"), F.lit(width))
-        out = out.withColumn(BUCKET, F.col("_bv") - F.pmod(F.col("_bv"), w)).drop("_width")
-    else:
-        out = out.withColumn(BUCKET, floor_to(F.col("_bv"), width))
+        out = out.join(heavy_bucket_widths(out, width, rows_per_bucket), [KEY, BUCKET], "left")
+        inside = F.col("_bv") - F.col(BUCKET)
+        part = F.coalesce(inside - F.pmod(inside, F.col("_width")), F.lit(0))
+        out = out.withColumn(BUCKET, F.col(BUCKET) + part).drop("_width")
     out = out.drop("_bv").repartition(KEY, BUCKET)
     if dedup_on:
         w = Window.partitionBy(KEY, BUCKET, *dedup_on).orderBy(*dedup_on)

@@ -78,13 +78,16 @@ def _fold(agg: Aggregator, acc: Any, values: pd.Series) -> Any:
 
 
 def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: Duration, value: str,
-                     agg: Aggregator, result_type: str, result: str = "result") -> DataFrame:
+                     agg: Aggregator, result_type: str, result: str = "result",
+                     open_groups: int = 100_000) -> DataFrame:
     """``agg`` over ``value`` per key and tumbling event-time window of ``size``;
     returns keys, window_start, window_end and ``result``.
 
     Each task folds its rows into one accumulator per group (map-side
     combine); only the serialized accumulators are shuffled, hash-partitioned
-    by group, and every partition merges its groups in one pass.
+    by group. A task passes on what it has once ``open_groups`` groups are
+    open, and merges sorted groups one at a time, so its memory is bounded
+    however many groups there are.
     """
     size_us = micros(size)
     keys = list(keys)
@@ -93,6 +96,9 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: Duration
     key_fields = [f for f in rows.schema.fields if f.name in group_cols]
     partial_schema = T.StructType(key_fields + [T.StructField("_acc", T.BinaryType())])
 
+    def packed(accs: dict[tuple, Any]) -> pd.DataFrame:
+        return pd.DataFrame([(*k, pickle.dumps(a)) for k, a in accs.items()], columns=[*group_cols, "_acc"])
+
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
         for b in batches:
@@ -100,23 +106,33 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: Duration
                 k = k if isinstance(k, tuple) else (k,)
                 acc = accs.get(k)
                 accs[k] = _fold(agg, agg.create() if acc is None else acc, vals)
+            if len(accs) >= open_groups:
+                yield packed(accs)
+                accs = {}
         if accs:
-            yield pd.DataFrame([(*k, pickle.dumps(a)) for k, a in accs.items()], columns=[*group_cols, "_acc"])
+            yield packed(accs)
 
     out_schema = T.StructType(key_fields + [T.StructField(result, T._parse_datatype_string(result_type))])
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict[tuple, Any] = {}
+        group, acc = None, None
         for b in batches:
+            ended = []
             for row in b.itertuples(index=False):
-                k = tuple(row[:-1])
-                a = pickle.loads(row[-1])
-                accs[k] = a if k not in accs else agg.merge(accs[k], a)
-        if accs:
-            yield pd.DataFrame([(*k, agg.result(a)) for k, a in accs.items()], columns=[*group_cols, result])
+                k, a = tuple(None if pd.isna(v) else v for v in row[:-1]), pickle.loads(row[-1])
+                if k == group:
+                    acc = agg.merge(acc, a)
+                    continue
+                if group is not None:
+                    ended.append((*group, agg.result(acc)))
+                group, acc = k, a
+            if ended:
+                yield pd.DataFrame(ended, columns=[*group_cols, result])
+        if group is not None:
+            yield pd.DataFrame([(*group, agg.result(acc))], columns=[*group_cols, result])
 
     partials = rows.mapInPandas(fold, partial_schema)
-    merged = partials.repartition(*group_cols).mapInPandas(merge, out_schema)
+    merged = partials.repartition(*group_cols).sortWithinPartitions(*group_cols).mapInPandas(merge, out_schema)
     return merged.select(*keys, F.timestamp_micros("_ws").alias("window_start"),
                          F.timestamp_micros(F.col("_ws") + F.lit(size_us)).alias("window_end"), result)
 

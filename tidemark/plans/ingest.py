@@ -1,6 +1,6 @@
 """Ingest jobs: validate raw logs, quarantine bad rows with a reason and write
-clean, replay-free tables. Writes overwrite their target, so a re-run leaves
-each record once."""
+clean, replay-free tables. A target that exists is an error unless the caller
+asks to overwrite it, so a re-run leaves each record once."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import seconds_to_ts, utc_day
 from tidemark.operators.dedup import drop_replays
+from tidemark.sinks.tables import write_days
 from tidemark.sources.tables import read_log
 
 # Shop behaviours accepted as written (no trimming or case folding).
@@ -37,7 +38,7 @@ def behavior_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_behavior_log(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> None:
     """Clean rows partitioned by day; invalid rows to the quarantine table."""
-    ingest_behavior_log(spark, folder).write.mode(mode).partitionBy("day").parquet(f"{out}/behavior")
+    write_days(ingest_behavior_log(spark, folder), f"{out}/behavior", mode)
     behavior_quarantine(spark, folder).write.mode(mode).parquet(f"{out}/quarantine")
 
 

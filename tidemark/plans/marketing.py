@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import millis_to_ts, utc_day
 from tidemark.operators.dedup import drop_identical
 from tidemark.operators.windows import sliding_counts
+from tidemark.sinks.tables import write_days
 from tidemark.sources.tables import read_log
 
 # Behaviours the app reports; anything else is quarantined by the ingest job.
@@ -43,7 +44,7 @@ def marketing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_marketing_log(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> None:
-    ingest_marketing_log(spark, folder).write.mode(mode).partitionBy("day").parquet(f"{out}/events")
+    write_days(ingest_marketing_log(spark, folder), f"{out}/events", mode)
     marketing_quarantine(spark, folder).write.mode(mode).parquet(f"{out}/quarantine")
 
 

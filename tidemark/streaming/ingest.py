@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.time import millis_to_ts, seconds_to_ts
 from tidemark.sources.access_log import malformed_lines, parse_access_lines, requests
-from tidemark.streaming.io import committed_attempts, start_batches, start_files, write_batch
+from tidemark.streaming.io import read_batches, start_batches, start_files, write_batch
 
 
 def sensor_readings(stream: DataFrame, *, replay_horizon: str = "10 minutes") -> DataFrame:
@@ -43,75 +43,41 @@ def start_access_log_ingest(lines: DataFrame, out: str, checkpoint: str) -> Stre
     return start_batches(lines, handle, checkpoint)
 
 
-# --- current order state, merged batch by batch ----------------------------------
+# --- current order state, merged when it is read ---------------------------------
 
-STATE_COLS = ["order_id", "created_ts", "paid_ts", "pay_seq", "pay_tx_id", "seqs", "last_seq"]
 
-
-def order_partials(events: DataFrame) -> DataFrame:
-    """Per order, mergeable facts of a batch of order events."""
+def order_facts(events: DataFrame) -> DataFrame:
+    """What each event of a batch adds to its order."""
     ts = seconds_to_ts("ts")
-    return events.groupBy("order_id").agg(
-        F.min(F.when(F.col("event_type") == "create", ts)).alias("created_ts"),
-        F.min_by(F.struct(ts.alias("t"), F.col("seq").alias("s"), F.col("tx_id").alias("x")),
-                 F.when(F.col("event_type") == "pay", F.struct(ts, F.col("seq")))).alias("_pay"),
-        F.array_distinct(F.collect_list("seq")).alias("seqs"),
-        F.max("seq").alias("last_seq"),
-    ).select("order_id", "created_ts", F.col("_pay.t").alias("paid_ts"), F.col("_pay.s").alias("pay_seq"),
-             F.col("_pay.x").alias("pay_tx_id"), "seqs", "last_seq")
-
-
-def merge_orders(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch's partials into the order state (full outer join on
-    order_id); re-merging the same events changes nothing."""
-    new = order_partials(batch)
-    if state is None:
-        return new.select(*STATE_COLS)
-    s, n = state.alias("s"), new.alias("n")
-    earlier_pay = (F.col("n.paid_ts").isNotNull() & (
-        F.col("s.paid_ts").isNull() | (F.col("n.paid_ts") < F.col("s.paid_ts"))
-        | ((F.col("n.paid_ts") == F.col("s.paid_ts")) & (F.col("n.pay_seq") < F.col("s.pay_seq")))))
-    return s.join(n, "order_id", "full_outer").select(
-        "order_id",
-        F.least("s.created_ts", "n.created_ts").alias("created_ts"),
-        F.when(earlier_pay, F.col("n.paid_ts")).otherwise(F.col("s.paid_ts")).alias("paid_ts"),
-        F.when(earlier_pay, F.col("n.pay_seq")).otherwise(F.col("s.pay_seq")).alias("pay_seq"),
-        F.when(earlier_pay, F.col("n.pay_tx_id")).otherwise(F.col("s.pay_tx_id")).alias("pay_tx_id"),
-        F.array_distinct(F.concat(F.coalesce("s.seqs", F.array().cast("array<bigint>")),
-                                  F.coalesce("n.seqs", F.array().cast("array<bigint>")))).alias("seqs"),
-        F.greatest("s.last_seq", "n.last_seq").alias("last_seq"))
-
-
-def order_table(state: DataFrame) -> DataFrame:
-    """The published view of the order state."""
-    return state.select("order_id", "created_ts", "paid_ts", "pay_tx_id",
-                        F.size("seqs").cast("long").alias("events"), "last_seq")
-
-
-def start_order_upsert(spark: SparkSession, events: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Merge every micro-batch of order events into the order table at
-    ``table``. Each batch writes a new version (its batch id) from the newest
-    committed earlier version, so a re-run batch yields the same version and
-    a restart resumes from the last committed batch."""
+    return events.select(
+        "order_id", "seq", F.when(F.col("event_type") == "create", ts).alias("created_ts"),
+        F.when(F.col("event_type") == "pay", F.struct(ts.alias("ts"), F.col("seq"), F.col("tx_id"))).alias("pay"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, table, below=batch_id)
-        state = spark.read.parquet(prev) if prev else None
-        write_batch(merge_orders(state, batch), table, batch_id)
 
-    return start_batches(events, handle, checkpoint)
+def order_table(facts: DataFrame) -> DataFrame:
+    """One row per order: its creation, its first payment and its distinct events."""
+    orders = facts.groupBy("order_id").agg(
+        F.min("created_ts").alias("created_ts"), F.min("pay").alias("pay"),
+        F.count_distinct("seq").alias("events"), F.max("seq").alias("last_seq"))
+    return orders.select("order_id", "created_ts", F.col("pay.ts").alias("paid_ts"),
+                         F.col("pay.tx_id").alias("pay_tx_id"), "events", "last_seq")
+
 
+def start_order_upsert(events: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Add every micro-batch of order events to the order table at ``table``.
 
-def latest_version(spark: SparkSession, table: str, below: int | None = None) -> str | None:
-    """Path of the newest committed version of the versioned order table
-    (each batch id is a version; a re-run batch adds an attempt that readers
-    ignore once one is committed)."""
-    versions = committed_attempts(spark, table, below=below)
-    return versions[max(versions)] if versions else None
+    A batch writes its own facts only, so its cost does not grow with the
+    table; ``read_order_table`` merges them. Events delivered again, also
+    after a restart, change nothing."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(order_facts(batch), table, batch_id)
+
+    return start_batches(events, handle, checkpoint)
 
 
 def read_order_table(spark: SparkSession, table: str) -> DataFrame:
-    return order_table(spark.read.parquet(latest_version(spark, table)))
+    return order_table(read_batches(spark, table))
 
 
 def start_threshold_branches(stream: DataFrame, out: str, checkpoint: str, *, threshold: int = 5,

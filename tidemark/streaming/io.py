@@ -13,9 +13,10 @@ from tidemark import schemas
 from tidemark.session import use_utc
 
 
-def stream_log(spark: SparkSession, folder: str, name: str, *, files_per_batch: int | None = 1) -> DataFrame:
+def stream_log(spark: SparkSession, folder: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
     """A log table delivered as Parquet files into ``folder``, read as a stream
-    under the log's declared schema, oldest file first."""
+    under the log's declared schema. A micro-batch takes all files that have
+    arrived, or the oldest ``files_per_batch``."""
     use_utc(spark)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
@@ -54,9 +55,8 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_attempts(spark: SparkSession, out: str, below: int | None = None) -> dict[int, str]:
-    """Per batch id under ``out`` (optionally only ids below ``below``), the
-    path of its first committed attempt (one with a ``_SUCCESS`` marker)."""
+def committed_attempts(spark: SparkSession, out: str) -> dict[int, str]:
+    """Per batch id under ``out``, the path of its first committed attempt (one with a ``_SUCCESS`` marker)."""
     jvm, root, fs = _fs(spark, out)
     found: dict[int, str] = {}
     if not fs.exists(root):
@@ -66,8 +66,6 @@ def committed_attempts(spark: SparkSession, out: str, below: int | None = None)
         if not name.startswith("batch="):
             continue
         bid = int(name[len("batch="):])
-        if below is not None and bid >= below:
-            continue
         attempts = sorted(a.getPath().toString() for a in fs.listStatus(b.getPath())
                           if a.getPath().getName().startswith("attempt=")
                           and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))

@@ -1,0 +1,24 @@
+"""Joins of two live streams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions.time import seconds_to_ts
+
+
+def payments_with_receipts(orders: DataFrame, receipts: DataFrame, *, lower_s: int = -300, upper_s: int = 300,
+                           delay: str = "1 hour") -> DataFrame:
+    """Every payment with every receipt of its transaction whose time lies
+    within [pay + lower_s, pay + upper_s], as soon as both have arrived.
+
+    Either side may come up to ``delay`` out of order; state older than that
+    and the interval is cleared. Replayed payments count once."""
+    pays = (orders.where("tx_id <> ''").select("tx_id", "order_id", F.col("seq").alias("order_seq"), seconds_to_ts("ts").alias("pay_ts"))
+            .withWatermark("pay_ts", delay).dropDuplicatesWithinWatermark(["order_seq"]))
+    recs = receipts.select(F.col("tx_id").alias("_tx"), F.col("seq").alias("receipt_seq"), seconds_to_ts("ts").alias("receipt_ts"),
+                           "pay_channel").withWatermark("receipt_ts", delay)
+    near = F.expr(f"receipt_ts >= pay_ts + INTERVAL {lower_s} SECONDS AND receipt_ts <= pay_ts + INTERVAL {upper_s} SECONDS")
+    return pays.join(recs, (F.col("tx_id") == F.col("_tx")) & near).select(
+        "tx_id", "order_id", "order_seq", "pay_ts", "receipt_seq", "receipt_ts", "pay_channel")
