@@ -43,6 +43,19 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, rows_per_chunk):
     assert all(r.kept == (r.doc_id == r.group_id) for r in got)
 
 
+def groups_in_one_bucket(spark, monkeypatch, rows: list) -> dict:
+    monkeypatch.setattr(near_text, "samples", lambda hashes, weights, starts: np.zeros((len(starts), near_text.BANDS * near_text.ROWS), np.uint64))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    return {r.doc_id: r.group_id for r in near_text.near_duplicates(docs).collect()}
+
+
+@pytest.mark.parametrize("block", [2_000_000, 5000])
+def test_copies_behind_others_in_their_bucket(spark, monkeypatch, block):
+    monkeypatch.setattr(near_text, "BLOCK_BYTES", block)
+    a, b, c, d = ([f"{name}{i}" for i in range(100)] for name in "abcd")
+    assert groups_in_one_bucket(spark, monkeypatch, [a + b, b + c, c + a, d, [*d[:99], "other"]]) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
+
+
 def test_samples_agree_as_often_as_sets_do():
     rng = np.random.default_rng(1)
     shared, left, right = (rng.integers(0, 2**44, n, dtype=np.uint64) for n in (6000, 1000, 1000))

@@ -18,6 +18,9 @@ BANDS, ROWS = 10, 3
 #: undamped inverse frequency, the text that a large group of copies shares
 #: would weigh so little that a few changed words outweigh it.
 DAMPING = 0.1
+#: Size of the blocks in which the members of a bucket are compared, and what a
+#: document counts for in it besides its shingles.
+BLOCK_BYTES, DOCUMENT_BYTES = 2_000_000, 2000
 
 _RANDOM = np.random.Generator(np.random.PCG64(11))
 _R = _RANDOM.gamma(2, 1, 1 << 16).astype(np.float32)
@@ -67,6 +70,77 @@ def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(packed, "<u4", n), np.frombuffer(packed, "<u2", n, 4 * n)
 
 
+def possible_pairs(sets: list[bytes], similarity: float) -> np.ndarray:
+    """A matrix that is true for all pairs of packed sets that can be as similar as that.
+
+    All shingles are put in one order, rare ones first. What comes in a set
+    before the first shingle that it shares with a similar one is worth
+    ``1 - similarity`` of its weight at most, so only shingles up to there are
+    looked up. Each pair stands on one side of the diagonal only.
+    """
+    hashes, weights = (np.concatenate(x) for x in zip(*map(_unpacked, sets), strict=True))
+    lengths = np.array([len(s) // 6 for s in sets])
+    owner = np.repeat(np.arange(len(sets)), lengths)
+    _, shingle, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    order = np.lexsort((shingle, count[shingle], owner))
+    passed = np.concatenate([[0], np.cumsum(weights[order], dtype=np.int64)])
+    starts = np.cumsum(lengths) - lengths
+    before = passed[:-1] - passed[starts][owner]
+    total = (passed[starts + lengths] - passed[starts])[owner]
+    lead = order[(before <= (1 - similarity + 1e-6) * total) & (count[shingle[order]] > 1)]
+    lead = lead[np.argsort(shingle[lead], kind="stable")]
+    shingle, owner = shingle[lead], owner[lead]
+    possible, at, step = np.zeros((len(sets), len(sets)), bool), np.arange(len(lead)), 1
+    while len(at := at[at + step < len(lead)]) and len(at := at[shingle[at] == shingle[at + step]]):
+        possible[owner[at], owner[at + step]] = True
+        step += 1
+    return possible
+
+
+def _rest(state: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between members of a bucket that are in different groups.
+
+    A group larger than a block has blocks of its own, which are not compared
+    with each other; the smaller groups of a bucket share blocks.
+    """
+    mixed_buckets = state.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
+    state = materialize(state.join(mixed_buckets, "band").join(sets, "doc_id").select("band", "group", "doc_id", "shingles"))
+    sizes = state.groupBy("band", "group").agg(F.sum(F.length("shingles") + DOCUMENT_BYTES).alias("bytes")).withColumn("parts", F.floor(F.col("bytes") / BLOCK_BYTES))
+    blocks = sizes.groupBy("band").agg(F.ceil(F.sum(F.when(F.col("parts") == 0, F.col("bytes")).otherwise(0)) / BLOCK_BYTES).alias("common"),
+                                       F.collect_list(F.when(F.col("parts") > 0, F.struct("group", "parts"))).alias("large"))
+    numbered = lambda owner, n: F.transform(F.filter(F.sequence(F.lit(0).cast("long"), n), lambda x: x < n), lambda x: F.struct(owner.alias("owner"), x.alias("part")))
+    blocks = blocks.select("band", "common", F.concat(numbered(F.lit(None).cast("long"), F.col("common")), F.flatten(F.transform("large", lambda g: numbered(g["group"], g["parts"])))).alias("blocks"))
+    owner = F.when(F.col("parts") > 0, F.col("group"))
+    part = F.pmod(F.xxhash64("doc_id"), F.when(F.col("parts") > 0, F.col("parts")).otherwise(F.col("common")))
+    others = F.filter("blocks", lambda b: F.coalesce(b["owner"] != owner, F.lit(True)))
+    sent = (state.join(sizes.select("band", "group", "parts"), ["band", "group"]).join(blocks, "band")
+            .select("band", "group", "doc_id", "shingles", F.xxhash64(owner, part).alias("own"), F.explode(F.transform(others, lambda b: F.xxhash64(b["owner"], b["part"]))).alias("other")))
+
+    def compared(key, table):
+        ids, own = table.column("doc_id").to_numpy(), table.column("own").to_numpy()
+        texts = table.column("shingles").to_pylist()
+        names, group = np.unique(table.column("group").to_numpy(), return_inverse=True)
+        possible = possible_pairs(texts, similarity) & (group[:, None] != group)
+        if key[1] != key[2]:
+            possible &= own[:, None] != own
+        root, found = list(range(len(names))), []
+
+        def top(g):
+            while root[g] != g:
+                root[g] = g = root[root[g]]
+            return g
+
+        for i, j in np.argwhere(possible).tolist():
+            g, h = top(group[i]), top(group[j])
+            if g != h and weighted_jaccard(texts[i], texts[j]) >= similarity:
+                root[g] = h
+                found.append((i, j))
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return materialize(sent.groupBy("band", F.least("own", "other"), F.greatest("own", "other")).applyInArrow(compared, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Put every document into a group with its near copies.
 
@@ -88,8 +162,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
     compared with a centre, the one that has most company in all its buckets:
     among copies of one original, that is the original or what is closest to
     it. Where members stay apart from the centre, the next centre comes from
-    among them and is compared with all others, until no new link appears.
-    So a bucket costs a few comparisons for each member, never all pairs.
+    among them and is compared with all others, as long as that links many.
+    This unites large groups at a few comparisons for each member. Then all
+    members of a bucket that are still in different groups are compared, in
+    blocks, so every link between documents that share a bucket counts.
     """
     docs, ranges = exchange.chunked(docs, id_column, text_column)
     log_n = np.log2(max(2, docs.count()))
@@ -149,26 +225,23 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
     company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
     members = materialize(members.join(company, "doc_id").select("band", "doc_id", "company"))
     sets = distinct.select("doc_id", "shingles")
-    links = groups = done = None
+    enough = members.count() / 100
+    state, links, done = members.withColumn("group", F.col("doc_id")), None, None
     while True:
-        state = members.withColumn("group", F.col("doc_id"))
-        if groups is not None:
-            state = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
-            settled = done.join(groups, F.col("centre") == F.col("id"), "left").select("band", F.coalesce("component", "centre").alias("group")).distinct()
-            state = materialize(state.select("band", "doc_id", "company", "group"))
-            waiting = state.join(settled, ["band", "group"], "left_anti")
-        else:
-            waiting = state
-        centres = materialize(waiting.groupBy("band").agg(F.max_by(F.struct(F.col("doc_id").alias("centre"), F.col("group").alias("own")), F.struct("company", -F.col("doc_id"))).alias("c")).select("band", "c.*"))
+        waiting = state if done is None else state.join(done.join(state, ["band", "doc_id"]).select("band", "group").distinct(), ["band", "group"], "left_anti")
+        centres = materialize(waiting.groupBy("band").agg(F.max_by(F.struct("doc_id", "group"), F.struct("company", -F.col("doc_id"))).alias("c")).select("band", F.col("c.doc_id").alias("centre"), F.col("c.group").alias("own")))
         pairs = state.join(centres, "band").filter("group <> own").select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct()
         pairs = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
         new = materialize(pairs.mapInArrow(similar, "a long, b long"))
         links = new if links is None else links.union(new)
-        if groups is not None and new.isEmpty():
+        if n_new := new.count():
+            groups = components(links).toDF("doc_id", "component")
+            state = materialize(members.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id")).drop("component"))
+        if n_new <= enough:
             break
-        groups = components(links)
-        centres = centres.select("band", "centre")
+        centres = centres.select("band", F.col("centre").alias("doc_id"))
         done = centres if done is None else done.union(centres)
+    groups = components(links.union(_rest(state, sets, similarity)))
 
     grouped = same.join(groups.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("group"))
     grouped = grouped.groupBy(F.col("doc_id").alias("key")).agg(F.min("group").alias("group"))
