@@ -55,6 +55,13 @@ def test_copies_behind_others_in_their_bucket(spark, monkeypatch, block):
     a, b, c, d = ([f"{name}{i}" for i in range(100)] for name in "abcd")
     assert groups_in_one_bucket(spark, monkeypatch, [a + b, b + c, c + a, d, [*d[:99], "other"]]) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
 
+def test_groups_that_only_members_beside_the_centres_link(spark, monkeypatch):
+    versions = [[f"word{i}" for i in range(300)]]
+    for k in range(3):
+        versions.append([f"new{i}" if 30 + 90 * k <= i < 55 + 90 * k else w for i, w in enumerate(versions[-1])])
+    first, second, third, last = versions
+    assert groups_in_one_bucket(spark, monkeypatch, [first, last, second, third]) == {0: 0, 1: 0, 2: 0, 3: 0}
+
 
 def test_samples_agree_as_often_as_sets_do():
     rng = np.random.default_rng(1)
