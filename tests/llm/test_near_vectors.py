@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from tidemark.llm import near_vectors as module
 
@@ -34,5 +35,19 @@ def test_equals_all_pairs(spark, monkeypatch):
         assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {i: (len(links[i]), lowest[i], lowest[i] == i) for i in links}
 
 
+def test_finds_links_in_a_large_crowded_label(spark):
+    rng = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    others = unit(np.sqrt(0.7) * unit(rng.standard_normal((1, 96))) + np.sqrt(0.3) * unit(rng.standard_normal((20_000, 96))))
+    asked = unit(others[:1000] + 0.19 * unit(rng.standard_normal((1000, 96))))
+    every = np.concatenate([asked, others])
+    links = (asked @ every.T >= 0.98).sum(1) - 1
+    table = pa.table({"vec_id": np.arange(len(every)), "embedding": pa.array(list(every), pa.list_(pa.float64())), "label": np.ones(len(every), np.int32)})
+    got = {r.vec_id: r.n_links for r in module.near_vectors(spark.createDataFrame(table)).filter("vec_id < 1000").collect()}
+    found = sum(min(got[i], n) for i, n in enumerate(links))
+    assert links.sum() > 900
+    assert found >= 0.995 * links.sum()
+
+
 def test_empty_table(spark):
     assert module.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []

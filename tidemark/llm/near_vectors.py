@@ -14,8 +14,13 @@ from tidemark.llm.components import components, roots
 from tidemark.llm.exchange import lasting_key
 from tidemark.session import materialize
 
-#: Bytes of random hash bits of a vector, and of those that lead in each pass.
-SKETCH_BYTES, LEAD_BYTES = 36, 3
+#: Bytes of random hash bits of a vector that are compared in each pass.
+SKETCH_BYTES = 36
+#: The fewest passes, and of the bytes that lead in one and in no other.
+PASSES, LEAD_BYTES = 12, 3
+#: The part of linked pairs that may never be neighbours, in a label whose
+#: vectors all have this cosine with each other.
+MISSED, CROWDED = 0.001, 0.7
 #: Neighbours in sorted order that a vector is compared with.
 NEIGHBOURS = 12
 #: Vectors of a group that are compared with as many others in one task.
@@ -29,7 +34,21 @@ def _numbers(column) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(lengths)])
 
 
-def _sketched(batches):
+def _plan(rows: int, cosine: float) -> tuple[int, int]:
+    """The number of passes for a label of so many rows, and the bytes that lead in each.
+
+    Two vectors of a linked pair are neighbours in a pass if they agree in as
+    many leading bits as it takes to leave few others beside them. More rows
+    take more bits, so a pass finds fewer pairs.
+    """
+    agree, others = (1 - math.acos(c) / math.pi for c in (cosine, CROWDED))
+    bits = math.log(max(1, rows / (2 * NEIGHBOURS))) / -math.log(others)
+    found = agree**bits
+    passes = PASSES if found > 1 - MISSED else math.ceil(math.log(MISSED) / math.log(1 - found))
+    return max(PASSES, passes), max(LEAD_BYTES, math.ceil(bits / 8))
+
+
+def _sketched(batches, length: int):
     planes = {}
     for batch in batches:
         values, at = _numbers(batch.column("embedding"))
@@ -40,7 +59,7 @@ def _sketched(batches):
             with np.errstate(over="ignore"):
                 good = np.isfinite(vectors).all(1) & (vectors != 0).any(1)
             if size not in planes:
-                planes[size] = np.random.Generator(np.random.PCG64(int(size))).standard_normal((size, SKETCH_BYTES * 8))
+                planes[size] = np.random.Generator(np.random.PCG64(int(size))).standard_normal((size, length * 8))
             scaled = vectors[good] / np.abs(vectors[good]).max(1, keepdims=True)
             bits = np.packbits(scaled @ planes[size] > 0, axis=1)
             rows = pa.array(rows[good])
@@ -54,7 +73,7 @@ def _most_bits(cosine: float) -> int:
     return math.ceil(n * p + 5.2 * math.sqrt(n * p * (1 - p)))
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.98, passes: int = SKETCH_BYTES // LEAD_BYTES) -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``cosine``.
 
     Takes ``vec_id``, ``embedding`` and ``label``; returns ``vec_id``,
@@ -68,18 +87,20 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, passes: int = SKETCH_
     Each vector gets a string of random-hyperplane bits. In each pass the
     vectors are sorted by these strings, led by other bits than before, and
     compared with their neighbours; what is close in any pass is united. The
-    groups found in this way are then compared in full, in blocks, with exact
-    cosines, which gives the number of links without writing pairs.
+    number of passes grows with the largest label, so that no larger part of
+    the pairs is missed there. The groups found in this way are then compared
+    in full, in blocks, with exact cosines, which gives the number of links
+    without writing pairs.
     """
     given = vectors.select(F.col("vec_id").cast("long").alias("given"), lasting_key("vec_id", "embedding", "label").alias("vec_id"), "embedding", F.col("label").cast("string"))
     vectors = given.drop("given")
     most = _most_bits(cosine)
-    sketches = vectors.filter("label IS NOT NULL AND embedding IS NOT NULL").mapInArrow(_sketched, "vec_id long, label string, size int, sketch binary")
-
-    def turned(p: int):
-        return F.concat(F.expr(f"substring(sketch, {p * LEAD_BYTES + 1}, {SKETCH_BYTES})"), F.expr(f"substring(sketch, 1, {p * LEAD_BYTES})"))
-
-    every = sketches.select("vec_id", "label", "size", F.posexplode(F.array(*[turned(p) for p in range(passes)])).alias("pass", "turned"))
+    labelled = vectors.filter("label IS NOT NULL AND embedding IS NOT NULL")
+    passes, lead = _plan(labelled.groupBy("label").count().agg(F.max("count")).first()[0] or 0, cosine)
+    sketches = labelled.mapInArrow(lambda batches: _sketched(batches, passes * lead), "vec_id long, label string, size int, sketch binary")
+    ring = sketches.withColumn("sketch", F.concat("sketch", F.expr(f"substring(sketch, 1, {SKETCH_BYTES})")))
+    turned = F.expr(f"transform(sequence(0, {passes - 1}), p -> substring(sketch, p * {lead} + 1, {SKETCH_BYTES}))")
+    every = ring.select("vec_id", "label", "size", F.posexplode(turned).alias("pass", "turned"))
     order = ["pass", "label", "size", "turned", "vec_id"]
 
     def neighbours(batches):
