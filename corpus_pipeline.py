@@ -23,6 +23,9 @@ from tidemark.llm.quality import quality_scores
 from tidemark.llm.repeated_bytes import without_repeated_bytes
 from tidemark.session import work_dir
 
+#: Repeated passages of more than 50 words are cut; these take 300 bytes or more in most texts.
+PASSAGE_BYTES = 250
+
 
 def _among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose ids are in ``chosen``."""
@@ -45,7 +48,7 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A character that a cut splits is dropped. A null text becomes an empty one.
     """
     others = [c for c in docs.columns if c != "text"]
-    cut, changed = without_repeated_bytes(docs, carried=others), F.col("n_removed") > 0
+    cut, changed = without_repeated_bytes(docs, PASSAGE_BYTES, carried=others), F.col("n_removed") > 0
     rest = F.make_valid_utf8(F.col("kept").cast("string"))
     cut = cut.withColumn("text", F.when(changed, F.regexp_replace(rest, "�", "")).otherwise(rest)).filter(~changed | (F.trim("text") != ""))
     values = {c: F.col("carried")[c] for c in others} | {"text": F.col("text")}

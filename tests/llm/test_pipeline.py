@@ -1,4 +1,5 @@
 import corpus_pipeline
+from tests.llm.rows import documents
 
 
 def test_stages_keep_columns_and_take_effect(spark, sf_small):
@@ -10,3 +11,11 @@ def test_stages_keep_columns_and_take_effect(spark, sf_small):
     assert result.select("doc_id").distinct().count() == result.count()
     left = corpus_pipeline.without_benchmark_text(result, corpus_pipeline.read(spark, sf_small, "benchmark"))
     assert left.count() == result.count()
+
+
+def test_repeated_passage_of_little_over_fifty_words_is_cut(spark, sf_small):
+    passage = " ".join(f"word{i}" for i in range(10, 62))
+    docs = documents(spark, [f"{name} begins {passage} and {name} ends" for name in ("one", "two", "three")])
+    left = corpus_pipeline.no_repeated_passages(spark, docs, sf_small).collect()
+    assert len(left) == 3
+    assert not any("word30" in r.text for r in left)
