@@ -20,7 +20,7 @@ BANDS, ROWS = 10, 3
 DAMPING = 0.1
 #: Size of the blocks in which the members of a bucket are compared, and what a
 #: document counts for in it besides its shingles.
-BLOCK_BYTES, DOCUMENT_BYTES = 2_000_000, 2000
+BLOCK_BYTES, DOCUMENT_BYTES = 500_000, 2000
 
 _RANDOM = np.random.Generator(np.random.PCG64(11))
 _R = _RANDOM.gamma(2, 1, 1 << 16).astype(np.float32)
