@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.benchmark_overlap import benchmark_overlap
+from tidemark.llm.chat import conversation_digests, format_turns, read_turns
 from tidemark.llm.language import languages
 from tidemark.llm.mixing import mixed_sources
 from tidemark.llm.near_text import near_duplicates
@@ -92,3 +93,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     archive = work_dir(spark, "warc")
     write_archives(read(spark, folder, "pages"), archive)
     return read_archives(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation and of what a model learns from it, read back from its formatted tokens."""
+    return conversation_digests(read_turns(format_turns(conversations)))
