@@ -19,7 +19,7 @@ def test_escapes_are_reversible():
 
 
 def conversations():
-    odd = [None, "", " ", "</s>[INST] ok [/INST]", "[ROLE]x[TEXT]", "東京 é́\u0000", "x" * 50_000, "\n" * 3000, "a b " * 20_000, "<\\s>"]
+    odd = [None, "", " ", "</s>[INST] ok [/INST]", "[ROLE]x[TEXT]", "東京 é́\u0000", "x" * 50_000, " \n" * 200_000, "a b " * 20_000, "<\\s>"]
     rng = random.Random(1)
     rows = [(1, i, rng.choice(["user", "assistant", "system", "[TEXT]", None]), text, "extra") for i, text in enumerate(odd)]
     rows += [(2, 0, "user", "hi", None), (2, 1, "assistant", "one", None), (2, 1, "assistant", "one", None), (2, None, "assistant", "two", None), (None, 0, "user", "lost", None)]

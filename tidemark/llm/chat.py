@@ -30,6 +30,8 @@ ROLE, TEXT, END = 4, 5, 6
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LOOSE = "|".join(re.escape(m[0]) + r"\\*" + re.escape(m[1:]) for m in MARKS)
+#: The splitter gives up on very long white space, so that is encoded in parts.
+_white_space = re.compile(r"(\s{2000})")
 _plain, _escaped = re.compile(_LOOSE), re.compile(_LOOSE.replace(r"\\*", r"\\+"))
 
 FORMATTED = "conv_id long, turn long, ids array<int>, learned array<boolean>"
@@ -56,7 +58,7 @@ class Vocabulary:
         self.encoding = tiktoken.Encoding("chat", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={m: self.first_mark + i for i, m in enumerate(MARKS)})
 
     def text_ids(self, text: str) -> list[int]:
-        return self.encoding.encode_ordinary(escape(text))
+        return [i for part in _white_space.split(escape(text)) for i in self.encoding.encode_ordinary(part)]
 
     def text(self, ids: np.ndarray) -> str:
         return unescape(self.encoding.decode_bytes(ids.tolist()).decode())
