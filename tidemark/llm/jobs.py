@@ -16,6 +16,7 @@ from tidemark.llm.language import languages
 from tidemark.llm.mixing import mixed_sources
 from tidemark.llm.near_text import near_duplicates
 from tidemark.llm.near_vectors import near_vectors
+from tidemark.llm.phrases import phrases
 from tidemark.llm.quality import quality_scores
 from tidemark.llm.repeated_bytes import without_repeated_bytes
 from tidemark.llm.repeated_words import without_repeated_words
@@ -98,3 +99,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Digests of every conversation and of what a model learns from it, read back from its formatted tokens."""
     return conversation_digests(read_turns(format_turns(conversations)))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two to four words that are most typical of each language."""
+    return phrases(read(spark, folder, "documents"))
