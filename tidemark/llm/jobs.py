@@ -1,7 +1,7 @@
 """The training-data operators applied to a folder of tables.
 
 Each job takes ``(spark, folder)``, reads ``documents``, ``embeddings``,
-``pages``, ``benchmark`` or ``labels`` from it and returns one row per record,
+``pages``, ``benchmark``, ``labels`` or ``conversations`` from it and returns one row per record,
 with digests in place of long texts.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.benchmark_overlap import benchmark_overlap
 from tidemark.llm.chat import conversation_digests, format_turns, read_turns
+from tidemark.llm.divergence import source_divergence
 from tidemark.llm.language import languages
 from tidemark.llm.mixing import mixed_sources
 from tidemark.llm.near_text import near_duplicates
@@ -104,3 +105,8 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of two to four words that are most typical of each language."""
     return phrases(read(spark, folder, "documents"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ, and the terms that each prefers."""
+    return source_divergence(read(spark, folder, "documents"))
