@@ -14,14 +14,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import Words, pieces, text_bytes
+from tidemark.llm.arrays import Words, byte_values, mixed, pieces, span_hashes, text_bytes
 from tidemark.session import work_dir
 
 #: Text in a chunk, unless a single text is longer.
 CHUNK_BYTES = 4 << 20
 #: Text that waits for more of its language in one task.
-WAITING_BYTES = 32 << 20
+WAITING_BYTES = 12 << 20
+#: Bits of the filter that tells tasks which keys are frequent. When it fills up, less is discarded early; results stay exact.
+FILTER_BITS = 1 << 27
 
 
 def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, pa.Table]]:
@@ -62,3 +65,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _places(lang: str, keys: pa.Array) -> np.ndarray:
+    """The bit of the filter that stands for each key of a language."""
+    data, at = text_bytes(keys)
+    own = np.frombuffer(lang.encode(), np.uint8)
+    salt = span_hashes(byte_values(own), np.array([0]), np.array([len(own)]))
+    return (mixed(span_hashes(byte_values(data), at[:-1], at[1:]) + salt) % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def key_filter(keys: DataFrame, column: str):
+    """One bit for each key of ``lang`` and ``column``, sent to all tasks. Its size does not depend on their number."""
+    def places(batches):
+        for batch in batches:
+            for lang in pc.unique(batch.column("lang")).to_pylist():
+                place = _places(lang, batch.filter(pc.equal(batch.column("lang"), lang)).column(column))
+                yield pa.RecordBatch.from_arrays([pa.array(place >> 3), pa.array(1 << (place & 7))], ["byte", "bit"])
+
+    found = keys.select("lang", column).mapInArrow(places, "byte long, bit long").groupBy("byte").agg(F.bit_or("bit").cast("short").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits[found.column("byte").to_numpy()] = found.column("bits").to_numpy()
+    return keys.sparkSession.sparkContext.broadcast(bits.tobytes())
+
+
+def passes(bits: bytes, lang: str, keys: pa.Array) -> np.ndarray:
+    """Which keys may be in the filter: all that are, and a few others."""
+    place = _places(lang, keys)
+    return np.frombuffer(bits, np.uint8)[place >> 3] >> (place & 7) & 1 > 0

@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import Words, byte_values, mixed, span_hashes, text_bytes
-from tidemark.llm.by_language import dictionary, gathered, stored
+from tidemark.llm.arrays import Words
+from tidemark.llm.by_language import dictionary, gathered, key_filter, passes, stored
 
 #: ASCII letters and every byte of a character beyond ASCII.
 IN_TERM = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
@@ -18,8 +18,6 @@ END = b"\0"
 
 #: Bytes of the first prefixes; each level doubles them.
 FIRST_BYTES = 3
-#: Bits of the filter that tells tasks which prefixes go on. When it fills up, less is discarded early; results stay exact.
-FILTER_BITS = 1 << 27
 #: Sources compared side by side, and terms held at once while they are.
 BLOCK, PART_TERMS = 64, 20_000
 
@@ -92,33 +90,6 @@ def _unpacked(batch: pa.RecordBatch, i: int):
     return batch.column("lang")[i].as_py(), batch.column("terms")[i].values, *numbers
 
 
-def _places(lang: str, prefixes: pa.Array) -> np.ndarray:
-    """The bit of the filter that stands for each prefix."""
-    data, at = text_bytes(prefixes)
-    own = np.frombuffer(lang.encode(), np.uint8)
-    salt = span_hashes(byte_values(own), np.array([0]), np.array([len(own)]))
-    return mixed(span_hashes(byte_values(data), at[:-1], at[1:]) + salt) % np.uint64(FILTER_BITS)
-
-
-def _filter(prefixes: DataFrame):
-    """A bit for each prefix, sent to all tasks. Its size doesn't depend on their number."""
-    def places(batches):
-        for batch in batches:
-            for lang in pc.unique(batch.column("lang")).to_pylist():
-                place = _places(lang, batch.filter(pc.equal(batch.column("lang"), lang)).column("prefix")).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(place >> 3), pa.array(1 << (place & 7))], ["byte", "bit"])
-
-    found = prefixes.mapInArrow(places, "byte long, bit long").groupBy("byte").agg(F.bit_or("bit").cast("short").alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    bits[found.column("byte").to_numpy()] = found.column("bits").to_numpy()
-    return prefixes.sparkSession.sparkContext.broadcast(bits.tobytes())
-
-
-def _passes(bits: bytes, lang: str, prefixes: pa.Array) -> np.ndarray:
-    place = _places(lang, prefixes).astype(np.int64)
-    return np.frombuffer(bits, np.uint8)[place >> 3] >> (place & 7) & 1 > 0
-
-
 def _frequent_terms(chunks: DataFrame, min_docs: int) -> DataFrame:
     """The terms of each language in at least ``min_docs`` documents, found by ever longer prefixes."""
     size, passing, kept = FIRST_BYTES, None, None
@@ -130,7 +101,7 @@ def _frequent_terms(chunks: DataFrame, min_docs: int) -> DataFrame:
         longer = frequent.filter("not whole")
         if longer.isEmpty():
             return kept
-        size, passing = size * 2, _filter(longer)
+        size, passing = size * 2, key_filter(longer, "prefix")
 
 
 def _prefixes(chunks: DataFrame, size: int, passing) -> DataFrame:
@@ -141,7 +112,7 @@ def _prefixes(chunks: DataFrame, size: int, passing) -> DataFrame:
                 lang, terms, of, doc, term, _ = _unpacked(batch, i)
                 going_on = np.ones(len(terms), bool)
                 if passing is not None:
-                    going_on = (pc.binary_length(terms).to_numpy() > size // 2) & _passes(passing.value, lang, pc.binary_slice(terms, 0, size // 2))
+                    going_on = (pc.binary_length(terms).to_numpy() > size // 2) & passes(passing.value, lang, pc.binary_slice(terms, 0, size // 2))
                 prefixes = pc.binary_slice(terms.filter(pa.array(going_on)), 0, size).dictionary_encode()
                 which = np.full(len(terms), -1)
                 which[going_on] = prefixes.indices.to_numpy()
@@ -154,13 +125,13 @@ def _prefixes(chunks: DataFrame, size: int, passing) -> DataFrame:
 
 def _counts(chunks: DataFrame, kept: DataFrame) -> DataFrame:
     """How often each source uses each kept term."""
-    passing = _filter(kept.withColumnRenamed("term", "prefix"))
+    passing = key_filter(kept, "term")
 
     def count(batches):
         for batch in batches:
             for i in range(batch.num_rows):
                 lang, terms, of, doc, term, n = _unpacked(batch, i)
-                source, seen = of[doc], _passes(passing.value, lang, terms)[term]
+                source, seen = of[doc], passes(passing.value, lang, terms)[term]
                 key, back = np.unique(source[seen] * max(1, len(terms)) + term[seen], return_inverse=True)
                 sums = np.zeros(len(key), np.int64)
                 np.add.at(sums, back, n[seen])
