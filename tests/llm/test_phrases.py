@@ -59,10 +59,9 @@ def test_dense_and_sparse_tiles():
 
 
 def test_counts_beyond_64_bits(spark):
-    word = ("en", 1, 4 * 10**18, "a", "a", [], [])
-    words = spark.createDataFrame([word], "lang string, id long, a long, phrase string, last string, heads array<long>, rests array<long>")
-    pair = spark.createDataFrame([("en", 1, 1, 1, 3 * 10**18, "a a", "a", [4 * 10**18], [4 * 10**18])],
-                                 "lang string, id long, left long, right long, a long, phrase string, last string, heads array<long>, rests array<long>")
+    schema = "lang string, phrase string, a long, heads array<long>, rests array<long>"
+    words = spark.createDataFrame([("en", "a", 4 * 10**18, [], [])], schema)
+    pair = spark.createDataFrame([("en", "a a", 3 * 10**18, [4 * 10**18], [4 * 10**18])], schema)
     sizes = spark.createDataFrame([("en", 5 * 10**18)], "lang string, n long")
     assert module._best([words, pair], sizes, 80, 10).first().score == 750_000
 

@@ -1,7 +1,7 @@
 """Texts of one language, dealt out in chunks with a dictionary of their words.
 
 Counting words or phrases row by row shuffles more than the text itself. A
-chunk of a few MB names each of its distinct words once, and the text becomes
+chunk of about 2 MB names each of its distinct words once, and the text becomes
 numbers, so that later passes neither split text nor compare strings.
 """
 
@@ -20,9 +20,9 @@ from tidemark.llm.arrays import Words, byte_values, mixed, pieces, span_hashes,
 from tidemark.session import work_dir
 
 #: Text in a chunk, unless a single text is longer.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: Text that waits for more of its language in one task.
-WAITING_BYTES = 12 << 20
+WAITING_BYTES = 8 << 20
 #: Bits of the filter that tells tasks which keys are frequent. When it fills up, less is discarded early; results stay exact.
 FILTER_BITS = 1 << 27
 
@@ -60,6 +60,15 @@ def dictionary(words: Words, is_word: np.ndarray) -> tuple[pa.Array, np.ndarray]
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
+def in_slices(lang: str, **columns) -> Iterator[pa.RecordBatch]:
+    """Rows of one language, in batches small enough to pass on without holding them all twice."""
+    rows = pa.table(columns)
+    for start in range(0, rows.num_rows, 1 << 16):
+        part = rows.slice(start, 1 << 16)
+        langs = pa.DictionaryArray.from_arrays(np.zeros(part.num_rows, np.int8), pa.array([lang])).cast(pa.string())
+        yield from part.add_column(0, "lang", langs).combine_chunks().to_batches()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the work folder and go on from there."""
     path = work_dir(df.sparkSession, name)
