@@ -44,14 +44,14 @@ def write_behavior_log(spark: SparkSession, folder: str, out: str, mode: str = "
 
 def _orders_checked(spark, folder):
     rows = drop_replays(read_log(spark, folder, "order_log"))
-    reason = (F.when(~F.col("event_type").isin("create", "pay"), F.lit("unknown event_type"))
+    reason = (F.when(F.col("event_type").isNull() | ~F.col("event_type").isin("create", "pay"), F.lit("unknown event_type"))
               .when((F.col("event_type") == "pay") & (F.col("tx_id").isNull() | (F.col("tx_id") == "")),
                     F.lit("pay without tx_id")))
     return rows.withColumn("reason", reason)
 
 
 def _receipts_checked(spark, folder):
-    rows = read_log(spark, folder, "receipt_log")  # receipts never repeat a seq
+    rows = drop_replays(read_log(spark, folder, "receipt_log"))
     return rows.withColumn("reason", F.when(F.col("tx_id") == "", F.lit("empty tx_id")))
 
 

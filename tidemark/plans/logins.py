@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import seconds_to_ts
+from tidemark.operators.components import connected_components
 from tidemark.operators.patterns import consecutive_pairs, gap_at_most, gap_below
+from tidemark.session import materialize
 from tidemark.sources.tables import read_log
 
 FAIL = "fail"
@@ -75,3 +77,31 @@ FROM ({LOGIN_FAIL_REPEAT_SQL})
 def failed_login_messages(spark: SparkSession, folder: str, *, within: float = 2) -> DataFrame:
     """The message-bus payloads of the arrival-order failed-login alerts."""
     return alert_messages(login_fail_repeat(spark, folder, within=within))
+
+
+def account_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose failed logins share client addresses, directly or through other accounts.
+
+    Each address links its accounts to the lowest one, so an address with n
+    accounts adds n links, not one per pair.
+    """
+    fails = read_log(spark, folder, "login_log").where((F.col("event_type") == FAIL) & F.col("ip").isNotNull()).select("user_id", "ip")
+    hubs = fails.groupBy("ip").agg(F.min("user_id").alias("hub"))
+    links = fails.distinct().join(hubs, "ip").where("user_id <> hub").select("user_id", "hub")
+    rings = materialize(connected_components(links))
+    sizes = rings.groupBy(F.col("component").alias("ring_id")).agg(F.count("*").alias("accounts"))
+    addresses = (hubs.join(rings, F.col("hub") == F.col("node")).groupBy(F.col("component").alias("ring_id")).agg(F.count("*").alias("addresses")))
+    return (rings.select(F.col("node").alias("user_id"), F.col("component").alias("ring_id"))
+            .join(sizes.join(addresses, "ring_id"), "ring_id").select("user_id", "ring_id", "accounts", "addresses"))
+
+
+ACCOUNT_RINGS_SQL = """
+WITH RECURSIVE f AS (SELECT DISTINCT user_id, ip FROM login_log WHERE event_type = 'fail' AND ip IS NOT NULL),
+l AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM f a JOIN f b USING (ip)),
+reached AS (SELECT a, b FROM l UNION SELECT r.a, l.b FROM reached r JOIN l ON r.b = l.a),
+r AS (SELECT a AS user_id, min(b) AS ring_id FROM reached GROUP BY a)
+SELECT user_id, ring_id, accounts, addresses
+FROM r JOIN (SELECT ring_id, count(DISTINCT user_id) AS accounts, count(DISTINCT ip) AS addresses
+             FROM r JOIN f USING (user_id) GROUP BY ring_id) USING (ring_id)
+WHERE accounts > 1
+"""

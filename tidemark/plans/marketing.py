@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import millis_to_ts, utc_day
@@ -13,6 +13,7 @@ from tidemark.sources.tables import read_log
 
 # Behaviours the app reports; anything else is quarantined by the ingest job.
 BEHAVIORS = ["BROWSE", "CLICK", "PURCHASE", "UNINSTALL"]
+ACTIVE = BEHAVIORS[:3]
 
 
 def channel_behavior_counts(spark: SparkSession, folder: str, *, size: int = 60,
@@ -48,6 +49,34 @@ def write_marketing_log(spark: SparkSession, folder: str, out: str, mode: str =
     marketing_quarantine(spark, folder).write.mode(mode).parquet(f"{out}/quarantine")
 
 
+def channel_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's new devices are active again ``day_no`` days later, per channel.
+
+    A device belongs to the day and channel of its first activity (of equally
+    early ones, the first channel by name); later activity counts in any
+    channel. Events shrink to one row per device and day before anything else.
+    """
+    events = read_log(spark, folder, "marketing_log").where(F.col("behavior").isin(ACTIVE) & F.col("channel").isNotNull())
+    days = events.groupBy("user_id", utc_day(millis_to_ts("ts")).alias("day")).agg(F.min(F.struct("ts", "channel")).alias("first"))
+    days = days.withColumn("start", F.min("first").over(Window.partitionBy("user_id")))
+    cohort_day = utc_day(millis_to_ts("start.ts"))
+    active = days.groupBy(cohort_day.alias("cohort_day"), F.col("start.channel").alias("channel"), F.date_diff("day", cohort_day).alias("day_no")).agg(
+        F.count("*").alias("retained"))
+    devices = F.max(F.when(F.col("day_no") == 0, F.col("retained"))).over(Window.partitionBy("cohort_day", "channel"))
+    return active.withColumn("devices", devices).select("cohort_day", "channel", "day_no", "devices", "retained",
+                                                        (F.col("retained") / F.col("devices")).alias("retention"))
+
+
+CHANNEL_RETENTION_SQL = """
+WITH a AS (SELECT user_id, ts, channel, ts // 86400000 AS day FROM marketing_log
+           WHERE behavior IN ('BROWSE', 'CLICK', 'PURCHASE') AND channel IS NOT NULL),
+f AS (SELECT user_id, min(ts) // 86400000 AS start, arg_min(channel, (ts, channel)) AS channel FROM a GROUP BY user_id),
+r AS (SELECT start, f.channel, day - start AS day_no, count(DISTINCT user_id) AS retained FROM f JOIN a USING (user_id) GROUP BY ALL),
+d AS (SELECT start, channel, count(*) AS devices FROM f GROUP BY ALL)
+SELECT CAST(epoch_ms(start * 86400000) AS DATE) AS cohort_day, channel, day_no, devices, retained, retained / devices AS retention
+FROM r JOIN d USING (start, channel)
+"""
+
 CHANNEL_BEHAVIOR_COUNTS_SQL = """
 WITH e AS (SELECT DISTINCT user_id, behavior, channel, ts FROM marketing_log WHERE channel IS NOT NULL),
 w AS (SELECT channel, behavior, ts - ts % 5000 - k * 5000 AS ws FROM e, range(0, 12) x(k))
