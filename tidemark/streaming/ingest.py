@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.time import millis_to_ts, seconds_to_ts
 from tidemark.sources.access_log import malformed_lines, parse_access_lines, requests
-from tidemark.streaming.io import read_batches, start_batches, start_files, write_batch
+from tidemark.streaming.io import start_batches, start_files, write_batch
+from tidemark.streaming.merged import add_batch, read_merged
 
 
 def sensor_readings(stream: DataFrame, *, replay_horizon: str = "10 minutes") -> DataFrame:
@@ -43,41 +44,34 @@ def start_access_log_ingest(lines: DataFrame, out: str, checkpoint: str) -> Stre
     return start_batches(lines, handle, checkpoint)
 
 
-# --- current order state, merged when it is read ---------------------------------
+# --- current order state --------------------------------------------------------
 
 
 def order_facts(events: DataFrame) -> DataFrame:
     """What each event of a batch adds to its order."""
     ts = seconds_to_ts("ts")
     return events.select(
-        "order_id", "seq", F.when(F.col("event_type") == "create", ts).alias("created_ts"),
+        "order_id", F.array("seq").alias("seqs"), F.when(F.col("event_type") == "create", ts).alias("created_ts"),
         F.when(F.col("event_type") == "pay", F.struct(ts.alias("ts"), F.col("seq"), F.col("tx_id"))).alias("pay"))
 
 
-def order_table(facts: DataFrame) -> DataFrame:
-    """One row per order: its creation, its first payment and its distinct events."""
-    orders = facts.groupBy("order_id").agg(
-        F.min("created_ts").alias("created_ts"), F.min("pay").alias("pay"),
-        F.count_distinct("seq").alias("events"), F.max("seq").alias("last_seq"))
-    return orders.select("order_id", "created_ts", F.col("pay.ts").alias("paid_ts"),
-                         F.col("pay.tx_id").alias("pay_tx_id"), "events", "last_seq")
+def merged_facts(facts: DataFrame) -> DataFrame:
+    """One row per order: its creation, its first payment and the numbers of its events."""
+    return facts.groupBy("order_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("seqs")))).alias("seqs"),
+                                         F.min("created_ts").alias("created_ts"), F.min("pay").alias("pay"))
 
 
 def start_order_upsert(events: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Add every micro-batch of order events to the order table at ``table``.
+    """Merge every micro-batch of order events into the order table at ``table``.
 
-    A batch writes its own facts only, so its cost does not grow with the
-    table; ``read_order_table`` merges them. Events delivered again, also
-    after a restart, change nothing."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(order_facts(batch), table, batch_id)
-
-    return start_batches(events, handle, checkpoint)
+    Events delivered again, also after a restart, change nothing."""
+    return start_batches(events, lambda batch, i: add_batch(order_facts(batch), table, i, merged_facts), checkpoint)
 
 
 def read_order_table(spark: SparkSession, table: str) -> DataFrame:
-    return order_table(read_batches(spark, table))
+    return read_merged(spark, table, merged_facts).select(
+        "order_id", "created_ts", F.col("pay.ts").alias("paid_ts"), F.col("pay.tx_id").alias("pay_tx_id"),
+        F.size("seqs").cast("long").alias("events"), F.element_at("seqs", -1).alias("last_seq"))
 
 
 def start_threshold_branches(stream: DataFrame, out: str, checkpoint: str, *, threshold: int = 5,

@@ -55,17 +55,18 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_attempts(spark: SparkSession, out: str) -> dict[int, str]:
-    """Per batch id under ``out``, the path of its first committed attempt (one with a ``_SUCCESS`` marker)."""
+def committed_attempts(spark: SparkSession, out: str, *, after: int = -1, latest: bool = False) -> dict[int, str]:
+    """Per batch id above ``after`` under ``out``, the path of its first committed attempt
+    (one with a ``_SUCCESS`` marker); with ``latest``, only the highest such id."""
     jvm, root, fs = _fs(spark, out)
     found: dict[int, str] = {}
     if not fs.exists(root):
         return found
-    for b in fs.listStatus(root):
-        name = b.getPath().getName()
-        if not name.startswith("batch="):
-            continue
-        bid = int(name[len("batch="):])
+    names = {b.getPath().getName(): b for b in fs.listStatus(root)}
+    for name in sorted((n for n in names if n.startswith("batch=")), reverse=True):
+        b, bid = names[name], int(name[len("batch="):])
+        if bid <= after or (latest and found):
+            break
         attempts = sorted(a.getPath().toString() for a in fs.listStatus(b.getPath())
                           if a.getPath().getName().startswith("attempt=")
                           and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))

@@ -13,11 +13,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.time import seconds_to_ts, utc_day
+from tidemark.streaming.io import start_batches
+from tidemark.streaming.merged import add_batch, newest, read_merged
 
 DAY_MS = 86_400_000
 
@@ -186,6 +189,18 @@ def window_totals(stream: DataFrame, *, size_s: int = 7) -> DataFrame:
         GroupStateTimeout.NoTimeout)
 
 
+def start_window_totals(stream: DataFrame, table: str, checkpoint: str, *, size_s: int = 7) -> StreamingQuery:
+    """Keep the latest totals of every window in ``table``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        add_batch(batch.withColumn("version", F.lit(batch_id)), table, batch_id, newest("sensor_id", "window_start"))
+
+    return start_batches(window_totals(stream, size_s=size_s), handle, checkpoint, mode="update")
+
+
+def read_window_totals(spark: SparkSession, table: str) -> DataFrame:
+    return read_merged(spark, table, newest("sensor_id", "window_start")).drop("version")
+
+
 # --- event-time failed-login pattern -----------------------------------------
 
 PATTERN_SCHEMA = "user_id long, first_seq long, first_ts timestamp, second_seq long, second_ts timestamp"
