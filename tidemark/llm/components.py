@@ -19,21 +19,23 @@ def components(links: DataFrame) -> DataFrame:
     with many links does not gather them in one task.
     """
     edges = materialize(links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    state = lambda e: tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
-    before = state(edges)
-    while before[0]:
+    while not _are_stars(edges):
         both = edges.union(edges.select("v", "u")).toDF("u", "v")
         low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("low"))
         large = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         low = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(low, "u").select(F.explode(F.array(F.struct("u", F.col("low").alias("v")), F.struct(F.col("v").alias("u"), F.col("low").alias("v")))).alias("e"))
         edges = materialize(small.select("e.*").filter("u <> v").distinct())
-        if (now := state(edges)) == before:
-            break
-        before = now
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each id has one smaller neighbour, which has none itself."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("id"), F.lit(1).alias("below")), F.struct(F.col("v").alias("id"), F.lit(0).alias("below")))).alias("e"))
+    below = ends.groupBy("e.id").agg(F.sum("e.below").alias("below"), F.min("e.below").alias("least"))
+    return below.filter("below > 1 OR below > least").isEmpty()
+
+
 def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest member of the component of each of ``n`` places linked by ``a[i]`` and ``b[i]``."""
     root = np.arange(n)
