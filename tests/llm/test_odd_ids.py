@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.rows import documents, texts
-from tidemark.llm import jobs
+from tidemark.llm import benchmark_overlap, jobs, near_vectors
 
 CLASHING = ("copies", "taken", "kept", "carried", "chunk", "key", "group_id", "score", "size", "id", "content", "refers_to")
 
@@ -43,6 +43,22 @@ def test_one_result_per_row(spark, folder, job, table):
     assert sorted((r[0] is None, r[0] or 0) for r in got.select(key).collect()) == sorted((r[0] is None, r[0] or 0) for r in given.select(key).collect())
 
 
+def test_benchmark_hits_do_not_depend_on_the_number_of_passes(spark, folder, monkeypatch):
+    docs, items = jobs.read(spark, folder, "documents"), jobs.read(spark, folder, "benchmark")
+    found = lambda: sorted(repr((r.doc_id, r.n_words, r.hit_words, r.item_ids)) for r in benchmark_overlap.benchmark_overlap(docs, items).collect())
+    once = found()
+    monkeypatch.setattr(benchmark_overlap, "BLOCK_BYTES", 2000)
+    assert found() == once
+
+
+def test_unusable_rows_of_a_repeated_id_link_with_nothing(spark):
+    close, nan = [1.0, 0.01], float("nan")
+    rows = [(1, [1.0, 0.0], "a"), (1, None, "a"), (1, [], "a"), (1, close, None), (2, close, "a"), (2, close, None), (2, [0.0, 0.0], "a"), (2, [nan, 1.0], "a"), (3, close, "b"), (3, None, None), (4, close, None)]
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    assert len(got) == len(rows)
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)}
+
+
 def test_revisits_follow_the_payload(spark, folder):
     by_digest = {}
     for r in jobs.page_archives(spark, folder).filter("payload_bytes >= 1000").collect():

@@ -17,7 +17,7 @@ BLOCK_BYTES = 32 << 20
 #: A suffix of a document enters its array if its first words begin some benchmark suffix.
 LEAD = 3
 
-SCHEMA = "doc_id long, n_words long, hit_words array<int>, item_ids array<string>, matches array<struct<start:int,words:int,item_id:string,item_start:int>>"
+SCHEMA = "doc_id long, n_words long, hit_words array<int>, item_ids array<string>, matches array<struct<start:int,words:int,item_id:string,item_start:int>>, content long"
 _MATCH = pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32()), ("item_id", pa.string()), ("item_start", pa.int32())]))
 
 
@@ -128,7 +128,7 @@ def _search(docs: DataFrame, items: list[tuple[str, str]], window: int) -> DataF
                     own = hit[slice(*np.searchsorted(hit, words.first[[i, i + 1]]))] - first
                     rows[i] = (own, [suffixes.ids[x] for x in ids], matches)
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(words.counts), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-                                                  pa.array([r[1] for r in rows], pa.list_(pa.string())), pa.array([r[2] for r in rows], _MATCH)],
+                                                  pa.array([r[1] for r in rows], pa.list_(pa.string())), pa.array([r[2] for r in rows], _MATCH), piece.column("content")],
                                                  [x.split()[0] for x in SCHEMA.split(", ")])
 
     return docs.mapInArrow(search, SCHEMA)
@@ -146,14 +146,14 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
     ``hit_words``, the ``item_ids`` (as text) with windows that occur, and
     ``matches``, the longest verbatim matches with their place in document and
     item. Null and empty texts have no words and match nothing; items without
-    an id are searched but not listed. Every row is a document of its own; only
-    if the items take several passes, rows with the same id, or with none, merge.
+    an id are searched but not listed. Every row is a document of its own,
+    whether its id is unique, repeated or missing.
 
     Documents are never shuffled. The items go to all tasks in blocks of a
     fixed size, one pass over the documents for each, so the memory of a task
     depends neither on the number of items nor on that of documents.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("content"))
     items = items.select(F.col(item_id_column).cast("string").alias("id"), F.col(item_text_column).alias("text")).filter("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
@@ -163,12 +163,14 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
         passes.append(_search(docs, [(r.id, r.text) for r in block.collect()], window))
     if blocks == 1:
         found = passes[0]
-    else:
+    else:  # rows with the same id and text have the same matches, so they meet as one and part again
         all_of = lambda c: F.flatten(F.collect_list(c))
-        found = functools.reduce(DataFrame.union, passes).groupBy("doc_id").agg(
+        found = functools.reduce(DataFrame.union, passes).groupBy("doc_id", "content").agg(
+            (F.count("*") / blocks).cast("int").alias("rows"),
             F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(all_of("hit_words"))).alias("hit_words"),
-            F.array_distinct(all_of("item_ids")).alias("item_ids"), all_of("matches").alias("matches"))
-    return found.withColumn("item_ids", F.array_sort(F.array_distinct(F.array_compact("item_ids"))))
+            F.array_distinct(all_of("item_ids")).alias("item_ids"), F.array_distinct(all_of("matches")).alias("matches"))
+        found = found.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).drop("row", "rows")
+    return found.drop("content").withColumn("item_ids", F.array_sort(F.array_distinct(F.array_compact("item_ids"))))
 
 
 def without_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:

@@ -95,7 +95,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     given = vectors.select(F.col("vec_id").cast("long").alias("given"), lasting_key("vec_id", "embedding", "label").alias("vec_id"), "embedding", F.col("label").cast("string"))
     vectors = given.drop("given")
     most = _most_bits(cosine)
-    labelled = vectors.filter("label IS NOT NULL AND embedding IS NOT NULL")
+    labelled = vectors.filter("""label IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity') AND NOT isnan(x))
+                              AND exists(embedding, x -> x <> 0)""")
     passes, lead = _plan(labelled.groupBy("label").count().agg(F.max("count")).first()[0] or 0, cosine)
     sketches = labelled.mapInArrow(lambda batches: _sketched(batches, passes * lead), "vec_id long, label string, size int, sketch binary")
     ring = sketches.withColumn("sketch", F.concat("sketch", F.expr(f"substring(sketch, 1, {SKETCH_BYTES})")))
@@ -125,7 +126,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     close = every.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order).mapInArrow(neighbours, "a long, b long")
     groups = components(close)
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = vectors.join(groups.join(blocks, "component"), F.col("vec_id") == F.col("id")).withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+    placed = labelled.join(groups.join(blocks, "component"), F.col("vec_id") == F.col("id")).withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     turns = F.sequence(F.lit(0), F.col("blocks") - 1)
     sent = placed.select("vec_id", "label", "embedding", "component", F.explode(F.concat(
         F.transform(turns, lambda x: F.struct(F.col("own").alias("row"), x.alias("column"), F.lit(True).alias("asks"))),
