@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.time import millis_to_ts, seconds_to_ts
+from tidemark.operators.alerts import PASS
 from tidemark.operators.ranking import top_k
 from tidemark.sources.access_log import parse_access_lines, requests
 from tidemark.streaming.io import start_batches, start_files, write_batch
@@ -96,6 +97,12 @@ def ad_clicks(stream: DataFrame, *, delay_s: int = 60, size_s: int = 3600, slide
     return out.select("window_start", "window_end", "province", "ad_id", "clicks")
 
 
+def filtered_ad_clicks(flags: DataFrame, **windows) -> DataFrame:
+    """``ad_clicks`` over those clicks that pass the flood filter, from a stream
+    of its flags (``stateful.click_flags``), which a query of its own writes."""
+    return ad_clicks(flags.where(F.col("status") == PASS).withColumn("ts", F.unix_seconds("ts")), **windows)
+
+
 def marketing_events(stream: DataFrame, *, delay: str = "5 seconds") -> DataFrame:
     return stream.withColumn("ts", millis_to_ts("ts")).withWatermark("ts", delay)
 
