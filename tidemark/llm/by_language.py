@@ -69,10 +69,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def _places(lang: str, keys: pa.Array) -> np.ndarray:
     """The bit of the filter that stands for each key of a language."""
-    data, at = text_bytes(keys)
     own = np.frombuffer(lang.encode(), np.uint8)
     salt = span_hashes(byte_values(own), np.array([0]), np.array([len(own)]))
-    return (mixed(span_hashes(byte_values(data), at[:-1], at[1:]) + salt) % np.uint64(FILTER_BITS)).astype(np.int64)
+    places = [np.zeros(0, np.int64)]
+    for start in range(0, len(keys), 1 << 15):  # hashes take many times the memory of the keys
+        data, at = text_bytes(keys[start : start + (1 << 15)])
+        places.append((mixed(span_hashes(byte_values(data), at[:-1], at[1:]) + salt) % np.uint64(FILTER_BITS)).astype(np.int64))
+    return np.concatenate(places)
 
 
 def key_filter(keys: DataFrame, column: str):
