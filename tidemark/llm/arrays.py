@@ -169,3 +169,15 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each maximal run of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8)))
     return edges[::2], edges[1::2]
+
+
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """32-bit integers, compressed byte by byte: of small ones the high bytes take hardly any space."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked_numbers(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<i4").ravel()

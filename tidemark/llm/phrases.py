@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import Words
+from tidemark.llm.arrays import Words, packed_numbers, unpacked_numbers
 from tidemark.llm.by_language import dictionary, gathered, key_filter, passes, stored
 
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -64,13 +64,16 @@ def _encoded(batches):
     for chunk, lang, table in gathered(batches):
         words = Words(table.column("text"), IN_WORD, lower=True)
         distinct, number = dictionary(words, IN_WORD)
+        counts = np.bincount(number, minlength=len(distinct))
+        order = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which pack well
+        distinct, counts, number = distinct.take(pa.array(order)), counts[order], np.argsort(order)[number]
         breaks = np.concatenate([[0], np.cumsum(BREAKS[words.data])])[words.start]
         opens = np.concatenate([[True], breaks[1:] != breaks[:-1]])[: len(breaks)]
         opens[words.first[words.first < len(opens)]] = True
         sequence = np.zeros(len(number) + int(opens.sum()), np.int32)
         sequence[np.arange(len(number)) + np.cumsum(opens)] = number + 1
         yield pa.RecordBatch.from_pylist([{"chunk": chunk, "lang": lang, "n_words": len(number), "words": distinct.to_pylist(),
-                                           "counts": np.bincount(number, minlength=len(distinct)).tolist(), "sequence": sequence.tobytes()}],
+                                           "counts": counts.tolist(), "sequence": packed_numbers(sequence)}],
                                          pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.list_(pa.binary())),
                                                     ("counts", pa.list_(pa.int64())), ("sequence", pa.binary())]))
 
@@ -94,7 +97,7 @@ def _renamed(sequences: DataFrame, asked: DataFrame, found: DataFrame, key: list
     def rename(_, chunk, known):
         if not chunk.num_rows:
             return pa.table({x.split()[0]: [] for x in RENAMED.split(", ")}, schema)
-        symbols = _symbols(np.frombuffer(chunk.column("sequence")[0].as_py(), np.int32), pairs)
+        symbols = _symbols(unpacked_numbers(chunk.column("sequence")[0].as_py()), pairs)
         known = known.sort_by("id")
         names, which = known.column("id").to_numpy(), known.column("pair").to_numpy()
         order = np.argsort(which)
@@ -104,7 +107,7 @@ def _renamed(sequences: DataFrame, asked: DataFrame, found: DataFrame, key: list
         if len(which):
             hit = (which[order][at] == symbols) & (symbols > 0)
             sequence[hit] = order[at[hit]] + 1
-        return pa.table({"chunk": chunk.column("chunk"), "lang": chunk.column("lang"), "names": pa.array([names]), "sequence": pa.array([sequence.tobytes()], pa.binary())}, schema)
+        return pa.table({"chunk": chunk.column("chunk"), "lang": chunk.column("lang"), "names": pa.array([names]), "sequence": pa.array([packed_numbers(sequence)], pa.binary())}, schema)
 
     pairs = len(key) > 1
     schema = pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("names", pa.list_(pa.int64())), ("sequence", pa.binary())])
@@ -126,7 +129,7 @@ def _pairs(frequent):
         for batch in batches:
             for i in range(batch.num_rows):
                 lang, names = batch.column("lang")[i].as_py(), batch.column("names")[i].values.to_numpy()
-                pairs = _symbols(np.frombuffer(batch.column("sequence")[i].as_py(), np.int32), True)
+                pairs = _symbols(unpacked_numbers(batch.column("sequence")[i].as_py()), True)
                 pair, n = pair_counts(pairs[pairs > 0])
                 left, right = pa.array(names[(pair >> 32) - 1]), pa.array(names[(pair & 0xFFFFFFFF) - 1])
                 out = pa.RecordBatch.from_arrays([pa.array(np.full(len(pair), batch.column("chunk")[i].as_py())), pa.array([lang] * len(pair), pa.string()),
