@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import canon, duck
 from tidemark import schemas
-from tidemark.plans import orders
+from tidemark.plans import orders, sensors
 from tidemark.session import work_dir
 from tidemark.streaming import corrections, ingest, stateful
 from tidemark.streaming.io import start_files, stream_log
@@ -72,3 +72,17 @@ def test_order_table_counts_replays_once(spark, events):
     rows = {seq: (order, kind) for batch in events for seq, order, kind, *_ in batch}
     got = {r.order_id: (r.events, r.last_seq) for r in ingest.read_order_table(spark, f"{base}/out").collect()}
     assert got == {o: (sum(x[0] == o for x in rows.values()), max(s for s, x in rows.items() if x[0] == o)) for o, _ in rows.values()}
+
+
+def test_alarms_follow_late_readings(spark):
+    rng = random.Random(15)
+    rows = [(i, rng.choice("ab"), 1_740_000_000 + rng.randint(0, 500), rng.choice([None, *range(12)]), i) for i in range(150)]
+    names = [f.name for f in schemas.TABLES["sensor_log"].fields]
+    rows = [tuple(dict(zip(("seq", "sensor_id", "ts", "level", "ingest_ms"), r, strict=True))[n] for n in names) for r in rows]
+    base = delivered(spark, "sensor_log", [rows[:60], rows[50:61], rows[61:100] + rows[:9], rows[100:]], corrections.start_rising_alarms)
+    con = duck(base)
+    con.execute(f"CREATE VIEW sensor_log AS SELECT * FROM read_parquet('{base}/in/*.parquet')")
+    alarms = corrections.read_rising_alarms(spark, f"{base}/out")
+    assert canon(alarms.collect()) == canon(con.execute(sensors.RISING_ALARM_SQL).fetchall())
+    first = min(r.deadline for r in alarms.collect()).timestamp()
+    assert corrections.read_rising_alarms(spark, f"{base}/out", int(first)).isEmpty()

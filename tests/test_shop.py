@@ -11,7 +11,7 @@ from tests.oracle import assert_matches
 from tidemark import schemas
 from tidemark.operators import baskets, components
 from tidemark.operators.numbering import numbered
-from tidemark.plans import ingest, logins, marketing, orders, recommend, shop
+from tidemark.plans import ingest, logins, marketing, orders, recommend, sensors, shop
 
 DAY = 86400
 
@@ -24,7 +24,8 @@ def written(spark, folder, **tables):
 
 def matches(job, spark, folder, sql):
     return assert_matches(job(spark, folder), folder, sql.replace("behavior_log", f"read_parquet('{folder}/behavior_log.parquet/*.parquet')")
-                          .replace("marketing_log", f"read_parquet('{folder}/marketing_log.parquet/*.parquet')")
+                          .replace("login_log", f"read_parquet('{folder}/login_log.parquet/*.parquet')").replace("access_lines", f"read_parquet('{folder}/access_lines.parquet/*.parquet')")
+                          .replace("sensor_log", f"read_parquet('{folder}/sensor_log.parquet/*.parquet')").replace("marketing_log", f"read_parquet('{folder}/marketing_log.parquet/*.parquet')")
                           .replace("order_log", f"read_parquet('{folder}/order_log.parquet/*.parquet')").replace("receipt_log", f"read_parquet('{folder}/receipt_log.parquet/*.parquet')"))
 
 
@@ -126,3 +127,34 @@ def test_recommendations(spark, sf_small):
     assert not known & {(r.user_id, r.item_id) for r in rows}
     hits = {r.method: r.hits for r in recommend.recommendation_hits(spark, sf_small).collect()}
     assert hits["learned"] * 2 >= hits["popular"]
+
+
+def made_up(name, n, **values):
+    """Rows in the columns of a table; each value comes from a function of the row's number."""
+    return [tuple(values[f.name](i) for f in schemas.TABLES[name].fields) for i in range(n)]
+
+
+def test_takeovers_with_ties_replays_and_long_runs(spark, tmp_path):
+    rng = random.Random(12)
+    rows = made_up("login_log", 3000, seq=lambda i: i, user_id=lambda i: rng.randint(1, 60), ip=lambda i: rng.choice(["a", "b", "c", "d", "e", None]),
+                   event_type=lambda i: rng.choice(["fail", "fail", "fail", "success", "logout"] if i % 9 else ["success"]), ts=lambda i: 1_740_000_000 + i // 60 * 2 + rng.randint(0, 2))
+    assert matches(logins.account_takeovers, spark, written(spark, tmp_path, login_log=rows + rows[:200]), logins.ACCOUNT_TAKEOVERS_SQL)
+
+
+def test_attribution_with_ties_and_copies(spark, tmp_path):
+    rng = random.Random(13)
+    values = {"user_id": lambda i: rng.randint(1, 40), "behavior": lambda i: rng.choice(["BROWSE", "CLICK", "PURCHASE", "UNINSTALL"]),
+              "channel": lambda i: rng.choice(["web", "app", "Ad", None]), "ts": lambda i: 1_740_000_000_000 + rng.randint(0, 60) * 500}
+    columns = [f.name for f in schemas.TABLES["marketing_log"].fields]
+    rows = made_up("marketing_log", 2000, **values | {c: lambda i: None for c in columns if c not in values})
+    folder = written(spark, tmp_path, marketing_log=rows + rows[:200])
+    got = matches(marketing.channel_attribution, spark, folder, marketing.CHANNEL_ATTRIBUTION_SQL)
+    assert sum(r[2] for r in got) == sum(r[3] for r in got) == pytest.approx(sum(r[4] for r in got))
+
+
+def test_level_series_with_ties_and_silences(spark, tmp_path):
+    rng = random.Random(14)
+    rows = made_up("sensor_log", 400, seq=lambda i: i, sensor_id=lambda i: rng.choice("ab"), ts=lambda i: 1_740_000_000 + rng.randint(0, 2000) * 60 // rng.choice([1, 7]),
+                   level=lambda i: rng.choice([None, *range(9)]), ingest_ms=lambda i: i)
+    rows += [(*r,) for r in rows[:50]]
+    assert matches(sensors.tank_level_series, spark, written(spark, tmp_path, sensor_log=rows), sensors.TANK_LEVEL_SERIES_SQL)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import seconds_to_ts
 from tidemark.operators.components import connected_components
-from tidemark.operators.patterns import consecutive_pairs, gap_at_most, gap_below
+from tidemark.operators.patterns import consecutive_pairs, gap_at_most, gap_below, with_previous
+from tidemark.operators.scan import TIME_BUCKET_ROWS, TIME_BUCKET_US, running
 from tidemark.session import materialize
 from tidemark.sources.tables import read_log
 
-FAIL = "fail"
+FAIL, SUCCESS = "fail", "success"
 
 
 def attempts(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +43,33 @@ def login_fail_repeat(spark: SparkSession, folder: str, *, within: float = 2) ->
                         F.col("prev.ts").alias("prev_ts"), "ip")
 
 
+def account_takeovers(spark: SparkSession, folder: str, *, within: float = 2) -> DataFrame:
+    """Logins that succeed right after quick failures, from an address new to the account.
+
+    The last two attempts before the success failed less than ``within``
+    seconds apart, and the account has logged in from another address before.
+    ``failures`` and ``first_fail_ts`` describe the unbroken run of failures.
+
+    Attempts are numbered by the turns that end with anything but a failure, so
+    a run of any length is one group of a partial aggregation. An address is
+    new at the account's first success from it; these firsts are few.
+    """
+    by_time = {"bucket_on": F.unix_micros("ts"), "width": TIME_BUCKET_US, "rows_per_bucket": TIME_BUCKET_ROWS, "include_current": False}
+    failed = F.col("event_type") == FAIL
+    rows = attempts(spark, folder).select("seq", "user_id", "event_type", "ip", "ts")
+    rows = materialize(with_previous(rows, ["user_id"], ["ts", "seq"], ["ts", "event_type"], by_time=True, dedup_on=["seq"]))
+    quick = (F.col("prev.event_type") == FAIL) & gap_below(F.col("ts"), F.col("prev.ts"), within)
+    turns = running(rows.withColumn("quick", F.coalesce(quick, F.lit(False))), ["user_id"], ["ts", "seq"], {"turn": ("count", F.when(~failed, 1))}, **by_time)
+    ends = turns.groupBy("user_id", "turn").agg(
+        F.max(F.when(F.col("event_type") == SUCCESS, F.col("seq"))).alias("success_seq"), F.count_if(failed).alias("failures"),
+        F.min(F.when(failed, F.col("ts"))).alias("first_fail_ts"), F.max_by("quick", F.when(failed, F.struct("ts", "seq"))).alias("quick"))
+    firsts = rows.where((F.col("event_type") == SUCCESS) & F.col("ip").isNotNull()).groupBy("user_id", "ip").agg(F.min(F.struct("ts", "seq")).alias("at"))
+    known = running(firsts.select("user_id", "ip", "at.ts", "at.seq"), ["user_id"], ["ts", "seq"], {"known_ips": ("count", None)}, **by_time)
+    new = known.where("known_ips > 0").select("user_id", F.col("seq").alias("success_seq"), F.col("ts").alias("success_ts"), "ip", "known_ips")
+    return new.join(ends.where("quick"), ["user_id", "success_seq"]).select(
+        "user_id", "success_seq", "success_ts", "ip", "failures", "first_fail_ts", "known_ips")
+
+
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """Message-bus payloads for failed-login alerts: user_id, seq, ts,
     prev_seq, prev_ts as comma-joined decimals (times in epoch seconds)."""
@@ -105,3 +133,16 @@ FROM r JOIN (SELECT ring_id, count(DISTINCT user_id) AS accounts, count(DISTINCT
              FROM r JOIN f USING (user_id) GROUP BY ring_id) USING (ring_id)
 WHERE accounts > 1
 """
+
+ACCOUNT_TAKEOVERS_SQL = f"""
+WITH a AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, seq) AS n FROM ({_ATTEMPTS})),
+b AS (SELECT *, n - 1 - coalesce(max(CASE WHEN event_type <> 'fail' THEN n END)
+                 OVER (PARTITION BY user_id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS failures,
+             lag(ts) OVER (PARTITION BY user_id ORDER BY n) AS t1, lag(ts, 2) OVER (PARTITION BY user_id ORDER BY n) AS t2 FROM a),
+k AS (SELECT s.user_id, s.n, count(DISTINCT o.ip) AS known_ips, count(*) FILTER (o.ip = s.ip) AS same
+      FROM a s JOIN a o ON o.user_id = s.user_id AND o.n < s.n AND o.event_type = 'success' AND s.event_type = 'success'
+      GROUP BY s.user_id, s.n)
+SELECT b.user_id, b.seq AS success_seq, epoch_ms(b.ts * 1000) AS success_ts, b.ip, b.failures, epoch_ms(f.ts * 1000) AS first_fail_ts, known_ips
+FROM b JOIN k USING (user_id, n) JOIN a f ON f.user_id = b.user_id AND f.n = b.n - b.failures
+WHERE b.failures >= 2 AND t1 - t2 < 2 AND b.ip IS NOT NULL AND same = 0 AND known_ips > 0
+"""

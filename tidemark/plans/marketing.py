@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import millis_to_ts, utc_day
 from tidemark.operators.dedup import drop_identical
+from tidemark.operators.patterns import next_matching
 from tidemark.operators.windows import sliding_counts
 from tidemark.sinks.tables import write_days
 from tidemark.sources.tables import read_log
@@ -67,6 +68,29 @@ def channel_retention(spark: SparkSession, folder: str) -> DataFrame:
                                                         (F.col("retained") / F.col("devices")).alias("retention"))
 
 
+def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The channels that lead devices to their purchases: by first contact, last contact and shared credit.
+
+    A contact is a view or click that came through a channel. It counts for the
+    device's next purchase, at once or later, and for all purchases of that
+    moment. ``credit`` shares each purchase among its contacts.
+    """
+    events = drop_identical(read_log(spark, folder, "marketing_log")).withColumn("ts", millis_to_ts("ts"))
+    bought = F.col("behavior") == "PURCHASE"
+    events = events.where(bought | (F.col("behavior").isin("BROWSE", "CLICK") & F.col("channel").isNotNull()))
+    moments = events.groupBy("user_id", "ts", bought.alias("bought"), F.when(~bought, F.col("channel")).alias("channel")).agg(F.count("*").alias("n"))
+    led = next_matching(moments, ["user_id"], ["ts", "bought", "channel"], F.col("bought"), ["ts", "n"]).where("NOT bought AND next IS NOT NULL")
+    shares = led.groupBy("user_id", "next", "channel").agg(F.sum("n").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    purchase = Window.partitionBy("user_id", "next")
+    shares = shares.select("channel", F.col("next.n").alias("purchases"), (F.col("n") / F.sum("n").over(purchase)).alias("share"),
+                           (F.min(F.struct("first", "channel")).over(purchase)["channel"] == F.col("channel")).alias("is_first"),
+                           (F.min(F.struct(-F.unix_micros("last"), "channel")).over(purchase)["channel"] == F.col("channel")).alias("is_last"))
+    none = F.lit(0)
+    return shares.groupBy("channel").agg(F.sum("purchases").alias("purchases"), F.sum(F.when(F.col("is_first"), F.col("purchases")).otherwise(none)).alias("first_touch"),
+                                         F.sum(F.when(F.col("is_last"), F.col("purchases")).otherwise(none)).alias("last_touch"),
+                                         F.sum(F.col("purchases") * F.col("share")).alias("credit"))
+
+
 CHANNEL_RETENTION_SQL = """
 WITH a AS (SELECT user_id, ts, channel, ts // 86400000 AS day FROM marketing_log
            WHERE behavior IN ('BROWSE', 'CLICK', 'PURCHASE') AND channel IS NOT NULL),
@@ -90,3 +114,15 @@ SELECT user_id, behavior, channel, epoch_ms(ts) AS ts, CAST(epoch_ms(ts) AS DATE
 FROM (SELECT DISTINCT user_id, behavior, channel, ts FROM marketing_log)
 WHERE behavior IN ('BROWSE', 'CLICK', 'PURCHASE', 'UNINSTALL') AND channel IS NOT NULL
 """
+
+CHANNEL_ATTRIBUTION_SQL = """
+WITH e AS (SELECT DISTINCT * FROM marketing_log),
+p AS (SELECT user_id, ts, count(*) AS k, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS pt FROM e WHERE behavior = 'PURCHASE' GROUP BY user_id, ts),
+t AS (SELECT p.user_id, p.ts AS bought, k, e.ts, channel FROM p JOIN e ON e.user_id = p.user_id AND e.ts <= p.ts AND (pt IS NULL OR e.ts > pt)
+      WHERE behavior IN ('BROWSE', 'CLICK') AND channel IS NOT NULL),
+w AS (SELECT user_id, bought, count(*) AS n, arg_min(channel, (ts, channel)) AS f, arg_min(channel, (-ts, channel)) AS l FROM t GROUP BY user_id, bought),
+c AS (SELECT user_id, bought, k, channel, count(*) AS own FROM t GROUP BY ALL)
+SELECT channel, sum(k)::BIGINT AS purchases, coalesce(sum(k) FILTER (f = channel), 0)::BIGINT AS first_touch,
+       coalesce(sum(k) FILTER (l = channel), 0)::BIGINT AS last_touch, sum(k * own / n) AS credit
+FROM c JOIN w USING (user_id, bought) GROUP BY channel
+"""

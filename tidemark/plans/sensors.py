@@ -10,6 +10,7 @@ from tidemark.operators.alerts import first_rise_alarm, rising_alarms
 from tidemark.operators.counting import count_sliding, count_tumbling, sessions
 from tidemark.operators.dedup import drop_replays
 from tidemark.operators.lateness import DROPPED, LATE_ACCEPTED, lateness_audit
+from tidemark.operators.patterns import next_matching
 from tidemark.operators.scan import running
 from tidemark.operators.windows import sliding_sums, with_tumbling_window
 from tidemark.sources.tables import read_log
@@ -75,6 +76,27 @@ def rising_alarm(spark: SparkSession, folder: str, *, duration: float = 5) -> Da
                          "readings_to_deadline")
 
 
+def tank_level_series(spark: SparkSession, folder: str, *, step: int = 60, longest_gap: int = 3600) -> DataFrame:
+    """One level per tank and minute (``step`` seconds), on the straight line between its readings.
+
+    Silences of more than ``longest_gap`` seconds are not bridged. ``gap_s`` is
+    the time between the two readings, 0 where a reading falls on the minute.
+    Of readings at the same time the one with the highest ``seq`` counts.
+    """
+    rows = _levelled(spark, folder).groupBy("sensor_id", "ts").agg(F.max_by("level", "seq").cast("double").alias("level"))
+    rows = next_matching(rows, ["sensor_id"], ["ts"], F.lit(True), ["ts", "level"])
+    at, following = F.unix_seconds("ts"), F.unix_seconds("next.ts")
+    gap = following - at
+    last = F.when(gap <= longest_gap, following - 1).otherwise(at)
+    first = F.ceil(at / step) * step
+    minutes = F.when(first <= last, F.sequence(first, last, F.lit(step).cast("long")))
+    points = rows.select("sensor_id", "level", "next", at.alias("at"), gap.alias("gap"), F.explode(minutes).alias("minute"))
+    own = F.col("minute") == F.col("at")
+    between = F.col("level") + (F.col("next.level") - F.col("level")) * ((F.col("minute") - F.col("at")) / F.col("gap"))
+    return points.select("sensor_id", F.timestamp_seconds("minute").alias("minute"), F.when(own, F.col("level")).otherwise(between).alias("level"),
+                         F.when(own, 0).otherwise(F.col("gap")).alias("gap_s"))
+
+
 def rising_alarm_once(spark: SparkSession, folder: str, *, duration: float = 5) -> DataFrame:
     """One alarm per tank at its first rise unless a fall or stall follows
     within ``duration`` seconds."""
@@ -227,6 +249,15 @@ SELECT sensor_id, run_start_seq, epoch_ms(st * 1000) AS run_start_ts, epoch_ms((
 FROM n WHERE nst IS NULL OR nst > st + 5
 """
 
+TANK_LEVEL_SERIES_SQL = f"""
+WITH r AS (SELECT sensor_id, ts, arg_max(level, seq)::DOUBLE AS level FROM ({_L}) GROUP BY sensor_id, ts),
+n AS (SELECT *, lead(ts) OVER w AS nt, lead(level) OVER w AS nl FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY ts)),
+m AS (SELECT *, unnest(range((ts + 59) // 60 * 60, CASE WHEN nt - ts <= 3600 THEN nt ELSE ts + 1 END, 60)) AS m FROM n)
+SELECT sensor_id, epoch_ms(m * 1000) AS minute, CASE WHEN m = ts THEN level ELSE level + (nl - level) * (m - ts) / (nt - ts) END AS level,
+       CASE WHEN m = ts THEN 0 ELSE nt - ts END AS gap_s
+FROM m
+"""
+
 RISING_ALARM_ONCE_SQL = f"""
 WITH p AS (SELECT *, coalesce(lag(level) OVER (PARTITION BY sensor_id ORDER BY ts, seq), 0) AS pl FROM ({_L})),
 f AS (SELECT sensor_id, arg_min(seq, (ts, seq)) AS rise_seq, min(ts) AS rise_ts FROM p WHERE level > pl

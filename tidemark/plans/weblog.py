@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.counting import sessions
 from tidemark.operators.ranking import top_k
 from tidemark.operators.windows import sliding_counts
 from tidemark.sources.access_log import malformed_lines, parse_access_lines, requests
@@ -24,6 +25,19 @@ def access_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return malformed_lines(parsed_access_log(spark, folder))
 
 
+def landing_pages(spark: SparkSession, folder: str, *, pause: int = 1800) -> DataFrame:
+    """The pages on which visits begin: how many end right there, and how far the others go.
+
+    A visit ends when its visitor (address and user) is silent for more than
+    ``pause`` seconds. A page is a URL without its query string.
+    """
+    rows = scan_access_log(spark, folder).select("seq", "ip", F.coalesce("user", F.lit("-")).alias("user"), "ts", F.substring_index("url", "?", 1).alias("page"))
+    visits = sessions(rows, ["ip", "user"], "ts", pause, {"page": F.min_by("page", F.struct("ts", "seq"))})
+    lasted = F.unix_seconds("session_end") - pause - F.unix_seconds("session_start")
+    return visits.groupBy("page").agg(F.count("*").alias("visits"), F.count_if(F.col("readings") == 1).alias("bounces"),
+                                      F.avg("readings").alias("avg_requests"), F.avg(lasted).alias("avg_duration_s"))
+
+
 def write_access_log(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> None:
     """Parse once, write requests and quarantined lines; fail on an empty log."""
     parsed = parsed_access_log(spark, folder).persist()
@@ -71,3 +85,11 @@ SELECT epoch_ms(ws * 1000) AS window_start, epoch_ms((ws + 600) * 1000) AS windo
        CAST(rk AS INTEGER) AS rank, url, requests
 FROM k WHERE rk <= 3
 """
+
+LANDING_PAGES_SQL = f"""
+WITH r AS (SELECT seq, ip, coalesce("user", '-') AS u, epoch(ts)::BIGINT AS t, string_split(url, '?')[1] AS page FROM ({SCAN_ACCESS_LOG_SQL})),
+p AS (SELECT *, lag(t) OVER (PARTITION BY ip, u ORDER BY t, seq) AS pt FROM r),
+v AS (SELECT *, count(*) FILTER (pt IS NULL OR t - pt > 1800) OVER (PARTITION BY ip, u ORDER BY t, seq) AS visit FROM p),
+g AS (SELECT arg_min(page, (t, seq)) AS page, count(*) AS n, max(t) - min(t) AS lasted FROM v GROUP BY ip, u, visit)
+SELECT page, count(*) AS visits, count(*) FILTER (n = 1) AS bounces, avg(n) AS avg_requests, avg(lasted) AS avg_duration_s FROM g GROUP BY page
+"""

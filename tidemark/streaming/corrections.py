@@ -6,6 +6,7 @@ needed to judge it again, a few values, and passes on what an event changes.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,3 +187,68 @@ def count_windows(readings: DataFrame, *, size: int = 3) -> DataFrame:
 
     return readings.select("sensor_id", "seq", "level").groupBy("sensor_id").applyInPandasWithState(
         count, GROUPS, "number long, first_seq long, total long, last_seq long", "append", GroupStateTimeout.NoTimeout)
+
+
+# --- runs of rising levels --------------------------------------------------------------------
+
+ALARMS = "sensor_id string, run_start_seq long, run_start_ts long, run_length long, readings_to_deadline long"
+
+
+def _alarms(seqs: np.ndarray, times: np.ndarray, levels: np.ndarray, duration: int) -> set:
+    """The alarming runs among readings in (time, seq) order."""
+    starts = np.flatnonzero(np.concatenate([[True], levels[1:] <= levels[:-1]]))
+    ends, begun = np.append(starts[1:], len(seqs)), times[starts]
+    alarms = np.append(begun[1:] > begun[:-1] + duration, True)
+    in_time = np.minimum(np.searchsorted(times, begun + duration, "right"), ends) - starts
+    return set(zip(*(x[alarms].tolist() for x in (seqs[starts], begun, ends - starts, in_time)), strict=True))
+
+
+def rising_alarm_changes(readings: DataFrame, *, duration: int = 5) -> DataFrame:
+    """Alarms that a batch adds, changes or, with a null ``run_length``, withdraws.
+
+    A late reading can split or join runs at any time, so a tank keeps all its
+    readings. Runs are judged again from the last one that began before the
+    earliest new reading.
+    """
+    def change(key, batches, state):
+        kept = [np.array(x, np.int64) for x in state.get] if state.exists else [np.zeros(0, np.int64)] * 3
+        new = pd.concat(list(batches)).drop_duplicates("seq")
+        new = new[~new["seq"].isin(kept[0])]
+        if new.empty:
+            return
+        both = [np.concatenate([x, new[c].to_numpy(np.int64)]) for x, c in zip(kept, ("seq", "ts", "level"), strict=True)]
+        order = np.lexsort(both[:2])
+        both = [x[order] for x in both]
+        state.update(tuple(x.tolist() for x in both))
+        # Nothing changes for the runs before this one, whose start stays.
+        rises = np.concatenate([[True], kept[2][1:] <= kept[2][:-1]])[: len(kept[0])]
+        earlier = np.flatnonzero(rises & (kept[1] < new["ts"].min()))
+        cut = int(earlier[-1]) if len(earlier) else 0
+        before = _alarms(*(x[cut:] for x in kept), duration) if len(kept[0]) else set()
+        after = _alarms(*(x[cut:] for x in both), duration)
+        gone = {x[0] for x in before} - {x[0] for x in after}
+        rows = [(key[0], *x) for x in after - before] + [(key[0], seq, None, None, None) for seq in gone]
+        if rows:
+            names = [c.split()[0] for c in ALARMS.split(", ")]
+            yield pd.DataFrame(rows, columns=names).astype({c: "Int64" for c in names[2:]})
+
+    rows = readings.where(F.col("level").isNotNull()).select("sensor_id", "seq", "ts", F.col("level").cast("long").alias("level"))
+    return rows.groupBy("sensor_id").applyInPandasWithState(change, ALARMS, "seqs array<long>, times array<long>, levels array<long>", "append", GroupStateTimeout.NoTimeout)
+
+
+def start_rising_alarms(readings: DataFrame, table: str, checkpoint: str, *, duration: int = 5) -> StreamingQuery:
+    """Keep the alarms for all runs of rising levels in ``table``."""
+    def handle(batch, batch_id):
+        add_batch(batch.withColumn("version", F.lit(batch_id)), table, batch_id, newest("run_start_seq"))
+
+    return start_batches(rising_alarm_changes(readings, duration=duration), handle, checkpoint)
+
+
+def read_rising_alarms(spark: SparkSession, table: str, now: int | None = None, *, duration: int = 5) -> DataFrame:
+    """The alarms raised by ``now`` (epoch seconds); without it, every deadline counts as passed."""
+    alarms = read_merged(spark, table, newest("run_start_seq")).where("run_length IS NOT NULL")
+    deadline = F.col("run_start_ts") + duration
+    if now is not None:
+        alarms = alarms.where(deadline < now)
+    return alarms.select("sensor_id", "run_start_seq", F.timestamp_seconds("run_start_ts").alias("run_start_ts"), F.timestamp_seconds(deadline).alias("deadline"),
+                         "run_length", "readings_to_deadline")
