@@ -67,15 +67,15 @@ def _encoded(batches):
         counts = np.bincount(number, minlength=len(distinct))
         order = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which pack well
         distinct, counts, number = distinct.take(pa.array(order)), counts[order], np.argsort(order)[number]
-        breaks = np.concatenate([[0], np.cumsum(BREAKS[words.data])])[words.start]
+        breaks = np.searchsorted(np.flatnonzero(BREAKS[words.data]), words.start)  # before each word
         opens = np.concatenate([[True], breaks[1:] != breaks[:-1]])[: len(breaks)]
         opens[words.first[words.first < len(opens)]] = True
         sequence = np.zeros(len(number) + int(opens.sum()), np.int32)
         sequence[np.arange(len(number)) + np.cumsum(opens)] = number + 1
-        yield pa.RecordBatch.from_pylist([{"chunk": chunk, "lang": lang, "n_words": len(number), "words": distinct.to_pylist(),
-                                           "counts": counts.tolist(), "sequence": packed_numbers(sequence)}],
-                                         pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.list_(pa.binary())),
-                                                    ("counts", pa.list_(pa.int64())), ("sequence", pa.binary())]))
+        whole = [0, len(distinct)]
+        yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([lang], pa.string()), pa.array([len(number)]), pa.ListArray.from_arrays(whole, distinct.cast(pa.binary())),
+                                          pa.ListArray.from_arrays(whole, pa.array(counts)), pa.array([packed_numbers(sequence)], pa.binary())],
+                                         [x.split()[0] for x in CHUNKS.split(", ")])
 
 
 def _frequent(asked: DataFrame, key: list[str], min_count: int) -> DataFrame:
