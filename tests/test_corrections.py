@@ -86,3 +86,13 @@ def test_alarms_follow_late_readings(spark):
     assert canon(alarms.collect()) == canon(con.execute(sensors.RISING_ALARM_SQL).fetchall())
     first = min(r.deadline for r in alarms.collect()).timestamp()
     assert corrections.read_rising_alarms(spark, f"{base}/out", int(first)).isEmpty()
+
+
+def test_running_totals_are_exact_beyond_floating_point(spark):
+    large = (1 << 53) + 1
+    steps = [[(1, None), (2, 2), (3, None)], [(3, None), (4, 0), (5, 2)]]
+    names = [f.name for f in schemas.TABLES["sensor_log"].fields]
+    rows = [[tuple({"seq": seq, "sensor_id": "a", "ts": seq, "level": level, "ingest_ms": seq}[n] for n in names) for seq, level in step] for step in steps]
+    base = delivered(spark, "sensor_log", rows, lambda s, o, c: start_files(stateful.running_totals(s.withColumn("level", s.level * (1 << 52) + 1), "sensor_id", "level"), o, c))
+    got = [tuple(r) for r in spark.read.parquet(f"{base}/out").orderBy("seq").select("seq", "level", "sum_so_far", "max_so_far").collect()]
+    assert got == [(1, None, None, None), (2, large, large, large), (3, None, large, large), (4, 1, large + 1, large), (5, large, 2 * large + 1, large)]

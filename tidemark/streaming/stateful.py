@@ -333,7 +333,9 @@ def running_totals(stream: DataFrame, key: str, value: str | None, *, seq: str =
     (nulls skipped) in seq order. State per key: those three and the last
     seq, so replays count once."""
     cols = list(dict.fromkeys([seq, key, *keep] + ([value] if value else [])))
-    rows = stream.select(*cols)
+    # A column with nulls would reach pandas as floating point, which is inexact above 2**53.
+    number = F.coalesce(F.col(value), F.lit(0)) if value else F.lit(0)
+    rows = stream.select(*cols, number.cast("long").alias("_number"), (F.col(value).isNotNull() if value else F.lit(True)).alias("_known"))
     fields = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
     out_schema = ", ".join([f"{c} {fields[c]}" for c in cols]
                            + ["count_so_far long", "sum_so_far long", "max_so_far long"])
@@ -344,15 +346,16 @@ def running_totals(stream: DataFrame, key: str, value: str | None, *, seq: str =
         pdf = pdf[pdf[seq] > last]
         if pdf.empty:
             return
-        vals = pdf[value].astype("float64") if value else pd.Series(0.0, index=pdf.index)
+        vals, known = pdf["_number"], pdf["_known"]
         counts = n + pd.Series(range(1, len(pdf) + 1), index=pdf.index, dtype="int64")
-        sums = vals.fillna(0).cumsum() + (total or 0)
-        seen = vals.notna().cumsum() + (0 if total is None else 1)
-        sums = sums.where(seen > 0)
-        tops = vals.cummax().ffill()
+        seen = known.cumsum() + (0 if total is None else 1) > 0
+        sums = vals.cumsum() + (total or 0)
+        tops = vals.where(known, -(1 << 63) if top is None else top).cummax()
         if top is not None:
-            tops = tops.fillna(float(top)).clip(lower=float(top))
-        out = pdf.assign(count_so_far=counts, sum_so_far=sums.astype("Int64"), max_so_far=tops.astype("Int64"))
+            tops = tops.clip(lower=top)
+        out = pdf.assign(count_so_far=counts, sum_so_far=sums.astype("Int64").where(seen), max_so_far=tops.astype("Int64").where(seen))
+        if value:
+            out[value] = vals.astype("Int64").where(known)
         last_sum = out["sum_so_far"].iloc[-1]
         last_top = out["max_so_far"].iloc[-1]
         state.update((int(counts.iloc[-1]), None if pd.isna(last_sum) else int(last_sum),
