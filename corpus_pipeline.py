@@ -46,13 +46,15 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Cut long passages that occur more than once; drop documents of which nothing is left.
 
     A character that a cut splits is dropped. A null text becomes an empty one.
+    A column ``n_chars``, if there is one, follows the text.
     """
     others = [c for c in docs.columns if c != "text"]
     cut, changed = without_repeated_bytes(docs, PASSAGE_BYTES, carried=others), F.col("n_removed") > 0
     rest = F.make_valid_utf8(F.col("kept").cast("string"))
     cut = cut.withColumn("text", F.when(changed, F.regexp_replace(rest, "�", "")).otherwise(rest)).filter(~changed | (F.trim("text") != ""))
     values = {c: F.col("carried")[c] for c in others} | {"text": F.col("text")}
-    values["n_chars"] = F.when(changed, F.length("text")).otherwise(values["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    if "n_chars" in others:
+        values["n_chars"] = F.when(changed, F.length("text")).otherwise(values["n_chars"]).cast(docs.schema["n_chars"].dataType)
     return cut.select([values[c].alias(c) for c in docs.columns])
 
 
