@@ -19,3 +19,11 @@ def test_repeated_passage_of_little_over_fifty_words_is_cut(spark, sf_small):
     left = corpus_pipeline.no_repeated_passages(spark, docs, sf_small).collect()
     assert len(left) == 3
     assert not any("word30" in r.text for r in left)
+
+
+def test_passages_are_cut_without_a_length_column(spark, sf_small):
+    passage = " ".join(f"word{i}" for i in range(10, 90))
+    docs = documents(spark, [f"one {passage}", f"two {passage}"]).select("doc_id", "text")
+    left = corpus_pipeline.no_repeated_passages(spark, docs, sf_small)
+    assert left.columns == ["doc_id", "text"]
+    assert sorted(r.text.strip() for r in left.collect()) == ["one", "two"]
