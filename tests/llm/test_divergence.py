@@ -66,3 +66,11 @@ def test_more_sources_than_a_block_holds(spark):
 
 def test_no_documents(spark):
     assert module.source_divergence(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_stored_chunks_are_much_smaller_than_plain_numbers(spark):
+    texts = [("en", "a", " ".join("word" + chr(97 + (i + j) % 26) for j in range(20))) for i in range(3000)]
+    rows = spark.createDataFrame(texts, "lang string, source string, text string").coalesce(1)
+    chunks = rows.mapInArrow(module._encoded, module.CHUNKS)
+    stored = chunks.selectExpr("sum(length(of) + length(doc) + length(term) + length(n))").first()[0]
+    assert stored < 3000 * 20 * 12 / 4
