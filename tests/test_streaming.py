@@ -9,7 +9,7 @@ import numpy as np
 from tidemark import schemas
 from tidemark.streaming import stateful
 from tidemark.streaming.io import start_files, stream_log
-from tidemark.streaming.sliding import windows_to_emit
+from tidemark.streaming.sliding import equal_runs, windows_to_emit
 
 
 def test_windows_to_emit_prefix_sums():
@@ -79,3 +79,8 @@ def test_order_deadlines_report_unpaid_then_correct(spark):
     assert (10, "unpaid") in got and (10, "paid_late") in got
     assert (12, "orphan_pay") in got
     assert all(oid != 99 for oid, _ in got)
+
+
+def test_neighbouring_windows_with_equal_counts_are_one_run():
+    first, last, counts = equal_runs(np.array([5, 10, 15, 30, 35]), np.array([1, 1, 2, 2, 2]), 5)
+    assert [first.tolist(), last.tolist(), counts.tolist()] == [[5, 15, 30], [10, 15, 35], [1, 2, 2]]

@@ -13,6 +13,9 @@ closed; the emission bound is that watermark plus ``size``, i.e. the highest
 time minus ``delay``. An event-time timeout wakes a key when its next window
 closes, so idle keys still emit. Each key remembers the highest ``seq`` it
 has counted (delivery in seq order), so replays count once.
+
+Neighbouring windows mostly hold the same rows. The state function hands on one
+row per run of windows with equal counts, and Spark makes a row of each window.
 """
 
 from __future__ import annotations
@@ -54,6 +57,13 @@ def windows_to_emit(panes: np.ndarray, counts: np.ndarray, emitted: int | None,
     return ends, total
 
 
+def equal_runs(ends: np.ndarray, counts: np.ndarray, slide: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First end, last end and count of each run of neighbouring windows with the same count."""
+    breaks = np.flatnonzero((np.diff(ends) != slide) | (np.diff(counts) != 0))
+    first, last = np.append(0, breaks + 1), np.append(breaks, len(ends) - 1)
+    return ends[first], ends[last], counts[first]
+
+
 def sliding_counts(stream: DataFrame, keys: Sequence[str], *, ts: str = "ts", seq: str = "seq",
                    size_s: int = 3600, slide_s: int = 5, delay_s: int = 60, name: str = "count") -> DataFrame:
     """Rows per key and sliding window ``[start, start + size)`` (starts on
@@ -66,7 +76,7 @@ def sliding_counts(stream: DataFrame, keys: Sequence[str], *, ts: str = "ts", se
     rows = stream.select(*keys, seq, ts).withWatermark(ts, f"{size_s + delay_s} seconds")
     key_fields = [f for f in rows.schema.fields if f.name in keys]
     out_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in key_fields]
-                           + ["window_start timestamp", "window_end timestamp", f"{name} bigint"])
+                           + ["first_end bigint", "last_end bigint", f"{name} bigint"])
 
     def fn(key, batches, state: GroupState):
         if state.exists:
@@ -102,11 +112,10 @@ def sliding_counts(stream: DataFrame, keys: Sequence[str], *, ts: str = "ts", se
         else:
             state.remove()
         if len(ends):
-            out = {k: [v] * len(ends) for k, v in zip(keys, key)}
-            out["window_start"] = pd.to_datetime(ends - size, unit="ms")
-            out["window_end"] = pd.to_datetime(ends, unit="ms")
-            out[name] = totals
-            yield pd.DataFrame(out)
-
-    return rows.groupBy(*keys).applyInPandasWithState(fn, out_schema, STATE, "append",
-                                                      GroupStateTimeout.EventTimeTimeout)
+            first, last, totals = equal_runs(ends, totals, slide)
+            out = {k: [v] * len(first) for k, v in zip(keys, key)}
+            yield pd.DataFrame(out | {"first_end": first, "last_end": last, name: totals})
+
+    runs = rows.groupBy(*keys).applyInPandasWithState(fn, out_schema, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    windows = runs.withColumn("_end", F.explode(F.sequence("first_end", "last_end", F.lit(slide))))
+    return windows.select(*keys, F.timestamp_millis(F.col("_end") - size).alias("window_start"), F.timestamp_millis("_end").alias("window_end"), name)
