@@ -5,7 +5,7 @@ rely on the stream delivering rows in ``seq`` order across micro-batches;
 inside a batch each key's rows are sorted by ``seq``. Every key keeps the
 highest ``seq`` it has handled, so a replayed row (same ``seq``), also one
 re-delivered after a restart, changes nothing. State is checkpointed with
-the query; per-key state is one small row, never the key's history.
+the query; per key it is a few values, never the key's history.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidemark.functions.time import seconds_to_ts, utc_day
 from tidemark.streaming.io import start_batches
 from tidemark.streaming.merged import add_batch, newest, read_merged
+from tidemark.streaming.shared import entries, grouped, remember
 
 DAY_MS = 86_400_000
 
@@ -46,29 +47,34 @@ def click_flags(stream: DataFrame, *, threshold: int = 100, retention: str = "30
     pass / alert / drop. A key's count is cleared by an event-time timeout
     once the watermark (max time minus ``retention``) passes the day's end."""
     clicks = (stream.select("seq", "user_id", "province", "ad_id", seconds_to_ts("ts").alias("ts"))
-              .withColumn("day", utc_day("ts")).withWatermark("ts", retention))
+              .withColumn("day", F.unix_date(utc_day("ts"))).withWatermark("ts", retention))
+    keys = ["province", "ad_id", "day"]
 
     def fn(key, batches, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        count, last = state.get if state.exists else (0, -1)
-        pdf = _concat(batches).sort_values("seq").drop_duplicates("seq")
-        pdf = pdf[pdf["seq"] > last]
-        if pdf.empty:
-            return
-        nos = pd.Series(range(count + 1, count + 1 + len(pdf)), index=pdf.index, dtype="int64")
-        status = pd.Series("pass", index=pdf.index, dtype=object)
-        status[nos == threshold] = "alert"
-        status[nos > threshold] = "drop"
-        state.update((int(nos.iloc[-1]), int(pdf["seq"].iloc[-1])))
-        day_end = (pd.Timestamp(key[2]) - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1) + DAY_MS
-        state.setTimeoutTimestamp(int(day_end))
-        yield pdf.assign(click_no=nos, status=status)[
-            ["seq", "user_id", "province", "ad_id", "ts", "day", "click_no", "status"]]
+        known, out = entries(state, 3), None
+        if not state.hasTimedOut:
+            pdf = _concat(batches).sort_values("seq").drop_duplicates([*keys, "seq"])
+            last, nos = {k: values[1] for k, values in known.items()}, []
+            for seq, *k in zip(pdf["seq"].tolist(), *(pdf[c].tolist() for c in keys), strict=True):
+                k = tuple(k)
+                new = seq > last.get(k, -1)
+                nos.append(known.get(k, (0,))[0] + 1 if new else 0)
+                if new:
+                    known[k] = nos[-1], seq
+            out = pdf.assign(click_no=nos)
+        wm = state.getCurrentWatermarkMs()
+        known = {k: values for k, values in known.items() if (k[2] + 1) * DAY_MS >= wm}
+        remember(state, known, 3)
+        if known:
+            state.setTimeoutTimestamp(max((min(k[2] for k in known) + 1) * DAY_MS, wm + 1))
+        if out is not None:
+            yield out.loc[out["click_no"] > 0, ["seq", "user_id", "province", "ad_id", "ts", "day", "click_no"]]
 
-    return clicks.groupBy("province", "ad_id", "day").applyInPandasWithState(
-        fn, FLAG_SCHEMA, "click_no long, last_seq long", "append", GroupStateTimeout.EventTimeTimeout)
+    numbered = grouped(clicks, *keys).applyInPandasWithState(
+        fn, "seq long, user_id long, province string, ad_id long, ts timestamp, day int, click_no long",
+        "provinces array<string>, ad_ids array<long>, days array<int>, click_nos array<long>, last_seqs array<long>", "append", GroupStateTimeout.EventTimeTimeout)
+    status = F.when(F.col("click_no") < threshold, "pass").when(F.col("click_no") == threshold, "alert").otherwise("drop")
+    return numbered.withColumns({"day": F.date_from_unix_date("day"), "status": status})
 
 
 # --- repeated failed logins ----------------------------------------------------
@@ -105,46 +111,38 @@ def repeated_failures(stream: DataFrame, *, within_s: int = 2) -> DataFrame:
 
 # --- payment / receipt reconciliation ----------------------------------------
 
-PAIR_SCHEMA = ("tx_id string, order_seq long, receipt_seq long, order_id long, pay_ts timestamp, "
-               "receipt_ts timestamp, pay_channel string")
-WAIT_STATE = ("max_seq long, w_side string, w_seq long, w_order_id long, w_ts timestamp, "
-              "w_channel string")
+PAIR_SCHEMA = "tx_id string, order_seq long, receipt_seq long, order_id string, pay_ts long, receipt_ts long, pay_channel string"
+WAIT_STATE = "tx_ids array<string>, last_seqs array<long>, sides array<string>, seqs array<long>, times array<long>, owns array<string>"
 
 
 def reconcile_pairs(rows: DataFrame) -> DataFrame:
     """One-to-one pairing per transaction with one waiting slot, over a tagged
     stream of payments (side 'order') and receipts (side 'receipt') in seq
-    order. The waiting row is the only per-key state."""
+    order. A transaction's state is its last seq and the waiting row."""
+    own = F.when(F.col("side") == "order", F.col("order_id").cast("string")).otherwise(F.col("pay_channel"))
+    rows = rows.select("tx_id", "side", "seq", F.unix_micros("ts").alias("ts"), own.alias("own"))
 
     def fn(key, batches, state: GroupState):
-        if state.exists:
-            max_seq, w_side, w_seq, w_oid, w_ts, w_ch = state.get
-        else:
-            max_seq, w_side, w_seq, w_oid, w_ts, w_ch = -1, None, None, None, None, None
-        pdf = _concat(batches).sort_values("seq").drop_duplicates(["side", "seq"])
-        pdf = pdf[pdf["seq"] > max_seq]
-        if pdf.empty:
-            return
+        known = entries(state)
+        last = {tx: values[0] for tx, values in known.items()}
+        new = _concat(batches)[["tx_id", "side", "seq", "ts", "own"]].sort_values("seq").drop_duplicates(["tx_id", "side", "seq"])
         out = []
-        for r in pdf.itertuples(index=False):
-            if w_side is not None and w_side != r.side:
-                if r.side == "order":
-                    out.append((key[0], r.seq, w_seq, r.order_id, r.ts, w_ts, w_ch))
-                else:
-                    out.append((key[0], w_seq, r.seq, w_oid, w_ts, r.ts, r.pay_channel))
-                w_side = w_seq = w_oid = w_ts = w_ch = None
+        for tx, side, *row in new.itertuples(index=False, name=None):
+            if row[0] <= last.get(tx, -1):
+                continue
+            _, w_side, *waiting = known.get(tx, (None, None))
+            if w_side is None or w_side == side:
+                known[tx] = (row[0], side, *row)
             else:
-                w_side, w_seq, w_oid, w_ts, w_ch = r.side, r.seq, r.order_id, r.ts, r.pay_channel
-        max_seq = int(pdf["seq"].iloc[-1])
-        state.update((max_seq, w_side, None if w_seq is None else int(w_seq),
-                      None if w_oid is None or pd.isna(w_oid) else int(w_oid),
-                      None if w_ts is None else pd.Timestamp(w_ts).to_pydatetime(), w_ch))
+                order, receipt = (row, waiting) if side == "order" else (waiting, row)
+                out.append((tx, order[0], receipt[0], order[2], order[1], receipt[1], receipt[2]))
+                known[tx] = (row[0], None, None, None, None)
+        remember(state, known)
         if out:
-            yield pd.DataFrame(out, columns=["tx_id", "order_seq", "receipt_seq", "order_id", "pay_ts",
-                                             "receipt_ts", "pay_channel"])
+            yield pd.DataFrame(out, columns=["tx_id", "order_seq", "receipt_seq", "order_id", "pay_ts", "receipt_ts", "pay_channel"])
 
-    return rows.groupBy("tx_id").applyInPandasWithState(
-        fn, PAIR_SCHEMA, WAIT_STATE, "append", GroupStateTimeout.NoTimeout)
+    pairs = grouped(rows, "tx_id").applyInPandasWithState(fn, PAIR_SCHEMA, WAIT_STATE, "append", GroupStateTimeout.NoTimeout)
+    return pairs.withColumns({"order_id": F.col("order_id").cast("long"), "pay_ts": F.timestamp_micros("pay_ts"), "receipt_ts": F.timestamp_micros("receipt_ts")})
 
 
 def tagged_payments(orders: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -159,7 +157,7 @@ def tagged_payments(orders: DataFrame, receipts: DataFrame) -> DataFrame:
 
 # --- windows that survive restarts ---------------------------------------------
 
-WINDOW_SCHEMA = "sensor_id string, window_start timestamp, window_end timestamp, readings long, level_sum long"
+WINDOW_SCHEMA = "sensor_id string, window_start long, readings long, level_sum long"
 
 
 def window_totals(stream: DataFrame, *, size_s: int = 7) -> DataFrame:
@@ -167,26 +165,27 @@ def window_totals(stream: DataFrame, *, size_s: int = 7) -> DataFrame:
     rows arrive, however late (no watermark: a window stays open). Replays
     are recognized by seq (delivery in seq order)."""
     size_us = size_s * 1_000_000
-    rows = stream.select("seq", "sensor_id", "level", seconds_to_ts("ts").alias("ts")).withColumn(
-        "window_start", F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(size_us))))
+    us = F.unix_micros(seconds_to_ts("ts"))
+    rows = stream.select("seq", "sensor_id", F.coalesce(F.col("level").cast("long"), F.lit(0)).alias("level"), (us - F.pmod(us, F.lit(size_us))).alias("window_start"))
 
     def fn(key, batches, state: GroupState):
-        readings, total, last = state.get if state.exists else (0, 0, -1)
-        pdf = _concat(batches).sort_values("seq").drop_duplicates("seq")
-        pdf = pdf[pdf["seq"] > last]
-        if pdf.empty:
-            return
-        readings += len(pdf)
-        total += int(pdf["level"].fillna(0).sum())
-        state.update((readings, total, int(pdf["seq"].iloc[-1])))
-        start = pd.Timestamp(key[1])
-        yield pd.DataFrame({"sensor_id": [key[0]], "window_start": [start],
-                            "window_end": [start + pd.Timedelta(seconds=size_s)],
-                            "readings": [readings], "level_sum": [total]})
-
-    return rows.groupBy("sensor_id", "window_start").applyInPandasWithState(
-        fn, WINDOW_SCHEMA, "readings long, level_sum long, last_seq long", "update",
+        known, changed = entries(state, 2), {}
+        last = {k: values[2] for k, values in known.items()}
+        pdf = _concat(batches).sort_values("seq").drop_duplicates(["sensor_id", "window_start", "seq"])
+        for sensor, start, seq, level in zip(*(pdf[c].tolist() for c in ("sensor_id", "window_start", "seq", "level")), strict=True):
+            k = sensor, start
+            if seq > last.get(k, -1):
+                readings, total, _ = known.get(k, (0, 0, -1))
+                known[k] = changed[k] = readings + 1, total + level, seq
+        remember(state, known, 2)
+        if changed:
+            yield pd.DataFrame([(*k, *values[:2]) for k, values in changed.items()], columns=["sensor_id", "window_start", "readings", "level_sum"])
+
+    totals = grouped(rows, "sensor_id", "window_start").applyInPandasWithState(
+        fn, WINDOW_SCHEMA, "sensor_ids array<string>, starts array<long>, readings array<long>, level_sums array<long>, last_seqs array<long>", "update",
         GroupStateTimeout.NoTimeout)
+    return totals.select("sensor_id", F.timestamp_micros("window_start").alias("window_start"), F.timestamp_micros(F.col("window_start") + size_us).alias("window_end"),
+                         "readings", "level_sum")
 
 
 def start_window_totals(stream: DataFrame, table: str, checkpoint: str, *, size_s: int = 7) -> StreamingQuery:
@@ -251,9 +250,8 @@ def fail_pairs_in_time(stream: DataFrame, *, delay: str = "10 seconds", within_m
 
 # --- order timeouts ----------------------------------------------------------
 
-TIMEOUT_SCHEMA = ("order_id long, status string, create_ts timestamp, pay_ts timestamp, latency_s long, "
-                  "reported_at timestamp")
-ORDER_STATE = "create_ms long, pay_ms long, reported string"
+TIMEOUT_SCHEMA = "order_id long, status string, create_ts long, pay_ts long, latency_s long, reported_at long"
+ORDER_STATE = "order_ids array<long>, creates array<long>, pays array<long>, reported array<string>, due array<long>"
 
 
 def order_deadlines(stream: DataFrame, *, timeout_s: int = 900, retention_s: int = 3600,
@@ -272,51 +270,50 @@ def order_deadlines(stream: DataFrame, *, timeout_s: int = 900, retention_s: int
     ahead = (accept_s - delay_s) * 1000
 
     def row(oid, status, c, p, at):
-        lat = None if c is None or p is None else (p - c) // 1000
-        ts = (lambda v: None if v is None else pd.Timestamp(v, unit="ms"))
-        return (oid, status, ts(c), ts(p), lat, ts(at))
+        return (oid, status, c, p, None if c is None or p is None else (p - c) // 1000, at)
 
     def fn(key, batches, state: GroupState):
-        c, p, reported = state.get if state.exists else (None, None, None)
+        known, touched, out = entries(state), set(), []
         wm = state.getCurrentWatermarkMs() + ahead
-        out = []
-        if state.hasTimedOut:
-            if c is not None and p is None and reported is None:
-                out.append(row(key[0], "unpaid", c, p, c + t_ms))
-                reported = "unpaid"
-            elif c is None and p is not None:
-                out.append(row(key[0], "orphan_pay", c, p, wm))
-                state.remove()
-                yield pd.DataFrame(out, columns=TIMEOUT_COLS)
-                return
-            if c is not None and wm >= c + t_ms + r_ms:
-                state.remove()
-                if out:
-                    yield pd.DataFrame(out, columns=TIMEOUT_COLS)
-                return
-        else:
-            pdf = _concat(batches)
-            ms = _ms(pdf["ts"])
-            creates, pays = ms[pdf["event_type"] == "create"], ms[pdf["event_type"] == "pay"]
-            if len(creates):
-                c = int(creates.min()) if c is None else min(c, int(creates.min()))
-            if len(pays):
-                p = int(pays.min()) if p is None else min(p, int(pays.min()))
+        if not state.hasTimedOut:
+            new = _concat(batches)
+            for oid, kind, t in zip(new["order_id"].tolist(), new["event_type"], _ms(new["ts"]).tolist(), strict=True):
+                c, p, reported, due = known.get(oid, (None, None, None, None))
+                if kind == "create":
+                    c = t if c is None else min(c, t)
+                else:
+                    p = t if p is None else min(p, t)
+                known[oid] = c, p, reported, due
+                touched.add(oid)
+        for oid in touched:
+            c, p, reported, _ = known[oid]
             if c is not None and p is not None and reported in (None, "unpaid"):
-                status = "paid" if p - c < t_ms else "paid_late"
-                out.append(row(key[0], status, c, p, max(p, c)))
-                reported = status
-        state.update((c, p, reported))
-        if c is not None:
-            due = c + t_ms if reported is None else c + t_ms + r_ms
-        else:
-            due = p + r_ms
-        state.setTimeoutTimestamp(int(max(due, wm + 1)) - ahead)
+                reported = "paid" if p - c < t_ms else "paid_late"
+                out.append(row(oid, reported, c, p, max(p, c)))
+            known[oid] = c, p, reported, None
+        for oid in [oid for oid, values in known.items() if values[3] is not None and values[3] < wm]:
+            c, p, reported, _ = known[oid]
+            if c is None:
+                out.append(row(oid, "orphan_pay", c, p, wm))
+            elif p is None and reported is None:
+                out.append(row(oid, "unpaid", c, p, c + t_ms))
+                reported = "unpaid"
+            known[oid] = c, p, reported, None
+            if c is None or wm >= c + t_ms + r_ms:
+                del known[oid]
+        for oid, (c, p, reported, due) in known.items():
+            if due is None:
+                due = p + r_ms if c is None else c + t_ms if reported is None else c + t_ms + r_ms
+                known[oid] = c, p, reported, max(due, wm + 1)
+        remember(state, known)
+        if known:
+            state.setTimeoutTimestamp(max(min(values[3] for values in known.values()), wm + 1) - ahead)
         if out:
-            yield pd.DataFrame(out, columns=TIMEOUT_COLS)
+            yield pd.DataFrame(out, columns=TIMEOUT_COLS).astype({c: "Int64" for c in TIMEOUT_COLS[2:]})
 
-    return ev.groupBy("order_id").applyInPandasWithState(
+    found = grouped(ev, "order_id").applyInPandasWithState(
         fn, TIMEOUT_SCHEMA, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return found.withColumns({c: F.timestamp_millis(c) for c in ("create_ts", "pay_ts", "reported_at")})
 
 
 TIMEOUT_COLS = ["order_id", "status", "create_ts", "pay_ts", "latency_s", "reported_at"]
@@ -324,9 +321,6 @@ TIMEOUT_COLS = ["order_id", "status", "create_ts", "pay_ts", "latency_s", "repor
 
 # --- running aggregates in arrival order ---------------------------------------
 
-RUNNING_STATE = "n long, total long, top long, last_seq long"
-
-
 def running_totals(stream: DataFrame, key: str, value: str | None, *, seq: str = "seq",
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Every row with its key's running count, sum and maximum of ``value``
@@ -340,30 +334,28 @@ def running_totals(stream: DataFrame, key: str, value: str | None, *, seq: str =
     out_schema = ", ".join([f"{c} {fields[c]}" for c in cols]
                            + ["count_so_far long", "sum_so_far long", "max_so_far long"])
 
-    def fn(k, batches, state: GroupState):
-        n, total, top, last = state.get if state.exists else (0, None, None, -1)
-        pdf = _concat(batches).sort_values(seq).drop_duplicates(seq)
-        pdf = pdf[pdf[seq] > last]
-        if pdf.empty:
+    def fn(_, batches, state: GroupState):
+        known = entries(state)
+        last = {k: values[3] for k, values in known.items()}
+        pdf = _concat(batches).sort_values(seq).drop_duplicates([key, seq])
+        pdf = pdf[[at > last.get(k, -1) for k, at in zip(pdf[key].tolist(), pdf[seq].tolist(), strict=True)]]
+        totals = []
+        for k, at, number, is_known in zip(*(pdf[c].tolist() for c in (key, seq, "_number", "_known")), strict=True):
+            n, total, top, _ = known.get(k, (0, None, None, -1))
+            if is_known:
+                total, top = (total or 0) + number, number if top is None else max(top, number)
+            known[k] = n + 1, total, top, at
+            totals.append(known[k][:3])
+        if not totals:
             return
-        vals, known = pdf["_number"], pdf["_known"]
-        counts = n + pd.Series(range(1, len(pdf) + 1), index=pdf.index, dtype="int64")
-        seen = known.cumsum() + (0 if total is None else 1) > 0
-        sums = vals.cumsum() + (total or 0)
-        tops = vals.where(known, -(1 << 63) if top is None else top).cummax()
-        if top is not None:
-            tops = tops.clip(lower=top)
-        out = pdf.assign(count_so_far=counts, sum_so_far=sums.astype("Int64").where(seen), max_so_far=tops.astype("Int64").where(seen))
+        remember(state, known)
+        out = pdf.assign(**{c: pd.array(x, "Int64") for c, x in zip(("count_so_far", "sum_so_far", "max_so_far"), zip(*totals), strict=True)})
         if value:
-            out[value] = vals.astype("Int64").where(known)
-        last_sum = out["sum_so_far"].iloc[-1]
-        last_top = out["max_so_far"].iloc[-1]
-        state.update((int(counts.iloc[-1]), None if pd.isna(last_sum) else int(last_sum),
-                      None if pd.isna(last_top) else int(last_top), int(pdf[seq].iloc[-1])))
+            out[value] = out["_number"].astype("Int64").where(out["_known"])
         yield out[cols + ["count_so_far", "sum_so_far", "max_so_far"]]
 
-    return rows.groupBy(key).applyInPandasWithState(fn, out_schema, RUNNING_STATE, "append",
-                                                     GroupStateTimeout.NoTimeout)
+    kept = f"keys array<{fields[key]}>, counts array<long>, totals array<long>, tops array<long>, last_seqs array<long>"
+    return grouped(rows, key).applyInPandasWithState(fn, out_schema, kept, "append", GroupStateTimeout.NoTimeout)
 
 
 # --- message-bus records, once per (partition, offset) -----------------------
