@@ -6,6 +6,8 @@ needed to judge it again, a few values, and passes on what an event changes.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tidemark.plans.orders import CREATE, ORPHAN_PAY, PAID, PAID_LATE, PAY, TIMEOUT, UNPAID
 from tidemark.streaming.io import start_batches
 from tidemark.streaming.merged import add_batch, newest, read_merged
+from tidemark.streaming.shared import entries, grouped, remember
 
 # --- hourly order counts ---------------------------------------------------------
 
@@ -38,21 +41,27 @@ def order_count_changes(events: DataFrame, *, timeout: int = TIMEOUT) -> DataFra
     unpaid order is ``due`` at its deadline and counts from then on.
     """
     def change(key, batches, state):
-        before = state.get if state.exists else (None, None)
-        times = [[t] if t is not None else [] for t in before]
+        known, before, rows = entries(state), {}, []
         for batch in batches:
-            for side, kind in zip(times, (CREATE, PAY)):
-                side += batch.loc[batch["event_type"] == kind, "ts"].tolist()
-        after = tuple(int(min(side)) if side else None for side in times)
-        if after == before:
-            return
-        state.update(after)
-        rows = [(*_place(*after, timeout), 1)] + ([(*_place(*before, timeout), -1)] if before != (None, None) else [])
-        yield pd.DataFrame({"hour": [r[0] for r in rows], "status": [r[1] for r in rows], "due": pd.array([r[2] for r in rows], "Int64"),
-                            "orders": [r[4] for r in rows], "latency": [r[3] * r[4] for r in rows]})
+            for order, kind, ts in zip(batch["order_id"].tolist(), batch["event_type"], batch["ts"].tolist(), strict=True):
+                times = list(known.get(order, (None, None)))
+                before.setdefault(order, tuple(times))
+                side = int(kind == PAY)
+                times[side] = ts if times[side] is None else min(times[side], ts)
+                known[order] = tuple(times)
+        for order, times in before.items():
+            if known[order] != times:
+                rows.append((*_place(*known[order], timeout), 1))
+                if times != (None, None):
+                    rows.append((*_place(*times, timeout), -1))
+        if rows:
+            remember(state, known)
+            yield pd.DataFrame({"hour": [r[0] for r in rows], "status": [r[1] for r in rows], "due": pd.array([r[2] for r in rows], "Int64"),
+                                "orders": [r[4] for r in rows], "latency": [r[3] * r[4] for r in rows]})
 
-    return events.where(F.col("event_type").isin(CREATE, PAY)).select("order_id", "event_type", "ts").groupBy("order_id").applyInPandasWithState(
-        change, CHANGES, "created long, paid long", "append", GroupStateTimeout.NoTimeout)
+    rows = events.where(F.col("event_type").isin(CREATE, PAY)).select("order_id", "event_type", "ts")
+    return grouped(rows, "order_id").applyInPandasWithState(
+        change, CHANGES, "order_ids array<long>, created array<long>, paid array<long>", "append", GroupStateTimeout.NoTimeout)
 
 
 def _summed(changes: DataFrame) -> DataFrame:
@@ -93,21 +102,25 @@ def _first_payments(events: dict, timeout: int) -> dict:
 def paid_pattern_changes(events: DataFrame, *, timeout: int = TIMEOUT) -> DataFrame:
     """Matches that a batch adds, changes or, with a null ``pay_seq``, withdraws."""
     def change(key, batches, state):
-        events = {s: (t, p, x) for s, t, p, x in zip(*state.get, strict=True)} if state.exists else {}
-        before = _first_payments(events, timeout)
+        orders, before, rows = defaultdict(dict), {}, []
+        for (order, seq), event in entries(state, 2).items():
+            orders[order][seq] = event
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                events.setdefault(int(row.seq), (int(row.ts), row.event_type == PAY, row.tx_id))
-        state.update(([*events], *[[e[i] for e in events.values()] for i in range(3)]))
-        after = _first_payments(events, timeout)
-        rows = [(key[0], seq, *after.get(seq, (None,) * 4)) for seq in before.keys() | after.keys() if before.get(seq) != after.get(seq)]
+            for order, seq, ts, kind, tx_id in zip(*(batch[c].tolist() for c in ("order_id", "seq", "ts", "event_type", "tx_id")), strict=True):
+                if order not in before:
+                    before[order] = _first_payments(orders[order], timeout)
+                orders[order].setdefault(seq, (ts, kind == PAY, tx_id))
+        remember(state, {(order, seq): event for order, events in orders.items() for seq, event in events.items()}, 2)
+        for order, old in before.items():
+            new = _first_payments(orders[order], timeout)
+            rows += [(order, seq, *new.get(seq, (None,) * 4)) for seq in old.keys() | new.keys() if old.get(seq) != new.get(seq)]
         if rows:
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in MATCHES.split(", ")])
             yield out.astype({"create_ts": "Int64", "pay_seq": "Int64", "pay_ts": "Int64"})
 
     rows = events.where(F.col("event_type").isin(CREATE, PAY)).select("order_id", "seq", "event_type", "tx_id", "ts")
-    return rows.groupBy("order_id").applyInPandasWithState(change, MATCHES, "seqs array<long>, times array<long>, pays array<boolean>, txs array<string>",
-                                                            "append", GroupStateTimeout.NoTimeout)
+    return grouped(rows, "order_id").applyInPandasWithState(
+        change, MATCHES, "order_ids array<long>, seqs array<long>, times array<long>, pays array<boolean>, txs array<string>", "append", GroupStateTimeout.NoTimeout)
 
 
 def start_paid_pattern(events: DataFrame, table: str, checkpoint: str, *, timeout: int = TIMEOUT) -> StreamingQuery:
@@ -126,7 +139,7 @@ def read_paid_pattern(spark: SparkSession, table: str) -> DataFrame:
 
 # --- payments with receipts -----------------------------------------------------------
 
-PAIRS = "tx_id string, order_id long, order_seq long, pay_ts timestamp, receipt_seq long, receipt_ts timestamp, pay_channel string"
+PAIRS = "tx_id string, order_id string, order_seq long, pay_ts long, receipt_seq long, receipt_ts long, pay_channel string"
 
 
 def payments_with_receipts(rows: DataFrame, *, lower_s: int = -300, upper_s: int = 300) -> DataFrame:
@@ -138,26 +151,29 @@ def payments_with_receipts(rows: DataFrame, *, lower_s: int = -300, upper_s: int
     rows delivered again pair no second time.
     """
     def pair(key, batches, state):
-        known = {(side, seq): (ts, other) for side, seq, ts, other in zip(*state.get, strict=True)} if state.exists else {}
-        out = []
+        transactions, out = defaultdict(dict), []
+        for (tx, side, seq), row in entries(state, 3).items():
+            transactions[tx][side, seq] = row
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                is_order = row.side == "order"
-                if (row.side, row.seq) in known:
+            for tx, side, seq, ts, own in zip(*(batch[c].tolist() for c in ("tx_id", "side", "seq", "ts", "own")), strict=True):
+                known = transactions[tx]
+                if (side, seq) in known:
                     continue
-                ts, own = int(row.ts.timestamp()), str(int(row.order_id)) if is_order else row.pay_channel
-                for (side, seq), (at, other) in known.items():
-                    if side != row.side:
-                        pay, receipt = ((row.seq, ts, own), (seq, at, other)) if is_order else ((seq, at, other), (row.seq, ts, own))
+                for (other_side, other_seq), (at, other) in known.items():
+                    if other_side != side:
+                        pay, receipt = ((seq, ts, own), (other_seq, at, other)) if side == "order" else ((other_seq, at, other), (seq, ts, own))
                         if lower_s <= receipt[1] - pay[1] <= upper_s:
-                            out.append((key[0], int(pay[2]), pay[0], pd.Timestamp(pay[1], unit="s"), receipt[0], pd.Timestamp(receipt[1], unit="s"), receipt[2]))
-                known[row.side, row.seq] = ts, own
-        state.update(([k[0] for k in known], [int(k[1]) for k in known], [v[0] for v in known.values()], [v[1] for v in known.values()]))
+                            out.append((tx, pay[2], *pay[:2], *receipt))
+                known[side, seq] = ts, own
+        remember(state, {(tx, *k): row for tx, known in transactions.items() for k, row in known.items()}, 3)
         if out:
             yield pd.DataFrame(out, columns=[c.split()[0] for c in PAIRS.split(", ")])
 
-    return rows.groupBy("tx_id").applyInPandasWithState(pair, PAIRS, "sides array<string>, seqs array<long>, times array<long>, others array<string>",
-                                                         "append", GroupStateTimeout.NoTimeout)
+    own = F.when(F.col("side") == "order", F.col("order_id").cast("string")).otherwise(F.col("pay_channel"))
+    rows = rows.select("tx_id", "side", "seq", F.unix_seconds("ts").alias("ts"), own.alias("own"))
+    pairs = grouped(rows, "tx_id").applyInPandasWithState(
+        pair, PAIRS, "tx_ids array<string>, sides array<string>, seqs array<long>, times array<long>, owns array<string>", "append", GroupStateTimeout.NoTimeout)
+    return pairs.withColumns({"order_id": F.col("order_id").cast("long"), "pay_ts": F.timestamp_seconds("pay_ts"), "receipt_ts": F.timestamp_seconds("receipt_ts")})
 
 
 # --- totals of every third reading -------------------------------------------------------
