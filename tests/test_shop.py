@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
 from tidemark import schemas
@@ -113,6 +114,15 @@ def test_best_unknown_equals_all_products(spark, monkeypatch):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_blocks_of_items_are_compared_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "USERS", 4)
+    monkeypatch.setattr(recommend, "ITEMS", 4)
+    rows = spark.range(32).select("id", F.array(F.col("id").cast("double")).alias("features"), F.col("id").alias("tie"))
+    users = spark.range(32).select("id", F.array(F.lit(1.0)).alias("features"))
+    found = recommend.best_unknown(users, rows.withColumn("features", F.array(F.lit(2.0))), spark.createDataFrame([(0, 0)], "user long, item long"), 2)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("REPARTITION_BY_NUM") == 2
+
+
 def test_recommendations(spark, sf_small):
     rows = recommend.item_recommendations(spark, sf_small).collect()
     known = {(r.user_id, r.item_id) for r in recommend._actions(spark, sf_small)[0].collect()}

@@ -15,8 +15,8 @@ from tidemark.sources.tables import read_log
 
 #: What an action says about a shopper's interest, compared with a view.
 WEIGHTS = {"pv": 1.0, "fav": 3.0, "cart": 3.0, "buy": 4.0}
-#: Shoppers and items that a task compares at once.
-USERS, ITEMS = 1024, 8192
+#: Shoppers and items in a block, and how many of the shoppers are compared with the items at once.
+USERS, ITEMS, ROWS = 4096, 8192, 512
 
 
 def _actions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -32,48 +32,64 @@ def best_unknown(users: DataFrame, items: DataFrame, known: DataFrame, most: int
 
     ``users`` and ``items`` have ``id``, numbered from 0, and ``features``;
     ``known`` has distinct pairs ``user`` and ``item``. Blocks of users meet
-    blocks of items, each pair in a task of its own, which passes on only the
-    best of its block. Equal scores go to the lower ``tie`` of the items.
+    blocks of items, and each pair of blocks passes on only the best of its
+    block. Equal scores go to the lower ``tie`` of the items.
     """
     def search(key, users, items):
         if not users.num_rows or not items.num_rows:
-            return pa.table({"user": pa.array([], pa.int64()), "item": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+            return pa.table({"user": pa.array([], pa.int64()), "item": pa.array([], pa.int64()), "tie": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         items = items.sort_by("tie")
-        ids = items.column("id").to_numpy()
-        scores = _matrix(users) @ _matrix(items).T
+        ids, ties, goods = items.column("id").to_numpy(), items.column("tie").to_numpy(), _matrix(items).T
         order = np.argsort(ids)
-        for i, seen in enumerate(users.column("seen").to_pylist()):
-            if seen:
-                scores[i, order[np.searchsorted(ids[order], seen)]] = -np.inf
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :most]
-        found = np.take_along_axis(scores, best, axis=1)
-        row, place = np.nonzero(np.isfinite(found))
-        return pa.table({"user": users.column("id").to_numpy()[row], "item": ids[best[row, place]], "score": found[row, place]})
+        found = []
+        for start in range(0, users.num_rows, ROWS):
+            part = users.slice(start, ROWS)
+            scores = _matrix(part) @ goods
+            seen = part.column("seen").combine_chunks()
+            row = np.repeat(np.arange(part.num_rows), seen.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            scores[row, order[np.searchsorted(ids[order], seen.flatten().to_numpy())]] = -np.inf
+            row, place = _highest(scores, most)
+            found.append((part.column("id").to_numpy()[row], ids[place], ties[place], scores[row, place]))
+        return pa.table(dict(zip(("user", "item", "tie", "score"), map(np.concatenate, zip(*found)), strict=True)))
 
     users, items = (x.withColumn("id", F.col("id").cast("long")) for x in (users, items))
     ub, ib = (F.explode(F.sequence(F.lit(0), F.lit((x.agg(F.max("id")).first()[0] or 0) // n))) for x, n in ((users, USERS), (items, ITEMS)))
     seen = known.groupBy(F.col("user").alias("id"), _block("item", ITEMS).alias("ib")).agg(F.collect_list("item").alias("seen"))
     left = users.select("id", "features", _block("id", USERS).alias("ub"), ib.alias("ib")).join(seen, ["id", "ib"], "left")
     right = items.select("id", "features", "tie", _block("id", ITEMS).alias("ib"), ub.alias("ub"))
-    found = left.groupBy("ub", "ib").cogroup(right.groupBy("ub", "ib")).applyInArrow(search, "user long, item long, score double")
-    found = found.join(items.select(F.col("id").alias("item"), "tie"), "item")
+    # Blocks are small but take long to compare, so they must not be merged into a few tasks by their size.
+    tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (x.repartition(tasks, "ub", "ib").groupBy("ub", "ib") for x in (left, right))
+    found = left.cogroup(right).applyInArrow(search, "user long, item long, tie long, score double")
     rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "tie"))
     return found.withColumn("rank", rank).where(F.col("rank") <= most).select("user", "rank", "item", "score")
 
 
+def _highest(scores: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``most`` highest finite scores of each row; of equal ones, those further left."""
+    most = min(most, scores.shape[1])
+    least = np.partition(scores, -most, axis=1)[:, -most, None]
+    row, place = np.nonzero((scores >= least) & (scores > -np.inf))
+    best = np.lexsort((place, -scores[row, place], row))
+    row, place = row[best], place[best]
+    first = np.searchsorted(row, row)
+    kept = np.arange(len(row)) - first < most
+    return row[kept], place[kept]
+
+
 def _block(number: str, size: int) -> Column:
     return F.floor(F.col(number) / size).cast("int")
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
-    return np.array(table.column("features").to_pylist(), np.float64)
+    return table.column("features").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
 
 def _learned(known: DataFrame, most: int, rank: int, popularity: float) -> tuple[DataFrame, DataFrame]:
     """The recommended items, and as a yardstick the most popular ones that each shopper does not know."""
     weight = F.create_map(*[F.lit(x) for pair in WEIGHTS.items() for x in pair])[F.col("behavior")]
-    users, items = materialize(numbered(known, "user_id", "user")), materialize(numbered(known, "item_id", "item"))
-    pairs = known.groupBy("user_id", "item_id").agg(F.sum(weight).alias("weight"), F.count("*").alias("actions"))
+    pairs = materialize(known.groupBy("user_id", "item_id").agg(F.sum(weight).alias("weight"), F.count("*").alias("actions")))
+    users, items = materialize(numbered(pairs, "user_id", "user")), materialize(numbered(pairs, "item_id", "item"))
     pairs = materialize(pairs.join(users, "user_id").join(items, "item_id").select(F.col("user").cast("int"), F.col("item").cast("int"), F.log1p("weight").alias("weight"), "actions"))
     model = ALS(rank=rank, maxIter=8, regParam=0.05, alpha=4.0, implicitPrefs=True, userCol="user", itemCol="item", ratingCol="weight", seed=7).fit(pairs)
     ties = items.select(F.col("item").alias("id"), F.col("item_id").alias("tie"))
