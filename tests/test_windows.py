@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidemark.operators.counting import count_sliding, count_tumbling, sessions
-from tidemark.operators.windows import sliding_sums, with_tumbling_window
+from tidemark.operators.windows import sliding_counts, sliding_sums, with_tumbling_window
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -24,6 +24,7 @@ def test_sliding_sums_match_brute_force(spark, times, shape):
     df = spark.createDataFrame([("k", _ts(t), 1) for t in times], "k string, ts timestamp, one long")
     got = sliding_sums(df, "ts", size, slide, ["k"], {"n": F.col("one")}, bucket=size)
     got = {(r.window_start, r.window_end): r.n for r in got.collect()}
+    counts = {(r.window_start, r.window_end): r.n for r in sliding_counts(df, "ts", size, slide, ["k"], name="n").collect()}
     exp = {}
     for t in times:
         s = (t // slide) * slide
@@ -31,6 +32,13 @@ def test_sliding_sums_match_brute_force(spark, times, shape):
             exp[(_ts(s), _ts(s + size))] = exp.get((_ts(s), _ts(s + size)), 0) + 1
             s -= slide
     assert got == exp
+    assert counts == exp
+
+
+def test_sliding_counts_do_not_merge_expanded_windows(spark):
+    df = spark.createDataFrame([("k", _ts(7))], "k string, ts timestamp")
+    plan = sliding_counts(df, "ts", 3600, 5, ["k"])._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Aggregate")
 
 
 def test_tumbling_window_bounds_are_epoch_aligned(spark):
