@@ -5,11 +5,12 @@ import os
 import tempfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.streaming import stateful
-from tidemark.streaming.io import start_files, stream_log
-from tidemark.streaming.sliding import equal_runs, windows_to_emit
+from tidemark.streaming.io import start_batches, start_files, stream_log
+from tidemark.streaming.sliding import equal_runs, runs_to_emit, sliding_counts, windows_to_emit
 
 
 def test_windows_to_emit_prefix_sums():
@@ -84,3 +85,28 @@ def test_order_deadlines_report_unpaid_then_correct(spark):
 def test_neighbouring_windows_with_equal_counts_are_one_run():
     first, last, counts = equal_runs(np.array([5, 10, 15, 30, 35]), np.array([1, 1, 2, 2, 2]), 5)
     assert [first.tolist(), last.tolist(), counts.tolist()] == [[5, 15, 30], [10, 15, 35], [1, 2, 2]]
+
+
+def test_runs_of_many_keys_equal_those_of_each_key():
+    rng, size, slide = np.random.default_rng(5), 60, 5
+    panes = [np.unique(rng.integers(0, 60, 12)) * slide for _ in range(20)]
+    counts, emitted = [rng.integers(1, 3, len(x)) for x in panes], rng.integers(0, 30, 20) * slide
+    keys = np.repeat(np.arange(20), [len(x) for x in panes])
+    got = list(zip(*runs_to_emit(keys, np.concatenate(panes), np.concatenate(counts), emitted[keys], 250, size, slide)))
+    each = [equal_runs(*windows_to_emit(p, c, e, 250, size, slide), slide) for p, c, e in zip(panes, counts, emitted)]
+    assert got == [(k, *run) for k, runs in enumerate(each) for run in zip(*runs)]
+
+
+def test_sliding_counts_of_many_keys_take_few_calls(spark, tmp_path):
+    schema = "k string, j long, seq long, ts long"
+    rows = [(f"k{i}" if i else None, 2**60 + i, i, 1_740_000_000 + i % 7) for i in range(3000)]
+    got = []
+    for batch in (rows, rows[:9] + [("end", 0, 9000, 1_750_000_000)]):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/in").withColumn("ts", F.timestamp_seconds("ts"))
+        query = start_batches(sliding_counts(stream, ["k", "j"], size_s=20, slide_s=10, delay_s=5), lambda df, _: got.extend(df.collect()), f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+        states = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
+        assert states <= 1024
+    assert sorted((r.j, r.window_end.minute * 60 + r.window_end.second, r["count"]) for r in got) == sorted((2**60 + i, 1200 + end, 1) for i in range(3000) for end in (10, 20))
+    assert {r.k for r in got if r.j == 2**60} == {None}

@@ -4,18 +4,19 @@ Spark's sliding ``F.window`` expands every row into one copy per window (720
 for one hour sliding by five seconds) inside a single generated operator,
 which falls back to interpretation at that width. This operator keeps, per
 key, only the counts of the panes (slide-sized) still inside one window
-length, and when the watermark passes window ends it emits those windows
-with prefix sums over the panes.
+length, and when the watermark passes window ends it emits those windows.
+Many keys share one call and its state (see ``shared``).
 
 The event-time watermark is set to ``size + delay`` behind the highest time,
 so the rows Spark discards as late are exactly those whose windows have all
 closed; the emission bound is that watermark plus ``size``, i.e. the highest
-time minus ``delay``. An event-time timeout wakes a key when its next window
-closes, so idle keys still emit. Each key remembers the highest ``seq`` it
+time minus ``delay``. An event-time timeout wakes a group when the next window of
+one of its keys closes, so idle keys still emit. Each key remembers the highest ``seq`` it
 has counted (delivery in seq order), so replays count once.
 
 Neighbouring windows mostly hold the same rows. The state function hands on one
-row per run of windows with equal counts, and Spark makes a row of each window.
+row per run of windows with equal counts (``sliding_runs``), which is also the
+form to store: ``each_window`` makes a row of each window.
 """
 
 from __future__ import annotations
@@ -28,16 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-STATE = "panes array<bigint>, counts array<bigint>, last_seq bigint, emitted bigint"
-
-
-def _ms(ts: pd.Series) -> np.ndarray:
-    return ((ts - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1)).to_numpy(dtype="int64")
+from tidemark.streaming.shared import grouped
 
 
 def windows_to_emit(panes: np.ndarray, counts: np.ndarray, emitted: int | None, bound: int,
                     size: int, slide: int) -> tuple[np.ndarray, np.ndarray]:
-    """Window ends in (emitted, bound] that hold a pane, and their counts.
+    """Window ends of one key in (emitted, bound] that hold a pane, and their counts.
 
     ``panes`` are sorted pane starts, multiples of ``slide``; ``size`` is a
     multiple of ``slide``."""
@@ -64,58 +61,95 @@ def equal_runs(ends: np.ndarray, counts: np.ndarray, slide: int) -> tuple[np.nda
     return ends[first], ends[last], counts[first]
 
 
-def sliding_counts(stream: DataFrame, keys: Sequence[str], *, ts: str = "ts", seq: str = "seq",
-                   size_s: int = 3600, slide_s: int = 5, delay_s: int = 60, name: str = "count") -> DataFrame:
-    """Rows per key and sliding window ``[start, start + size)`` (starts on
-    multiples of ``slide``), emitted once the highest time minus ``delay``
-    passes the window end. ``ts`` must be a timestamp column."""
+def runs_to_emit(keys: np.ndarray, panes: np.ndarray, counts: np.ndarray, emitted: np.ndarray, top: int,
+                 size: int, slide: int) -> tuple[np.ndarray, ...]:
+    """``equal_runs`` of the windows that are due, for many keys at once: key, first end, last end and count.
+
+    ``keys`` are numbers from 0 and ``emitted`` is given per pane. A pane raises
+    the count at the first window that holds it and lowers it after the last."""
+    first, last = np.maximum(panes, emitted) + slide, np.minimum(panes + size, top)
+    due = first <= last
+    changes = pd.DataFrame({"key": np.tile(keys[due], 2), "end": np.concatenate([first[due], last[due] + slide]),
+                            "n": np.concatenate([counts[due], -counts[due]])}).groupby(["key", "end"])["n"].sum()
+    changes = changes[changes != 0]
+    key, end = (changes.index.get_level_values(i).to_numpy() for i in (0, 1))
+    # The changes of a key add up to 0, so one running sum serves all keys.
+    total = changes.to_numpy().cumsum()
+    held = np.flatnonzero(total)
+    return key[held], end[held], end[held + 1] - slide, total[held]
+
+
+def sliding_runs(stream: DataFrame, keys: Sequence[str], *, ts: str = "ts", seq: str = "seq",
+                 size_s: int = 3600, slide_s: int = 5, delay_s: int = 60, name: str = "count") -> DataFrame:
+    """``sliding_counts`` with one row per run of neighbouring windows with equal
+    counts: ``first_end`` and ``last_end`` are the ends of its first and last window in epoch milliseconds."""
     if size_s % slide_s:
         raise ValueError("the window size must be a multiple of the slide")
     size, slide = size_s * 1000, slide_s * 1000
     keys = list(keys)
-    rows = stream.select(*keys, seq, ts).withWatermark(ts, f"{size_s + delay_s} seconds")
-    key_fields = [f for f in rows.schema.fields if f.name in keys]
-    out_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in key_fields]
-                           + ["first_end bigint", "last_end bigint", f"{name} bigint"])
+    types = {f.name: f.dataType for f in stream.schema.fields}
+    texts = [F.col(k).cast("string").alias(k) for k in keys]
+    rows = stream.where(F.col(ts).isNotNull()).withWatermark(ts, f"{size_s + delay_s} seconds").select(*texts, seq, ts, F.unix_millis(ts).alias("_ms"))
 
-    def fn(key, batches, state: GroupState):
+    def fn(_, batches, state: GroupState):
         if state.exists:
-            p, c, last, emitted = state.get
-            panes = dict(zip(p, c))
+            *names, last, emitted, owners, panes, counts = state.get
+            known = {k: i for i, k in enumerate(zip(*names, strict=True))}
+            last, emitted = list(last), list(emitted)
         else:
+            known, last, emitted, owners, panes, counts = {}, [], [], [], [], []
+        bound = state.getCurrentWatermarkMs() + size
+        top = bound - bound % slide
+        held = pd.DataFrame({"key": owners, "pane": panes, "n": counts}, dtype="int64")
+        touched = []
+        if not state.hasTimedOut:
+            new = pd.concat(list(batches), ignore_index=True)
+            new["_key"] = [known.setdefault(k, len(known)) for k in zip(*(new[c].tolist() for c in keys), strict=True)]
             # windows up to the current bound are closed: a late row of a new
             # or idle key must not emit them again
-            closed = state.getCurrentWatermarkMs() + size
-            panes, last, emitted = {}, -1, closed - closed % slide
-        if not state.hasTimedOut:
-            pdf = pd.concat(list(batches), ignore_index=True)
-            pdf = pdf[pdf[seq] > last].drop_duplicates(seq)
-            if len(pdf):
-                t = _ms(pdf[ts])
-                starts, n = np.unique(t - t % slide, return_counts=True)
-                for s_, k in zip(starts.tolist(), n.tolist()):
-                    panes[s_] = panes.get(s_, 0) + k
-                last = int(pdf[seq].max())
-        bound = state.getCurrentWatermarkMs() + size
-        order = sorted(panes)
-        arr_p = np.array(order, dtype="int64")
-        arr_c = np.array([panes[x] for x in order], dtype="int64")
-        ends, totals = windows_to_emit(arr_p, arr_c, emitted, bound, size, slide)
-        if bound - bound % slide > (emitted if emitted is not None else -(1 << 62)):
-            emitted = bound - bound % slide
-        keep = arr_p + size > (emitted if emitted is not None else -(1 << 62))
-        arr_p, arr_c = arr_p[keep], arr_c[keep]
-        if len(arr_p):
-            state.update((arr_p.tolist(), arr_c.tolist(), last, emitted))
-            nxt = int(np.maximum(arr_p + slide, (emitted if emitted is not None else -(1 << 62)) + slide).min())
-            state.setTimeoutTimestamp(max(nxt - size - 1, state.getCurrentWatermarkMs() + 1))
-        else:
+            last += [-1] * (len(known) - len(last))
+            emitted += [top] * (len(known) - len(emitted))
+            touched = new["_key"].unique()
+            new = new[new[seq] > np.array(last)[new["_key"]]].drop_duplicates(["_key", seq])
+            for k, at in new.groupby("_key")[seq].max().items():
+                last[k] = at
+            new = pd.DataFrame({"key": new["_key"], "pane": new["_ms"] - new["_ms"] % slide, "n": 1})
+            held = pd.concat([held, new]).groupby(["key", "pane"], as_index=False)["n"].sum()
+        emitted = np.array(emitted, "int64")
+        key, pane, n = (held[c].to_numpy("int64") for c in ("key", "pane", "n"))
+        who, first, final, totals = runs_to_emit(key, pane, n, emitted[key], top, size, slide)
+        for some in (touched, who):
+            emitted[some] = np.maximum(emitted[some], top)
+        keep = pane + size > emitted[key]
+        key, pane, n = key[keep], pane[keep], n[keep]
+        names = list(known)
+        if len(key):
+            left, owner = np.unique(key, return_inverse=True)
+            state.update((*map(list, zip(*(names[k] for k in left), strict=True)), [int(last[k]) for k in left], emitted[left].tolist(),
+                          owner.tolist(), pane.tolist(), n.tolist()))
+            due = int((np.maximum(pane, emitted[key]) + slide).min())
+            state.setTimeoutTimestamp(max(due - size - 1, state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
             state.remove()
-        if len(ends):
-            first, last, totals = equal_runs(ends, totals, slide)
-            out = {k: [v] * len(first) for k, v in zip(keys, key)}
-            yield pd.DataFrame(out | {"first_end": first, "last_end": last, name: totals})
-
-    runs = rows.groupBy(*keys).applyInPandasWithState(fn, out_schema, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    windows = runs.withColumn("_end", F.explode(F.sequence("first_end", "last_end", F.lit(slide))))
-    return windows.select(*keys, F.timestamp_millis(F.col("_end") - size).alias("window_start"), F.timestamp_millis("_end").alias("window_end"), name)
+        if len(who):
+            out = dict(zip(keys, zip(*(names[k] for k in who), strict=True), strict=True))
+            yield pd.DataFrame(out | {"first_end": first, "last_end": final, name: totals})
+
+    kept = [f"key_{i} array<string>" for i in range(len(keys))] + [f"{x} array<bigint>" for x in ("last_seqs", "emitted", "owners", "panes", "counts")]
+    out_schema = ", ".join([f"`{k}` string" for k in keys] + ["first_end bigint", "last_end bigint", f"{name} bigint"])
+    runs = grouped(rows, *keys).applyInPandasWithState(fn, out_schema, ", ".join(kept), "append", GroupStateTimeout.EventTimeTimeout)
+    return runs.withColumns({k: F.col(k).cast(types[k]) for k in keys})
+
+
+def each_window(runs: DataFrame, *, size_s: int = 3600, slide_s: int = 5) -> DataFrame:
+    """A row for each window of ``sliding_runs``, with its bounds."""
+    size, others = size_s * 1000, [c for c in runs.columns if c not in ("first_end", "last_end")]
+    windows = runs.select(*others, F.explode(F.sequence("first_end", "last_end", F.lit(slide_s * 1000))).alias("_end"))
+    return windows.select(F.timestamp_millis(F.col("_end") - size).alias("window_start"), F.timestamp_millis("_end").alias("window_end"), *others)
+
+
+def sliding_counts(stream: DataFrame, keys: Sequence[str], *, size_s: int = 3600, slide_s: int = 5, **options) -> DataFrame:
+    """Rows per key and sliding window ``[start, start + size)`` (starts on
+    multiples of ``slide``), emitted once the highest time minus ``delay_s``
+    passes the window end. ``ts`` must be a timestamp column."""
+    return each_window(sliding_runs(stream, keys, size_s=size_s, slide_s=slide_s, **options), size_s=size_s, slide_s=slide_s)

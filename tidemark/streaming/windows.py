@@ -3,7 +3,7 @@ each window is emitted once, when the watermark passes its end)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from tidemark.operators.alerts import PASS
 from tidemark.operators.ranking import top_k
 from tidemark.sources.access_log import parse_access_lines, requests
 from tidemark.streaming.io import start_batches, start_files, write_batch
-from tidemark.streaming.sliding import sliding_counts
+from tidemark.streaming.sliding import each_window, sliding_counts, sliding_runs
 
 ASCENDING = "1 millisecond"
 
@@ -88,19 +88,24 @@ def start_hot_urls(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuer
     return start_ranked(url_window_counts(lines), "url", "requests", out, checkpoint)
 
 
-def ad_clicks(stream: DataFrame, *, delay_s: int = 60, size_s: int = 3600, slide_s: int = 5) -> DataFrame:
-    """Clicks per province and ad in one-hour windows sliding by five seconds,
-    each window emitted once the delay has passed (pane-ring operator)."""
+def start_ad_clicks(stream: DataFrame, table: str, checkpoint: str, *, delay_s: int = 60, **windows) -> StreamingQuery:
+    """Clicks per province and ad in one-hour windows sliding by five seconds, each
+    window added to ``table`` once the delay has passed (pane-ring operator).
+
+    A click is in 720 windows, so the table holds runs of windows with equal
+    counts instead; ``read_ad_clicks`` returns the windows."""
     clicks = stream.select("seq", "province", "ad_id", seconds_to_ts("ts").alias("ts"))
-    out = sliding_counts(clicks, ["province", "ad_id"], size_s=size_s, slide_s=slide_s, delay_s=delay_s,
-                         name="clicks")
-    return out.select("window_start", "window_end", "province", "ad_id", "clicks")
+    return start_files(sliding_runs(clicks, ["province", "ad_id"], delay_s=delay_s, name="clicks", **windows), table, checkpoint)
 
 
-def filtered_ad_clicks(flags: DataFrame, **windows) -> DataFrame:
-    """``ad_clicks`` over those clicks that pass the flood filter, from a stream
+def start_filtered_ad_clicks(flags: DataFrame, table: str, checkpoint: str, **windows) -> StreamingQuery:
+    """``start_ad_clicks`` over those clicks that pass the flood filter, from a stream
     of its flags (``stateful.click_flags``), which a query of its own writes."""
-    return ad_clicks(flags.where(F.col("status") == PASS).withColumn("ts", F.unix_seconds("ts")), **windows)
+    return start_ad_clicks(flags.where(F.col("status") == PASS).withColumn("ts", F.unix_seconds("ts")), table, checkpoint, **windows)
+
+
+def read_ad_clicks(spark: SparkSession, table: str, **windows) -> DataFrame:
+    return each_window(spark.read.parquet(table), **windows).select("window_start", "window_end", "province", "ad_id", "clicks")
 
 
 def marketing_events(stream: DataFrame, *, delay: str = "5 seconds") -> DataFrame:
