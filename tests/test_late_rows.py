@@ -56,3 +56,15 @@ def test_in_time_payment_delivered_late_ends_as_paid(spark, tmp_path):
     batches = [[(1, "create", START)], [(2, "create", START + 1500)], [(1, "pay", START + 899)], [(3, "create", START + DAY)]]
     got = [r.status for r in deliver(spark, tmp_path, schema, batches, stateful.order_deadlines) if r.order_id == 1]
     assert got[-1] == "paid"
+
+
+def test_failures_of_many_accounts_pair_across_batches_in_few_calls(spark, tmp_path):
+    schema = "user_id long, seq long, event_type string, ts long"
+    first = [(i, 3 * i, "fail", START + 1) for i in range(2000)]
+    # Every account fails again a second earlier, but its row arrives later; the first one also succeeds in between.
+    second = [(i, 3 * i + 1, "fail", START) for i in range(2000)] + [(0, 7000, "success", START), (0, 0, "fail", START + 1)]
+    batches = [first, second, [(-1, 8000, "success", START + DAY)], [(5, 8001, "fail", START + DAY)]]
+    got = deliver(spark, tmp_path, schema, batches, stateful.fail_pairs_in_time)
+    assert sorted((r.user_id, r.first_seq, r.second_seq) for r in got) == [(i, 3 * i + 1, 3 * i) for i in range(1, 2000)]
+    plan = stateful.fail_pairs_in_time(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"))._jdf.queryExecution().analyzed().toString()
+    assert "_group" in plan

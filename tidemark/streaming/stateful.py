@@ -202,50 +202,42 @@ def read_window_totals(spark: SparkSession, table: str) -> DataFrame:
 
 # --- event-time failed-login pattern -----------------------------------------
 
-PATTERN_SCHEMA = "user_id long, first_seq long, first_ts timestamp, second_seq long, second_ts timestamp"
-BUFFER_STATE = ("seqs array<long>, tss array<long>, fails array<boolean>, "
-                "last_seq long, last_ts long, last_fail boolean")
+PATTERN_SCHEMA = "user_id string, first_seq long, first_ts long, second_seq long, second_ts long"
+ATTEMPT_STATE = "user_ids array<string>, seqs array<long>, times array<long>, fails array<boolean>, released array<boolean>"
 
 
 def fail_pairs_in_time(stream: DataFrame, *, delay: str = "10 seconds", within_ms: int = 2000) -> DataFrame:
     """Two adjacent attempts of an account in event-time order, both failures,
-    less than ``within_ms`` apart. Rows wait in a per-account buffer until the
-    watermark passes them, then are released in (ts, seq) order and compared
-    with the last released attempt."""
-    rows = stream.select("user_id", "seq", seconds_to_ts("ts").alias("ts"),
-                         (F.col("event_type") == "fail").alias("fail")).withWatermark("ts", delay)
+    less than ``within_ms`` apart. Attempts wait until the watermark passes
+    them, then are released in (ts, seq) order and compared with the account's
+    last released attempt, which is kept."""
+    rows = stream.select("user_id", "seq", seconds_to_ts("ts").alias("ts"), (F.col("event_type") == "fail").alias("fail")).withWatermark("ts", delay).select(
+        F.col("user_id").cast("string").alias("user_id"), "seq", "ts", F.unix_millis("ts").alias("ms"), F.coalesce("fail", F.lit(False)).alias("fail")).where("ms IS NOT NULL")
 
     def fn(key, batches, state: GroupState):
-        if state.exists:
-            seqs, tss, fails, last_seq, last_ts, last_fail = state.get
-            buf = pd.DataFrame({"seq": list(seqs), "t": list(tss), "fail": list(fails)})
-        else:
-            buf = pd.DataFrame({"seq": [], "t": [], "fail": []})
-            last_seq = last_ts = last_fail = None
+        attempts = entries(state, 2)
         if not state.hasTimedOut:
-            new = _concat(batches)
-            if not new.empty:
-                new = pd.DataFrame({"seq": new["seq"], "t": _ms(new["ts"]),
-                                    "fail": new["fail"]})
-                buf = pd.concat([buf, new], ignore_index=True)
-        buf = buf.drop_duplicates("seq").sort_values(["t", "seq"])
-        wm = state.getCurrentWatermarkMs()
-        ready, keep = buf[buf["t"] < wm], buf[buf["t"] >= wm]
-        out = []
-        for r in ready.itertuples(index=False):
-            if last_fail and r.fail and r.t - last_ts < within_ms:
-                out.append((key[0], last_seq, pd.Timestamp(last_ts, unit="ms"), int(r.seq),
-                            pd.Timestamp(r.t, unit="ms")))
-            last_seq, last_ts, last_fail = int(r.seq), int(r.t), bool(r.fail)
-        state.update(([int(x) for x in keep["seq"]], [int(x) for x in keep["t"]],
-                      [bool(x) for x in keep["fail"]], last_seq, last_ts, last_fail))
-        if not keep.empty:
-            state.setTimeoutTimestamp(int(keep["t"].min()) + 1)
+            for batch in batches:
+                for user, seq, t, fail in zip(*(batch[c].tolist() for c in ("user_id", "seq", "ms", "fail")), strict=True):
+                    attempts.setdefault((user, seq), (t, fail, False))
+        wm, last, waiting, out = state.getCurrentWatermarkMs(), {}, {}, []
+        for (user, seq), (t, fail, released) in sorted(attempts.items(), key=lambda a: (not a[1][2], a[1][0], a[0][1])):
+            if not released and t >= wm:
+                waiting[user, seq] = t, fail, False
+                continue
+            if not released and fail and user in last:
+                before, at, failed = last[user]
+                if failed and t - at < within_ms:
+                    out.append((user, before, at, seq, t))
+            last[user] = seq, t, fail
+        remember(state, {(user, seq): (t, fail, True) for user, (seq, t, fail) in last.items()} | waiting, 2)
+        if waiting:
+            state.setTimeoutTimestamp(min(t for t, _, _ in waiting.values()) + 1)
         if out:
             yield pd.DataFrame(out, columns=["user_id", "first_seq", "first_ts", "second_seq", "second_ts"])
 
-    return rows.groupBy("user_id").applyInPandasWithState(
-        fn, PATTERN_SCHEMA, BUFFER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    pairs = grouped(rows, "user_id").applyInPandasWithState(fn, PATTERN_SCHEMA, ATTEMPT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return pairs.withColumns({"user_id": F.col("user_id").cast("long"), "first_ts": F.timestamp_millis("first_ts"), "second_ts": F.timestamp_millis("second_ts")})
 
 
 # --- order timeouts ----------------------------------------------------------
