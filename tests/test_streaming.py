@@ -8,9 +8,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.operators.ranking import top_k
 from tidemark.streaming import stateful
 from tidemark.streaming.io import start_batches, start_files, stream_log
-from tidemark.streaming.sliding import equal_runs, runs_to_emit, sliding_counts, windows_to_emit
+from tidemark.streaming.sliding import each_window, equal_runs, highest_in_windows, runs_to_emit, sliding_counts, windows_to_emit
 
 
 def test_windows_to_emit_prefix_sums():
@@ -110,3 +111,16 @@ def test_sliding_counts_of_many_keys_take_few_calls(spark, tmp_path):
         assert states <= 1024
     assert sorted((r.j, r.window_end.minute * 60 + r.window_end.second, r["count"]) for r in got) == sorted((2**60 + i, 1200 + end, 1) for i in range(3000) for end in (10, 20))
     assert {r.k for r in got if r.j == 2**60} == {None}
+
+
+def test_highest_in_windows_equal_the_ranking_of_every_window(spark):
+    rng = np.random.default_rng(3)
+    first = rng.integers(0, 2000, 3000)
+    rows = [(f"/{i % 700}", int(n), int(a) * 5000, int(a + b) * 5000) for i, (n, a, b) in enumerate(zip(rng.integers(1, 9, 3000), first, rng.integers(0, 900, 3000)))]
+    runs = spark.createDataFrame(rows, "url string, n long, first_end long, last_end long").dropDuplicates(["url"])
+    every = top_k(each_window(runs, size_s=600), ["window_end"], [F.desc("n"), F.asc("url")], 3)
+    found = highest_in_windows(runs, "url", "n", 3, size_s=600, slide_s=5)
+    assert sorted(found.select(every.columns).collect()) == sorted(every.collect())
+    # Only a few candidates of a window are sorted, not every URL requested in it.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(sequence(first_end") < plan.index("FlatMapGroupsInArrow")

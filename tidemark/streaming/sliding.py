@@ -25,12 +25,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidemark.operators.ranking import top_k
 from tidemark.streaming.shared import grouped
 
+#: Windows in a stretch of time that is searched for the highest counts, parts of its keys, and runs looked at in one step.
+SLOTS, PARTS, ROWS = 720, 4, 1024
+
 
 def windows_to_emit(panes: np.ndarray, counts: np.ndarray, emitted: int | None, bound: int,
                     size: int, slide: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,3 +158,33 @@ def sliding_counts(stream: DataFrame, keys: Sequence[str], *, size_s: int = 3600
     multiples of ``slide``), emitted once the highest time minus ``delay_s``
     passes the window end. ``ts`` must be a timestamp column."""
     return each_window(sliding_runs(stream, keys, size_s=size_s, slide_s=slide_s, **options), size_s=size_s, slide_s=slide_s)
+
+
+def highest_in_windows(runs: DataFrame, key: str, measure: str, most: int, *, size_s: int, slide_s: int) -> DataFrame:
+    """For each window of ``sliding_runs`` the ``most`` keys with the highest ``measure``, of equal ones the lower keys.
+
+    Stretches of time are searched in parts, from the highest run down until
+    every window is full; only the best of each part become rows per window."""
+    slide, span = slide_s * 1000, slide_s * 1000 * SLOTS
+
+    def best(part: pa.Table) -> pa.Table:
+        part = part.sort_by([(measure, "descending"), (key, "ascending")])
+        ends = part.column("_span")[0].as_py() * span + np.arange(0, span, slide)
+        first, last = (part.column(c).to_numpy()[:, None] for c in ("first_end", "last_end"))
+        full, found = np.zeros(SLOTS, "int64"), []
+        for at in range(0, part.num_rows, ROWS):
+            held = (first[at:at + ROWS] <= ends) & (ends <= last[at:at + ROWS])
+            place = full + held.cumsum(axis=0)
+            row, slot = np.nonzero(held & (place <= most))
+            found.append((row + at, ends[slot]))
+            full = place[-1]
+            if (full >= most).all():
+                break
+        row, end = map(np.concatenate, zip(*found, strict=True))
+        return part.select([key, measure]).take(pa.array(row)).append_column("first_end", pa.array(end)).append_column("last_end", pa.array(end))
+
+    types = {f.name: f.dataType.simpleString() for f in runs.schema.fields}
+    spans = F.sequence(F.floor(F.col("first_end") / span), F.floor(F.col("last_end") / span))
+    parts = runs.select(key, measure, "first_end", "last_end", F.explode(spans).alias("_span"), F.pmod(F.xxhash64(key), F.lit(PARTS)).alias("_part"))
+    found = parts.groupBy("_span", "_part").applyInArrow(best, f"`{key}` {types[key]}, `{measure}` {types[measure]}, first_end long, last_end long")
+    return top_k(each_window(found, size_s=size_s, slide_s=slide_s), ["window_end"], [F.col(measure).desc(), F.col(key).asc()], most)

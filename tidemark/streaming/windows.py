@@ -12,7 +12,7 @@ from tidemark.operators.alerts import PASS
 from tidemark.operators.ranking import top_k
 from tidemark.sources.access_log import parse_access_lines, requests
 from tidemark.streaming.io import start_batches, start_files, write_batch
-from tidemark.streaming.sliding import each_window, sliding_counts, sliding_runs
+from tidemark.streaming.sliding import each_window, highest_in_windows, sliding_runs
 
 ASCENDING = "1 millisecond"
 
@@ -75,17 +75,15 @@ def start_hot_items(stream: DataFrame, out: str, checkpoint: str) -> StreamingQu
     return start_ranked(item_window_counts(stream), "item_id", "views", out, checkpoint)
 
 
-def url_window_counts(lines: DataFrame, *, delay_s: int = 60, size_s: int = 600, slide_s: int = 5) -> DataFrame:
-    """Requests per URL in ten-minute windows sliding by five seconds, emitted
-    once the one-minute disorder delay has passed (pane-ring operator)."""
-    reqs = requests(parse_access_lines(lines)).select("seq", "url", "ts")
-    out = sliding_counts(reqs, ["url"], size_s=size_s, slide_s=slide_s, delay_s=delay_s, name="requests")
-    return out.select("window_start", "window_end", "url", "requests")
-
+def start_hot_urls(lines: DataFrame, out: str, checkpoint: str, *, delay_s: int = 60, size_s: int = 600, slide_s: int = 5) -> StreamingQuery:
+    """Top three URLs per ten-minute window sliding by five seconds, written once
+    the one-minute disorder delay has passed (pane-ring operator)."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ranked = highest_in_windows(batch, "url", "requests", 3, size_s=size_s, slide_s=slide_s)
+        write_batch(ranked.select("window_start", "window_end", F.col("rank").cast("int"), "url", "requests"), out, batch_id)
 
-def start_hot_urls(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Top three URLs per ten-minute window sliding by five seconds, one-minute delay."""
-    return start_ranked(url_window_counts(lines), "url", "requests", out, checkpoint)
+    reqs = requests(parse_access_lines(lines)).select("seq", "url", "ts")
+    return start_batches(sliding_runs(reqs, ["url"], size_s=size_s, slide_s=slide_s, delay_s=delay_s, name="requests"), handle, checkpoint)
 
 
 def start_ad_clicks(stream: DataFrame, table: str, checkpoint: str, *, delay_s: int = 60, **windows) -> StreamingQuery:
