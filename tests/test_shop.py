@@ -123,6 +123,26 @@ def test_blocks_of_items_are_compared_in_many_tasks(spark, monkeypatch):
     assert found._jdf.queryExecution().sparkPlan().toString().count("REPARTITION_BY_NUM") == 2
 
 
+def test_items_that_cannot_score_high_enough_meet_no_user(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "ITEMS", 16)
+    rng, met = np.random.default_rng(2), spark.sparkContext.accumulator(0)
+    highest = recommend._highest
+
+    def counted(scores, most):
+        met.add(scores.size)
+        return highest(scores, most)
+
+    monkeypatch.setattr(recommend, "_highest", counted)
+    users, items = rng.random((40, 3)), rng.random((200, 3)) / np.arange(1, 201)[:, None]
+    frame = lambda m: spark.createDataFrame([(i, row.tolist(), i) for i, row in enumerate(m)], "id int, features array<double>, tie long")
+    known = [(u, i) for u in range(40) for i in range(u % 7, 200, 7)]
+    got = recommend.best_unknown(frame(users).drop("tie"), frame(items), spark.createDataFrame(known, "user long, item long"), 3).collect()
+    scores = users @ items.T
+    scores[tuple(np.transpose(known))] = -1
+    assert {(r.user, r.rank, r.item) for r in got} == {(u, n + 1, int(i)) for u in range(40) for n, i in enumerate(np.argsort(-scores[u])[:3])}
+    assert 0 < met.value < scores.size / 3
+
+
 def test_recommendations(spark, sf_small):
     rows = recommend.item_recommendations(spark, sf_small).collect()
     known = {(r.user_id, r.item_id) for r in recommend._actions(spark, sf_small)[0].collect()}

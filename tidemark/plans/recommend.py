@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import drop_replays
@@ -15,7 +15,7 @@ from tidemark.sources.tables import read_log
 
 #: What an action says about a shopper's interest, compared with a view.
 WEIGHTS = {"pv": 1.0, "fav": 3.0, "cart": 3.0, "buy": 4.0}
-#: Shoppers and items in a block, and how many of the shoppers are compared with the items at once.
+#: Shoppers and items that meet in one call, and how many of the shoppers are compared with the items at once.
 USERS, ITEMS, ROWS = 4096, 8192, 512
 
 
@@ -31,9 +31,13 @@ def best_unknown(users: DataFrame, items: DataFrame, known: DataFrame, most: int
     """For every user the ``most`` items with the highest product of features that the user does not know.
 
     ``users`` and ``items`` have ``id``, numbered from 0, and ``features``;
-    ``known`` has distinct pairs ``user`` and ``item``. Blocks of users meet
-    blocks of items, and each pair of blocks passes on only the best of its
-    block. Equal scores go to the lower ``tie`` of the items.
+    ``known`` has distinct pairs ``user`` and ``item``. Equal scores go to the
+    lower ``tie`` of the items.
+
+    A product is at most the length of one vector times that of the other. So
+    items form blocks by falling length, and every user first meets the longest
+    ones. Of the other blocks a user only meets those whose length still allows
+    a score as high as the lowest of the ``most`` found.
     """
     def search(key, users, items):
         if not users.num_rows or not items.num_rows:
@@ -52,19 +56,51 @@ def best_unknown(users: DataFrame, items: DataFrame, known: DataFrame, most: int
             found.append((part.column("id").to_numpy()[row], ids[place], ties[place], scores[row, place]))
         return pa.table(dict(zip(("user", "item", "tie", "score"), map(np.concatenate, zip(*found)), strict=True)))
 
-    users, items = (x.withColumn("id", F.col("id").cast("long")) for x in (users, items))
-    ub, ib = (F.explode(F.sequence(F.lit(0), F.lit((x.agg(F.max("id")).first()[0] or 0) // n))) for x, n in ((users, USERS), (items, ITEMS)))
-    seen = known.groupBy(F.col("user").alias("id"), _block("item", ITEMS).alias("ib")).agg(F.collect_list("item").alias("seen"))
-    left = users.select("id", "features", _block("id", USERS).alias("ub"), ib.alias("ib")).join(seen, ["id", "ib"], "left")
-    right = items.select("id", "features", "tie", _block("id", ITEMS).alias("ib"), ub.alias("ub"))
-    # Blocks are small but take long to compare, so they must not be merged into a few tasks by their size.
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    users, items = (x.withColumns({"id": F.col("id").cast("long"), "length": length}) for x in (users, items))
+    items, longest = _in_blocks(items)
+    seen = materialize(known.join(items.select(F.col("id").alias("item"), "block"), "item").groupBy(F.col("user").alias("id"), "block").agg(F.collect_list("item").alias("seen")))
     tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (x.repartition(tasks, "ub", "ib").groupBy("ub", "ib") for x in (left, right))
-    found = left.cogroup(right).applyInArrow(search, "user long, item long, tie long, score double")
+
+    def meet(users: DataFrame, wanted: list[int]) -> DataFrame:
+        # As many calls for a block as its users need. They are small but take long, so they must not be merged into a few tasks by their size.
+        calls = F.array(*[F.lit(max(1, -(-n // USERS))) for n in wanted])[F.col("block")].cast("long")
+        left = users.select("id", "features", "block", F.pmod("id", calls).alias("call")).join(seen, ["id", "block"], "left")
+        right = items.where(F.col("block").isin([i for i, n in enumerate(wanted) if n])).select("id", "features", "tie", "block", F.explode(F.sequence(F.lit(0).cast("long"), calls - 1)).alias("call"))
+        left, right = (x.repartition(tasks, "block", "call").groupBy("block", "call") for x in (left, right))
+        return left.cogroup(right).applyInArrow(search, "user long, item long, tie long, score double")
+
+    found = materialize(meet(users.withColumn("block", F.lit(0)), [users.count()]))
+    lowest = found.groupBy(F.col("user").alias("id")).agg(F.when(F.count("*") >= most, F.min("score")).alias("lowest"))
+    # A little more than the product, as sums of floating-point numbers are not exact.
+    able = F.size(F.filter(F.array(*map(F.lit, longest)), lambda x: F.col("lowest").isNull() | (x * F.col("length") * (1 + 1e-9) >= F.col("lowest"))))
+    others = materialize(users.join(lowest, "id", "left").select("id", "features", able.alias("able")).where("able > 1"))
+    reach = {r["able"]: r["count"] for r in others.groupBy("able").count().collect()}
+    wanted = [0] + [sum(n for able, n in reach.items() if able > block) for block in range(1, len(longest))]
+    if any(wanted):
+        found = found.unionByName(meet(others.withColumn("block", F.explode(F.sequence(F.lit(1), F.col("able") - 1))), wanted))
     rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "tie"))
     return found.withColumn("rank", rank).where(F.col("rank") <= most).select("user", "rank", "item", "score")
 
 
+def _in_blocks(items: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Items with their ``block``, from the longest to the shortest, and the greatest length in each block.
+
+    Only counts of some hundred levels of length, a fifth apart, are collected.
+    """
+    items = items.withColumn("_level", F.floor(4 * F.log2(F.greatest("length", F.lit(1e-9)))).cast("int"))
+    levels = items.groupBy("_level").agg(F.count("*").alias("n"), F.max("length").alias("length")).orderBy(F.desc("_level")).collect()
+    longest, places, size = [], [], ITEMS
+    for level, n, length in levels:
+        first, parts = len(longest) - (size < ITEMS // 2), -(-n // ITEMS)
+        size = n // parts + (size if first < len(longest) and parts == 1 else 0)
+        longest += [length] * (first + parts - len(longest))
+        places.append((level, first, parts))
+    places = items.sparkSession.createDataFrame(places, "_level int, _first int, _parts int")
+    block = (F.col("_first") + F.pmod("id", "_parts")).cast("int").alias("block")
+    return materialize(items.join(F.broadcast(places), "_level").select("id", "features", "tie", block)), longest
+
+
 def _highest(scores: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of the ``most`` highest finite scores of each row; of equal ones, those further left."""
     most = min(most, scores.shape[1])
@@ -77,10 +113,6 @@ def _highest(scores: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return row[kept], place[kept]
 
 
-def _block(number: str, size: int) -> Column:
-    return F.floor(F.col(number) / size).cast("int")
-
-
 def _matrix(table: pa.Table) -> np.ndarray:
     return table.column("features").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
