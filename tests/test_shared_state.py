@@ -1,6 +1,9 @@
 """Many keys of a stream that share one group and its state."""
 
+import numpy as np
+
 from tidemark.streaming.shared import entries, grouped, remember
+from tidemark.streaming.stateful import _running
 
 
 class State:
@@ -26,3 +29,16 @@ def test_entries_come_back():
         assert entries(state, width) == known
         remember(state, {}, width)
         assert not state.exists
+
+
+def test_running_totals_of_many_keys_at_once():
+    rng = np.random.default_rng(4)
+    codes, numbers, known = np.sort(rng.integers(0, 9, 300)), rng.integers(-5, 5, 300), rng.random(300) < 0.6
+    before = [(0, None, None, -1), (4, None, None, 8), (3, 1 << 60, 1 << 59, 9)] * 3
+    (counts, sums, tops), unknown = _running(codes, numbers, known, before)
+    now = [list(values[:3]) for values in before]
+    for i, k in enumerate(codes):
+        now[k][0] += 1
+        if known[i]:
+            now[k][1:] = (now[k][1] or 0) + numbers[i], numbers[i] if now[k][2] is None else max(now[k][2], numbers[i])
+        assert now[k] == [counts[i], *((None, None) if unknown[i] else (sums[i], tops[i]))]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -313,6 +314,23 @@ TIMEOUT_COLS = ["order_id", "status", "create_ts", "pay_ts", "latency_s", "repor
 
 # --- running aggregates in arrival order ---------------------------------------
 
+#: Rows handed back at once, so that a key with very many rows needs no large buffer.
+PIECE = 100_000
+
+
+def _running(codes: np.ndarray, numbers: np.ndarray, known: np.ndarray, before: list[tuple]) -> tuple[tuple, np.ndarray]:
+    """Running count, sum and maximum of the known ``numbers`` of each key, and
+    where a key has had none. Rows are sorted by ``codes``, which are places in
+    ``before``: what each key had until now."""
+    counts, sums, tops = (np.array([values[i] or 0 for values in before], np.int64)[codes] for i in range(3))
+    had = np.array([values[1] is not None for values in before])[codes]
+    least = np.iinfo(np.int64).min
+    groups = pd.DataFrame({"n": 1, "known": known.astype(np.int64), "sum": np.where(known, numbers, 0), "top": np.where(known, numbers, least)}).groupby(codes)
+    seen = groups[["n", "known", "sum"]].cumsum()
+    highest = np.maximum(groups["top"].cummax().to_numpy(), np.where(had, tops, least))
+    return (counts + seen["n"].to_numpy(), sums + seen["sum"].to_numpy(), highest), ~had & (seen["known"].to_numpy() == 0)
+
+
 def running_totals(stream: DataFrame, key: str, value: str | None, *, seq: str = "seq",
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Every row with its key's running count, sum and maximum of ``value``
@@ -327,24 +345,28 @@ def running_totals(stream: DataFrame, key: str, value: str | None, *, seq: str =
                            + ["count_so_far long", "sum_so_far long", "max_so_far long"])
 
     def fn(_, batches, state: GroupState):
-        known = entries(state)
-        last = {k: values[3] for k, values in known.items()}
-        pdf = _concat(batches).sort_values(seq).drop_duplicates([key, seq])
-        pdf = pdf[[at > last.get(k, -1) for k, at in zip(pdf[key].tolist(), pdf[seq].tolist(), strict=True)]]
-        totals = []
-        for k, at, number, is_known in zip(*(pdf[c].tolist() for c in (key, seq, "_number", "_known")), strict=True):
-            n, total, top, _ = known.get(k, (0, None, None, -1))
-            if is_known:
-                total, top = (total or 0) + number, number if top is None else max(top, number)
-            known[k] = n + 1, total, top, at
-            totals.append(known[k][:3])
-        if not totals:
+        known, pdf = entries(state), _concat(batches)
+        codes, names = pd.factorize(pdf[key], use_na_sentinel=False)
+        names, seqs = names.tolist(), pdf[seq].to_numpy()
+        before = [known.get(k, (0, None, None, -1)) for k in names]
+        order = np.lexsort((seqs, codes))
+        codes, seqs = codes[order], seqs[order]
+        new = seqs > np.array([values[3] for values in before], np.int64)[codes]
+        new[1:] &= (codes[1:] != codes[:-1]) | (seqs[1:] != seqs[:-1])
+        if not new.any():
             return
+        codes, seqs, rows = codes[new], seqs[new], pdf.iloc[order[new]]
+        totals, unknown = _running(codes, rows["_number"].to_numpy(), rows["_known"].to_numpy(bool), before)
+        for i in np.flatnonzero(np.append(codes[1:] != codes[:-1], True)).tolist():
+            n, total, top = (int(x[i]) for x in totals)
+            known[names[codes[i]]] = (n, None, None, int(seqs[i])) if unknown[i] else (n, total, top, int(seqs[i]))
         remember(state, known)
-        out = pdf.assign(**{c: pd.array(x, "Int64") for c, x in zip(("count_so_far", "sum_so_far", "max_so_far"), zip(*totals), strict=True)})
         if value:
-            out[value] = out["_number"].astype("Int64").where(out["_known"])
-        yield out[cols + ["count_so_far", "sum_so_far", "max_so_far"]]
+            rows = rows.assign(**{value: rows["_number"].astype("Int64").where(rows["_known"])})
+        nulls = np.zeros(len(rows), bool), unknown, unknown
+        out = rows[cols].assign(**{c: pd.arrays.IntegerArray(x, m) for c, x, m in zip(("count_so_far", "sum_so_far", "max_so_far"), totals, nulls, strict=True)})
+        for start in range(0, len(out), PIECE):
+            yield out.iloc[start:start + PIECE]
 
     kept = f"keys array<{fields[key]}>, counts array<long>, totals array<long>, tops array<long>, last_seqs array<long>"
     return grouped(rows, key).applyInPandasWithState(fn, out_schema, kept, "append", GroupStateTimeout.NoTimeout)
