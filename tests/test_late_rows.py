@@ -68,3 +68,17 @@ def test_failures_of_many_accounts_pair_across_batches_in_few_calls(spark, tmp_p
     assert sorted((r.user_id, r.first_seq, r.second_seq) for r in got) == [(i, 3 * i + 1, 3 * i) for i in range(1, 2000)]
     plan = stateful.fail_pairs_in_time(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"))._jdf.queryExecution().analyzed().toString()
     assert "_group" in plan
+
+
+def test_repeated_failures_of_many_accounts_take_few_calls(spark, tmp_path):
+    schema = "user_id long, seq long, ip string, event_type string, ts long"
+    first = [(i, i, "a", "fail", START) for i in range(2000)]
+    # A replay, accounts and times that are missing, an account number that floating point can't hold, and a failure too late to count.
+    second = [(i, 2000 + i, None, "fail", START + 2) for i in range(2000)] + [(7, 7, "a", "fail", START), (8, None, "a", "fail", START)]
+    odd = [(None, 5001, None, "fail", START), (None, 5002, "b", "fail", START + 1), (2**53 + 1, 5003, "b", "fail", START), (2**53 + 1, 5004, "b", "fail", None), (2**53 + 1, 5005, "b", "fail", START)]
+    last = [(None, 6001, "c", "fail", START - 9), (2**53 + 1, 6002, "c", "fail", START + 2), (1, 6003, "c", "fail", START + 5), (2, 6004, "c", "success", START)]
+    got = deliver(spark, tmp_path, schema, [first, second, odd, last], stateful.repeated_failures)
+    pairs = [(i, i, 2000 + i) for i in range(2000)] + [(None, 5001, 5002), (None, 5002, 6001), (2**53 + 1, 5005, 6002)]
+    assert sorted((r.seq, r.prev_seq, r.user_id) for r in got) == sorted((seq, before, user) for user, before, seq in pairs)
+    plan = stateful.repeated_failures(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"))._jdf.queryExecution().analyzed().toString()
+    assert "_group" in plan

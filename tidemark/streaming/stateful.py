login_fail_repeat_stream: handle many accounts in one call

Symptom: The stream of repeated failed logins spends nearly all its CPU time in Python: 20041 task seconds per GB of input on the larger tables, 17731 of them in Python workers.
Evidence: Each of the four stateful stages takes 42 to 54 task seconds for about 23500 failures, with 1 s of JVM CPU. Python is called once per account and batch, and a call costs milliseconds whatever its few rows.
Fix: Accounts are dealt out to the groups that the other keyed streams use. One call handles all failures of a group in seq order and keeps each account's last failure. A checkpoint written by the earlier version can't be resumed, as its state has another form.
Effect: at 1 GB of input CPU 2721 -> 570 s, shuffle 0.11 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 12450 -> 695 s, shuffle 0.66 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2521 -> 556 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -11,6 +11,7 @@ the query; per key it is a few values, never the key's history.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -80,34 +81,36 @@ def click_flags(stream: DataFrame, *, threshold: int = 100, retention: str = "30
 
 # --- repeated failed logins ----------------------------------------------------
 
-ALERT_SCHEMA = "user_id long, seq long, ts timestamp, prev_seq long, prev_ts timestamp, ip string"
+ALERT_SCHEMA = "user_id string, seq long, ts long, prev_seq long, prev_ts long, ip string"
+FAILURE_STATE = "user_ids array<string>, last_seqs array<long>, last_times array<long>"
 
 
 def repeated_failures(stream: DataFrame, *, within_s: int = 2) -> DataFrame:
     """Per account, failures in seq order; alert when a failure's time minus
-    the previous failure's is at most ``within_s`` (signed). State: the last
-    failure's seq and time."""
-    fails = stream.where(F.col("event_type") == "fail").select(
-        "user_id", "seq", seconds_to_ts("ts").alias("ts"), "ip")
+    the previous failure's is at most ``within_s`` (signed). An account's
+    state is the seq and time of its last failure."""
+    # Accounts are sent as text: numbers with nulls would reach pandas as floating point.
+    fails = stream.where((F.col("event_type") == "fail") & F.col("seq").isNotNull()).select(
+        F.col("user_id").cast("string").alias("user_id"), "seq", F.unix_micros(seconds_to_ts("ts")).alias("ts"), "ip")
+    within = within_s * 1_000_000
 
     def fn(key, batches, state: GroupState):
-        last_seq, last_ts = state.get if state.exists else (-1, None)
-        pdf = _concat(batches).sort_values("seq").drop_duplicates("seq")
-        pdf = pdf[pdf["seq"] > last_seq]
-        if pdf.empty:
-            return
-        prev_seq = pdf["seq"].shift(1)
-        prev_ts = pdf["ts"].shift(1)
-        if last_ts is not None:
-            prev_seq.iloc[0], prev_ts.iloc[0] = last_seq, pd.Timestamp(last_ts)
-        gap = (pdf["ts"] - prev_ts).dt.total_seconds()
-        hit = prev_seq.notna() & (gap <= within_s)
-        state.update((int(pdf["seq"].iloc[-1]), pdf["ts"].iloc[-1].to_pydatetime()))
-        out = pdf[hit].assign(prev_seq=prev_seq[hit].astype("int64"), prev_ts=prev_ts[hit])
-        yield out[["user_id", "seq", "ts", "prev_seq", "prev_ts", "ip"]]
-
-    return fails.groupBy("user_id").applyInPandasWithState(
-        fn, ALERT_SCHEMA, "last_seq long, last_ts timestamp", "append", GroupStateTimeout.NoTimeout)
+        known, new, out = entries(state), _concat(batches), []
+        rows = zip(*(new[c].tolist() for c in ("seq", "user_id", "ts", "ip")), strict=True)
+        for seq, user, ts, ip in sorted(rows, key=itemgetter(0)):
+            last_seq, last_ts = known.get(user, (-1, None))
+            if seq <= last_seq:
+                continue
+            ts = None if pd.isna(ts) else int(ts)
+            if ts is not None and last_ts is not None and ts - last_ts <= within:
+                out.append((user, seq, ts, last_seq, last_ts, ip))
+            known[user] = seq, ts
+        remember(state, known)
+        if out:
+            yield pd.DataFrame(out, columns=["user_id", "seq", "ts", "prev_seq", "prev_ts", "ip"])
+
+    alerts = grouped(fails, "user_id").applyInPandasWithState(fn, ALERT_SCHEMA, FAILURE_STATE, "append", GroupStateTimeout.NoTimeout)
+    return alerts.withColumns({"user_id": F.col("user_id").cast("long"), "ts": F.timestamp_micros("ts"), "prev_ts": F.timestamp_micros("prev_ts")})
 
 
 # --- payment / receipt reconciliation ----------------------------------------
